@@ -8,8 +8,10 @@ from pyspark.sql.window import Window
 
 from metafold.functions.json_text import member_string, parse_strict
 from metafold.functions.times import hours_between, micros_between, ntz, utc_timestamp
+from metafold.operators import graph
 from metafold.operators import records as rec
 from metafold.plans import settings
+from metafold.session import new_run_folder
 from metafold.sources.landed import read_landed
 
 FINISHED = ("Succeeded", "Failed", "Cancelled")
@@ -216,3 +218,30 @@ def consecutive_failures_job(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_runs(_runs(spark, root), ["factory_name", "pipeline_name", "status", "run_start"])
     done = latest.where(F.col("status").isin(*FINISHED) & F.col("run_start").isNotNull())
     return failure_streaks(done)
+
+
+def run_tree_descendants(latest: DataFrame, folder: str) -> DataFrame:
+    """For every top-level run, every run it started directly or through child
+    pipelines, with the depth; a breadth-first walk over parent links."""
+    parent = member_string(parse_strict(F.col("invoked_by")), "$.pipelineRunId")
+    runs = latest.select("run_id", "pipeline_name", parent.alias("parent"))
+    known = runs.select(F.col("run_id").alias("parent"))
+    links = runs.join(known, "parent", "left_semi").select(
+        F.col("parent").alias("src"), F.col("run_id").alias("dst")
+    )
+    roots = runs.join(links.select(F.col("dst").alias("run_id")), "run_id", "left_anti").select(
+        F.col("run_id").alias("node")
+    )
+    walk = graph.reachable(links, roots, [], folder, include_start=True)
+    names = runs.select(F.col("run_id").alias("node"), "pipeline_name")
+    return walk.join(names, "node", "left").select(
+        F.col("start").alias("root_run_id"),
+        F.col("node").alias("run_id"),
+        F.col("hops").cast("int").alias("depth"),
+        "pipeline_name",
+    )
+
+
+def run_tree_descendants_job(spark: SparkSession, root: str) -> DataFrame:
+    latest = latest_runs(_runs(spark, root), ["pipeline_name", "invoked_by"])
+    return run_tree_descendants(latest, new_run_folder(spark, "run_tree_descendants"))
