@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time: date, 'T' (or a space), time with optional fraction, optional zone.
 _ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(Z|[+-]\d{2}(?::?\d{2})?)?$"
 
+_ZONE = r"(Z|[+-]\d{2}(?::?\d{2})?)$"
+
 # Fill values for a missing start and a missing end of a run.
 START_SENTINEL = "1900-01-01 00:00:00"
 END_SENTINEL = "2999-01-01 00:00:00"
@@ -32,22 +34,21 @@ def utc_timestamp(text: Column) -> Column:
     """ISO-8601 text to its UTC instant; null for text that is not an ISO date-time.
 
     An offset such as ``+02:00`` is subtracted, ``Z`` or no zone means UTC, and fraction
-    digits beyond microseconds are cut.
+    digits beyond microseconds are cut. One regular-expression match validates the
+    text and one strips the zone; the offset is read with substring arithmetic.
     """
     trimmed = F.trim(text)
-    ok = trimmed.rlike(_ISO)
-    local = F.concat_ws(
-        " ", F.regexp_extract(trimmed, _ISO, 1), F.regexp_extract(trimmed, _ISO, 2)
-    ).try_cast("timestamp_ntz")
-    zone = F.regexp_extract(trimmed, _ISO, 3)
-    digits = F.regexp_replace(zone, "[^0-9]", "")
+    local = F.regexp_replace(trimmed, _ZONE, "")
+    zone = F.substring(trimmed, F.length(local) + 1, 6)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.when(F.length(digits) >= 2, F.substring(digits, 1, 2).cast("int")).otherwise(0)
-    minutes = F.when(F.length(digits) == 4, F.substring(digits, 3, 2).cast("int")).otherwise(0)
+    digits = F.regexp_replace(zone, "[^0-9]", "")
+    hours = F.coalesce(F.substring(digits, 1, 2).try_cast("int"), F.lit(0))
+    minutes = F.coalesce(F.substring(digits, 3, 2).try_cast("int"), F.lit(0))
     offset = F.make_dt_interval(
         F.lit(0), F.lit(0), sign * (hours * 60 + minutes), F.lit(0).cast("decimal(18,6)")
     )
-    return F.when(ok, local - offset)
+    wall = F.translate(local, "T", " ").try_cast("timestamp_ntz")
+    return F.when(trimmed.rlike(_ISO), wall - offset)
 
 
 def with_sentinel(text: Column, sentinel: str) -> Column:

@@ -46,16 +46,16 @@ def reachable(
         frontier = first.select(*scope, "start", F.col("dst").alias("node"), F.lit(1).alias("hops")).distinct()
     frontier = _persist(frontier, folder)
     levels = [frontier]
-    seen = frontier.select(*scope, "start", "node")
     while not frontier.isEmpty():
         step = frontier.join(e.withColumnRenamed("src", "node"), [*scope, "node"], "inner").select(
             *scope, "start", F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops")
         )
         step = step.dropDuplicates([*scope, "start", "node"])
-        new = step.join(seen, [*scope, "start", "node"], "left_anti")
-        frontier = _persist(new, folder)
+        # Every earlier level is a plain scan of written files, so the plan stays flat.
+        for lv in levels:
+            step = step.join(lv.select(*scope, "start", "node"), [*scope, "start", "node"], "left_anti")
+        frontier = _persist(step, folder)
         levels.append(frontier)
-        seen = _persist(seen.unionByName(frontier.select(*scope, "start", "node")), folder)
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -74,8 +74,9 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, scope: Sequence[str],
     n = nodes.select(*scope, "node").distinct()
     indeg = n.join(e.groupBy(*scope, "node").agg(F.count(F.lit(1)).alias("k")), [*scope, "node"], "left")
     indeg = _persist(indeg.withColumn("k", F.coalesce("k", F.lit(0))), folder)
-    settled = _persist(indeg.where("k = 0").select(*scope, "node", F.lit(0).alias("depth")), folder)
-    newest = settled
+    newest = _persist(indeg.where("k = 0").select(*scope, "node", F.lit(0).alias("depth")), folder)
+    levels = [newest]
+    settled = newest
     while not newest.isEmpty():
         known = e.join(
             settled.select(*scope, F.col("node").alias("pred"), "depth"), [*scope, "pred"], "inner"
@@ -88,5 +89,8 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, scope: Sequence[str],
             *scope, "node", (F.col("deepest") + 1).alias("depth")
         )
         newest = _persist(newest, folder)
-        settled = _persist(settled.unionByName(newest), folder)
+        levels.append(newest)
+        settled = levels[0]
+        for lv in levels[1:]:
+            settled = settled.unionByName(lv)
     return n.join(settled, [*scope, "node"], "left")

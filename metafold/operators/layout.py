@@ -1,0 +1,30 @@
+"""Physical layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over all cores when the input has fewer partitions than cores.
+
+    Landed files with few row groups scan as one or two tasks; the JSON parsing that
+    follows is CPU-bound per row, so it pays to spread the rows first. On a large input
+    (more partitions than cores) this returns ``df`` unchanged and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def after_spread(expr: Column) -> Column:
+    """``expr`` pinned above the spread.
+
+    Catalyst pushes deterministic filters below a repartition, which would evaluate an
+    expensive expression on the few unspread partitions. Guarding it with the
+    (always true, but nondeterministic) partition-id test keeps the projection, and any
+    filter on it, after the exchange.
+    """
+    return F.when(F.spark_partition_id() >= 0, expr)

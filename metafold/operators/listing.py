@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metafold.operators.layout import after_spread, spread
 from metafold.functions.json_text import (
     json_member,
     json_member_text,
@@ -73,8 +74,9 @@ def item_reject_reason(item: Column, text: Column) -> Column:
 
 
 def classify_items(items: DataFrame) -> DataFrame:
-    """Add the parsed ``item`` variant and a ``reason`` (null for accepted items)."""
-    parsed = items.withColumn("item", parse_strict(F.col("item_text")))
+    """Add the parsed ``item`` variant and a ``reason`` (null for accepted items).
+    Items are spread over all cores first: one page can hold hundreds of large items."""
+    parsed = spread(items).withColumn("item", after_spread(parse_strict(F.col("item_text"))))
     return parsed.withColumn("reason", item_reject_reason(F.col("item"), F.col("item_text")))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from metafold import schemas
 from metafold.functions.json_text import clean_payload, parse_strict
+from metafold.operators.layout import after_spread, spread
 from metafold.functions.times import (
     END_SENTINEL,
     START_SENTINEL,
@@ -106,7 +107,8 @@ def reject_reason(spec: FeedSpec) -> Column:
 
 
 def with_reject_reason(feed: DataFrame, spec: FeedSpec) -> DataFrame:
-    return feed.withColumn("reject_reason", reject_reason(spec))
+    """Add ``reject_reason``; rows are spread over all cores first (see ``spread``)."""
+    return spread(feed).withColumn("reject_reason", after_spread(reject_reason(spec)))
 
 
 def accepted(feed: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -93,12 +93,15 @@ class VersionedTable:
         self.ddl = ddl
         self.columns = schemas.names_of(ddl)
         self._unborn = fresh
+        self._known: tuple[int, list] | None = None
 
     # ---- reading -----------------------------------------------------------------
     def _manifest(self) -> tuple[int, list]:
         """Sequence number and rows of the newest complete manifest (0, [] if none)."""
         if self._unborn:
             return 0, []
+        if self._known is not None:
+            return self._known
         try:
             commits = (
                 self.spark.read.schema(_COMMIT)
@@ -117,7 +120,8 @@ class VersionedTable:
         if not complete:
             return 0, []
         seq = max(complete)
-        return seq, [r for r in by_seq[seq] if r.version is not None]
+        self._known = (seq, [_Entry(r.version, r.resource_group, r.factory_name) for r in by_seq[seq] if r.version is not None])
+        return self._known
 
     def partitions(self) -> list[tuple[str | None, str | None]]:
         """Live (resource_group, factory_name) partitions of the current version."""
@@ -182,6 +186,15 @@ class VersionedTable:
         )
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{seq:020d}")
         self._unborn = False
+        # This object is the table's single writer, so what it committed is current.
+        self._known = (seq, [_Entry(v, rg, f) for v, rg, f in entries])
+
+
+@dataclass(frozen=True)
+class _Entry:
+    version: str
+    resource_group: str | None
+    factory_name: str | None
 
 
 def _sort_key(p: tuple) -> tuple:
