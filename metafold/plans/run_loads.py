@@ -48,11 +48,15 @@ def upsert_records(
     actor: str,
     workdir: str,
     report_factories: DataFrame | None = None,
+    recency: VersionedTable | None = None,
 ) -> LoadResult:
     """Quarantine, stage, resolve and merge ``records`` into ``table``.
 
     ``report_factories`` lists the factories the per-factory report covers (default:
-    the factories of the records read).
+    the factories of the records read). With a ``recency`` table (key, recency columns
+    and factory of the last record applied per key) only records newer than the one
+    already applied are merged, and the table is advanced after the merge; repeated
+    loads of overlapping records then never move a key back in time.
     """
     spark = records.sparkSession
     batch_id = uuid.uuid4().hex[:12]
@@ -82,11 +86,17 @@ def upsert_records(
     accepted = staged.where(F.col("_ok")).drop("_ok", "reject_reason")
     cleaned = rec.clean(accepted, spec, now, actor, keep=spec.order_cols)
     extra = [c for c in spec.order_cols if c not in table.columns]
-    winners = rec.latest_per_key(cleaned, spec.keys, spec.order_cols).drop(*extra)
+    winners = rec.latest_per_key(cleaned, spec.keys, spec.order_cols)
+    if recency is not None:
+        winners = newer_than_applied(winners, recency.read(), spec)
     payload_bytes = sum((F.coalesce(F.length(c), F.lit(0)) for c in spec.json_cols), F.lit(0))
-    batch, n_batch, size = stage(
+    staged_batch, n_batch, size = stage(
         winners, f"{workdir}/staging/{batch_id}/batch", bytes=F.sum(payload_bytes)
     )
+    if n_batch == 0:
+        report = _report(report_factories, per_factory, None, None)
+        return LoadResult(n_read, n_rejected, 0, 0, "empty", report, rejects)
+    batch = staged_batch.drop(*extra)
     small = (size["bytes"] or 0) <= settings.BROADCAST_BYTES
 
     target_all = table.read()
@@ -114,6 +124,8 @@ def upsert_records(
         inserted=F.count_if(F.col("_action") == "insert"),
         updated=F.count_if(F.col("_action") == "update"),
     )
+    if recency is not None:
+        advance_recency(recency, staged_batch, spec)
     return LoadResult(
         n_read,
         n_rejected,
@@ -125,6 +137,34 @@ def upsert_records(
     )
 
 
+def recency_ddl(spec: rec.FeedSpec) -> str:
+    """Columns of the per-key recency table of a feed."""
+    types = {"trigger_run_timestamp_utc": "timestamp_ntz", "last_updated": "timestamp_ntz", "landed_at": "timestamp_ntz"}
+    cols = [f"{k} string" for k in spec.keys] + [f"{c} {types[c]}" for c in spec.order_cols]
+    return ", ".join(cols + ["resource_group string", "factory_name string"])
+
+
+def newer_than_applied(winners: DataFrame, applied: DataFrame, spec: rec.FeedSpec) -> DataFrame:
+    """Winners whose recency is greater than that of the record applied for the key."""
+    keys = list(spec.keys)
+    seen = applied.groupBy(*keys).agg(
+        F.max(F.struct(*spec.order_cols)).alias("_seen")
+    )
+    joined = winners.join(seen, keys, "left")
+    newer = F.col("_seen").isNull() | (F.struct(*spec.order_cols) > F.col("_seen"))
+    return joined.where(newer).drop("_seen")
+
+
+def advance_recency(recency: VersionedTable, applied: DataFrame, spec: rec.FeedSpec) -> None:
+    """Record the recency of the records just applied (greatest per key)."""
+    parts = [tuple(r) for r in applied.select(*FACTORY).distinct().collect()]
+    cols = recency.columns
+    both = recency.read(parts).unionByName(applied.select(*cols))
+    order = [c for c in cols if c not in (*spec.keys, *FACTORY)]
+    latest = rec.latest_per_key(both, [*spec.keys, *FACTORY], order)
+    recency.replace(latest, scope=parts)
+
+
 def _report(factories, per_factory, inserted, updated) -> DataFrame:
     out = factories.join(per_factory, FACTORY, "left")
     if inserted is not None:
