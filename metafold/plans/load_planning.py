@@ -113,3 +113,83 @@ def count_rows_job(spark: SparkSession, root: str) -> DataFrame:
         c = feed_counts(name, read_landed(spark, root, name))
         out = c if out is None else out.unionByName(c)
     return out
+
+
+# ---- reference SQL (DuckDB, over views named as the landed tables) ----------------
+
+_PENDING = """
+acts AS (
+  SELECT pipeline_run_id, count(*) AS n, count(*) FILTER (WHERE status = 'InProgress') AS open_n
+  FROM stored_activity_runs WHERE pipeline_run_id IS NOT NULL GROUP BY 1),
+pending AS (
+  SELECT DISTINCT r.resource_group, r.factory_name, r.run_id, r.etl_update_ts,
+         CASE WHEN a.pipeline_run_id IS NULL THEN 'no_activity' ELSE 'in_progress' END AS reason
+  FROM stored_pipeline_runs r LEFT JOIN acts a ON r.run_id = a.pipeline_run_id
+  WHERE r.run_id IS NOT NULL AND (a.pipeline_run_id IS NULL OR a.open_n > 0))
+"""
+
+PENDING_RUNS_SQL = "WITH " + _PENDING + "SELECT * FROM pending"
+
+OLDEST_FIRST_BATCH_SQL = "WITH " + _PENDING + """
+SELECT resource_group, factory_name, batch_rank, run_id, etl_update_ts FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY resource_group, factory_name
+                 ORDER BY etl_update_ts ASC NULLS LAST, run_id) AS INTEGER) AS batch_rank
+  FROM pending) WHERE batch_rank <= 100
+"""
+
+DISTINCT_RUN_KEYS_SQL = """
+WITH acts AS (
+  SELECT pipeline_run_id, count(*) AS n, count(*) FILTER (WHERE status = 'InProgress') AS o
+  FROM stored_activity_runs WHERE pipeline_run_id IS NOT NULL GROUP BY 1)
+SELECT DISTINCT r.run_id, r.etl_update_ts, CAST(coalesce(a.n, 0) AS BIGINT) AS activity_rows,
+       CAST(coalesce(a.o, 0) AS BIGINT) AS open_rows
+FROM stored_pipeline_runs r LEFT JOIN acts a ON r.run_id = a.pipeline_run_id
+WHERE r.run_id IS NOT NULL
+"""
+
+_FACTORIES = """
+f AS (SELECT resource_group, factory_name FROM stored_pipeline_runs
+      UNION SELECT resource_group, factory_name FROM stored_activity_runs),
+p AS (SELECT resource_group, factory_name, max(etl_update_ts) AS m FROM stored_pipeline_runs GROUP BY ALL),
+a AS (SELECT resource_group, factory_name, max(etl_update_ts) AS m FROM stored_activity_runs GROUP BY ALL),
+w AS (SELECT f.resource_group, f.factory_name,
+             coalesce(a.m, TIMESTAMP '2024-04-01 00:00:00') - INTERVAL 1 DAY AS window_start,
+             TIMESTAMP '2024-04-01 00:00:00' AS window_end
+      FROM f LEFT JOIN a USING (resource_group, factory_name))
+"""
+
+HIGH_WATERMARK_SQL = "WITH " + _FACTORIES + """
+SELECT 'stored_pipeline_runs' AS table_name, f.resource_group, f.factory_name,
+       coalesce(p.m, TIMESTAMP '2024-04-01 00:00:00') AS watermark, p.m IS NULL AS is_default
+FROM f LEFT JOIN p USING (resource_group, factory_name)
+UNION ALL
+SELECT 'stored_activity_runs', f.resource_group, f.factory_name,
+       coalesce(a.m, TIMESTAMP '2024-04-01 00:00:00'), a.m IS NULL
+FROM f LEFT JOIN a USING (resource_group, factory_name)
+"""
+
+LOOKBACK_WINDOW_SQL = "WITH " + _FACTORIES + "SELECT * FROM w"
+
+TIME_WINDOW_FILTER_SQL = "WITH " + _FACTORIES + """
+SELECT e.* FROM activity_run_feed e JOIN w USING (resource_group, factory_name)
+WHERE e.last_updated BETWEEN w.window_start AND w.window_end
+"""
+
+FETCH_FOR_RUNS_SQL = "WITH " + _PENDING + """
+SELECT e.* FROM activity_run_feed e
+WHERE EXISTS (SELECT 1 FROM pending p WHERE p.run_id = e.pipeline_run_id
+              AND p.resource_group = e.resource_group AND p.factory_name = e.factory_name)
+"""
+
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM activity_run_feed"
+
+COUNT_ROWS_SQL = """
+SELECT 'activity_run_feed' AS table_name, count(*) AS row_count, count(additional_properties) AS first_column_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM activity_run_feed)) AS distinct_rows FROM activity_run_feed
+UNION ALL
+SELECT 'pipeline_run_feed', count(*), count(additional_properties),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM pipeline_run_feed)) FROM pipeline_run_feed
+UNION ALL
+SELECT 'trigger_run_feed', count(*), count(additional_properties),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM trigger_run_feed)) FROM trigger_run_feed
+"""

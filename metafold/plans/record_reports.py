@@ -326,3 +326,74 @@ def peak_concurrency_job(spark: SparkSession, root: str) -> DataFrame:
             F.col("activity_run_end").alias("end"),
         )
     )
+
+
+# ---- reference SQL (DuckDB, over views named as the landed tables) ----------------
+
+DURATION_HMS_SQL = """
+WITH d AS (SELECT DISTINCT duration_in_ms FROM activity_run_feed),
+s AS (SELECT duration_in_ms, CAST(floor(coalesce(duration_in_ms, 0) / 1000.0) AS BIGINT) AS s FROM d)
+SELECT duration_in_ms,
+       printf('%02d:%02d:%02d', CAST(floor(s / 3600.0) AS BIGINT),
+              CAST(floor(s / 60.0) AS BIGINT) - 60 * CAST(floor(s / 3600.0) AS BIGINT),
+              s - 60 * CAST(floor(s / 60.0) AS BIGINT)) AS duration_hh_mi_ss
+FROM s
+"""
+
+JSON_DEFAULT_EMPTY_SQL = """
+SELECT DISTINCT error,
+       CASE WHEN error IS NULL OR trim(error, ' ' || chr(9) || chr(10) || chr(13)) IN ('null', '"None"')
+            THEN '{}' ELSE error END AS result
+FROM activity_run_feed
+"""
+
+ORPHAN_ACTIVITY_RUNS_SQL = """
+SELECT pipeline_run_id, count(DISTINCT activity_run_id) AS activity_runs,
+       min(last_updated) AS first_update, max(last_updated) AS last_update,
+       count(DISTINCT factory_name) AS factories
+FROM activity_run_feed e
+WHERE pipeline_run_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stored_pipeline_runs s WHERE s.run_id = e.pipeline_run_id)
+GROUP BY pipeline_run_id
+"""
+
+LATE_ARRIVAL_RECORDS_SQL = """
+SELECT pipeline_run_id, activity_run_id, factory_name, status, last_updated, landed_at,
+       date_diff('microsecond', last_updated, landed_at) / 3600000000.0 AS delay_hours
+FROM (SELECT DISTINCT * FROM activity_run_feed WHERE landed_at > last_updated + INTERVAL 1 DAY)
+"""
+
+CONFLICTING_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM activity_run_feed
+           WHERE pipeline_run_id IS NOT NULL AND activity_run_id IS NOT NULL),
+g AS (SELECT pipeline_run_id, activity_run_id, count(*) AS distinct_rows,
+             list_sort(list_distinct(list(status))) AS statuses, max(last_updated) AS latest_update
+      FROM d GROUP BY ALL HAVING count(*) >= 2)
+SELECT g.pipeline_run_id, g.activity_run_id, g.distinct_rows, g.statuses, g.latest_update,
+       count(*) FILTER (WHERE d.last_updated = g.latest_update) AS tied_at_latest
+FROM g JOIN d USING (pipeline_run_id, activity_run_id)
+GROUP BY ALL
+"""
+
+QUARANTINE_RUN_RECORDS_SQL = r"""
+SELECT pipeline_run_id, activity_run_id, last_updated, landed_at,
+  CASE WHEN pipeline_run_id IS NULL OR activity_run_id IS NULL THEN 'null_key'
+       WHEN (additional_properties IS NOT NULL AND NOT json_valid(additional_properties))
+         OR (input IS NOT NULL AND NOT json_valid(input))
+         OR (output IS NOT NULL AND NOT json_valid(output))
+         OR (error IS NOT NULL AND NOT json_valid(error)) THEN 'invalid_json'
+       WHEN (activity_run_start IS NOT NULL AND NOT regexp_full_match(activity_run_start,
+               '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?'))
+         OR (activity_run_end IS NOT NULL AND NOT regexp_full_match(activity_run_end,
+               '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?')) THEN 'bad_time'
+  END AS reason
+FROM activity_run_feed
+WHERE reason IS NOT NULL
+"""
+
+APPROX_TOP_LINKED_SERVICES_SQL = """
+WITH c AS (SELECT factory_name, linked_service_name, count(*) AS approx_rows FROM activity_run_feed GROUP BY ALL),
+n AS (SELECT factory_name, count(*) AS n FROM activity_run_feed GROUP BY ALL)
+SELECT c.factory_name, c.linked_service_name, c.approx_rows FROM c JOIN n USING (factory_name)
+WHERE c.approx_rows >= 0.045 * n.n
+"""
