@@ -144,5 +144,14 @@ def struct_of(ddl: str) -> T.StructType:
 
 
 def names_of(ddl: str) -> list[str]:
-    """Column names of a DDL column list, in order."""
-    return [f.name for f in struct_of(ddl).fields]
+    """Column names of a DDL column list, in order (no session needed)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
