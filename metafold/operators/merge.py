@@ -62,15 +62,12 @@ def merge_upsert(
     return kept.unionByName(inserted)
 
 
-def touched_partitions(
-    target_keys: DataFrame, batch: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Factory partitions a merge changes: those of the batch and of every stored row
-    whose key the batch holds. Reads only key and factory columns of the target."""
-    hit = target_keys.select(*keys, *PARTITION).join(
-        batch.select(*keys).distinct(), list(keys), "left_semi"
-    )
-    return hit.select(*PARTITION).unionByName(batch.select(*PARTITION)).distinct()
+def touched_partitions(table, target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partitions of ``table`` a merge changes: those of the stored rows whose key the
+    batch holds, and those the batch's rows would be inserted into. Reads only key and
+    partition columns of the target."""
+    hit = target.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return table.partition_of(hit).unionByName(table.partition_of(batch)).distinct()
 
 
 def _all_not_null(keys: Sequence[str]):

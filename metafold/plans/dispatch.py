@@ -62,7 +62,6 @@ def run_load_requests(spark: SparkSession, root: str, warehouse: str, workdir: s
     """
     from metafold import schemas
     from metafold.plans import definitions, run_loads
-    from metafold.sinks.tables import VersionedTable
 
     resolved = resolve_requests(read_landed(spark, root, "load_requests"))
     plan = resolved.join(
@@ -70,9 +69,9 @@ def run_load_requests(spark: SparkSession, root: str, warehouse: str, workdir: s
         "request_id",
     ).orderBy(F.col("requested_at").asc_nulls_last(), "request_id")
     tables = {
-        "activity_runs": VersionedTable(spark, f"{warehouse}/activity_runs", schemas.ACTIVITY_RUNS),
-        "pipeline_runs": VersionedTable(spark, f"{warehouse}/pipeline_runs", schemas.PIPELINE_RUNS),
-        "trigger_runs": VersionedTable(spark, f"{warehouse}/trigger_runs", schemas.TRIGGER_RUNS),
+        "activity_runs": run_loads.run_table(spark, f"{warehouse}/activity_runs", schemas.ACTIVITY_RUNS),
+        "pipeline_runs": run_loads.run_table(spark, f"{warehouse}/pipeline_runs", schemas.PIPELINE_RUNS),
+        "trigger_runs": run_loads.run_table(spark, f"{warehouse}/trigger_runs", schemas.TRIGGER_RUNS),
     }
     results = []
     for req in plan.collect():

@@ -100,7 +100,7 @@ def upsert_records(
     small = (size["bytes"] or 0) <= settings.BROADCAST_BYTES
 
     target_all = table.read()
-    touched = [tuple(r) for r in touched_partitions(target_all, batch, spec.keys).collect()]
+    touched = [tuple(r) for r in touched_partitions(table, target_all, batch, spec.keys).collect()]
     target = table.read(touched)
     merged = merge_upsert(target, batch, spec.keys, now, broadcast_batch=small)
 
@@ -285,9 +285,18 @@ def _conform(stored: DataFrame, ddl: str) -> DataFrame:
     return stored.select(*cols)
 
 
+RUN_TABLE_DATE = "etl_insert_ts"
+
+
+def run_table(spark: SparkSession, root: str, ddl: str, fresh: bool = False) -> VersionedTable:
+    """A run table: partitioned by factory and insert date, which a merge never
+    changes, so a load rewrites only the days it touches."""
+    return VersionedTable(spark, root, ddl, fresh=fresh, date_of=RUN_TABLE_DATE)
+
+
 def seeded_table(spark: SparkSession, folder: str, name: str, ddl: str, rows: DataFrame) -> VersionedTable:
-    """A new versioned table under ``folder`` whose first version holds ``rows``."""
-    table = VersionedTable(spark, f"{folder}/{name}", ddl, fresh=True)
+    """A new run table under ``folder`` whose first version holds ``rows``."""
+    table = run_table(spark, f"{folder}/{name}", ddl, fresh=True)
     table.replace(rows)
     return table
 
@@ -343,6 +352,6 @@ def load_workflow_runs_job(spark: SparkSession, root: str) -> DataFrame:
 def load_trigger_runs_job(spark: SparkSession, root: str) -> DataFrame:
     """The trigger-run table, starting empty, after one default incremental load."""
     folder = new_run_folder(spark, "load_trigger_runs")
-    table = VersionedTable(spark, f"{folder}/trigger_runs", schemas.TRIGGER_RUNS, fresh=True)
+    table = run_table(spark, f"{folder}/trigger_runs", schemas.TRIGGER_RUNS, fresh=True)
     load_trigger_runs(table, read_landed(spark, root, "trigger_run_feed"), folder)
     return table.read()

@@ -1,21 +1,27 @@
-"""Versioned Parquet tables, partitioned by factory, switched by a commit manifest.
+"""Versioned Parquet tables, switched by a commit manifest.
 
 Layout under a table root::
 
-    data/<version>/resource_group=.../factory_name=.../part-*.parquet
-    _commits/<seq>/part-*.json     one row per live partition: where its files are
+    data/version=<v>/resource_group=.../factory_name=.../[part_date=.../]part-*.parquet
+    _commits/<seq>/part-*.json     one row per live partition: which version holds it
 
-A write produces a new ``data/<version>`` folder. Only after it succeeds is a manifest
-for the next sequence number written, listing every live partition: the ones just
-written and, for a partial rewrite, the untouched ones of the previous version, which
-keep pointing at their old folders. Readers take the newest complete manifest. A write
-that fails therefore never becomes visible, and a merge rewrites only the factory
-partitions it touches. The manifest holds one row per factory, never table data.
-Assumes one writer per table at a time.
+A write adds a new ``version=<v>`` folder holding only the partitions it rewrites. Only
+after it succeeds is a manifest for the next sequence number written, listing every
+live partition: the ones just written and, for a partial rewrite, the untouched ones of
+the previous manifest, which keep pointing at their older versions. Readers take the
+newest complete manifest and scan ``data`` once, pruned to the live (version,
+partition) pairs. A write that fails therefore never becomes visible.
+
+Partitions are per factory. A run table adds the date of a timestamp column that a
+merge never changes (the insert time), so a merge rewrites only the days its matched
+and inserted rows live in, not a whole factory; a hot factory stays cheap to update.
+The manifest holds one row per live partition, never table data. Assumes one writer
+per table at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -26,9 +32,11 @@ from pyspark.sql import functions as F
 from metafold import schemas
 
 _COMMIT = (
-    "seq bigint, parts bigint, version string, resource_group string, factory_name string"
+    "seq bigint, parts bigint, version string, resource_group string, factory_name string, "
+    "part_date date"
 )
-PARTITION_COLS = schemas.FACTORY_KEYS
+FACTORY = schemas.FACTORY_KEYS
+PartKey = tuple  # (resource_group, factory_name) or (resource_group, factory_name, date)
 
 
 @dataclass
@@ -37,7 +45,7 @@ class WriteResult:
 
     version: str
     rows: int
-    partitions: list[tuple[str | None, str | None]]
+    partitions: list[PartKey]
     metrics: dict = field(default_factory=dict)
 
 
@@ -47,24 +55,27 @@ def _observe_write(
     partition_cols: Iterable[str] | None,
     metrics: dict[str, Column],
     columns: list[str] | None = None,
+    mode: str = "errorifexists",
+    part_cols_observed: list[str] | None = None,
 ) -> tuple[int, list, dict]:
     """Write ``df`` (its ``columns``, default all) to ``path`` and return row count,
     partitions and metrics gathered by that same job: no second pass over the data."""
     obs = Observation(f"write-{uuid.uuid4().hex}")
     exprs = [F.count(F.lit(1)).alias("_rows")]
     pcols = list(partition_cols or [])
-    if pcols:
-        exprs.append(F.collect_set(F.struct(*pcols)).alias("_parts"))
+    seen = part_cols_observed if part_cols_observed is not None else pcols
+    if seen:
+        exprs.append(F.collect_set(F.struct(*seen)).alias("_parts"))
     exprs += [c.alias(n) for n, c in metrics.items()]
     observed = df.observe(obs, *exprs)
     if columns is not None:
         observed = observed.select(*columns)
-    writer = observed.write.mode("errorifexists")
+    writer = observed.write.mode(mode)
     if pcols:
         writer = writer.partitionBy(*pcols)
     writer.parquet(path)
     got = obs.get
-    parts = [tuple(p) for p in got.get("_parts", [])] if pcols else []
+    parts = [tuple(p) for p in got.get("_parts", [])] if seen else []
     return int(got["_rows"]), parts, {n: got[n] for n in metrics}
 
 
@@ -82,33 +93,68 @@ def stage(
     return spark.read.schema(df.schema).parquet(path), rows, got
 
 
+@dataclass(frozen=True)
+class _Entry:
+    version: str
+    resource_group: str | None
+    factory_name: str | None
+    part_date: dt.date | None
+
+    def key(self, dated: bool) -> PartKey:
+        base = (self.resource_group, self.factory_name)
+        return (*base, self.part_date) if dated else base
+
+
 class VersionedTable:
-    """A table of ``ddl`` columns, partitioned by factory, under ``root``."""
+    """A table of ``ddl`` columns under ``root``, partitioned by factory and, when
+    ``date_of`` names a timestamp column, by that column's date."""
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str, fresh: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        ddl: str,
+        fresh: bool = False,
+        date_of: str | None = None,
+    ):
         """``fresh`` declares that ``root`` was just created for this table, so the
         table is known to be empty until this object commits to it."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.ddl = ddl
         self.columns = schemas.names_of(ddl)
+        self.date_of = date_of
+        self.partition_cols = [*FACTORY, "part_date"] if date_of else list(FACTORY)
         self._unborn = fresh
-        self._known: tuple[int, list] | None = None
+        self._known: tuple[int, list[_Entry]] | None = None
+
+    # ---- partitions --------------------------------------------------------------
+    def partition_of(self, df: DataFrame) -> DataFrame:
+        """The partition key columns of ``df``'s rows (as this table would store them)."""
+        cols = [F.col(c) for c in FACTORY]
+        if self.date_of:
+            cols.append(F.to_date(F.col(self.date_of)).alias("part_date"))
+        return df.select(*cols)
+
+    def _with_partition(self, df: DataFrame) -> DataFrame:
+        if self.date_of:
+            return df.withColumn("part_date", F.to_date(F.col(self.date_of)))
+        return df
 
     # ---- reading -----------------------------------------------------------------
-    def _manifest(self) -> tuple[int, list]:
-        """Sequence number and rows of the newest complete manifest (0, [] if none)."""
+    def _manifest(self) -> tuple[int, list[_Entry]]:
+        """Sequence number and entries of the newest complete manifest (0, [] if none)."""
         if self._unborn:
             return 0, []
         if self._known is not None:
             return self._known
         try:
-            commits = (
+            rows = (
                 self.spark.read.schema(_COMMIT)
                 .option("recursiveFileLookup", "true")
                 .json(f"{self.root}/_commits")
+                .collect()
             )
-            rows = commits.collect()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return 0, []
@@ -120,91 +166,114 @@ class VersionedTable:
         if not complete:
             return 0, []
         seq = max(complete)
-        self._known = (seq, [_Entry(r.version, r.resource_group, r.factory_name) for r in by_seq[seq] if r.version is not None])
+        entries = [
+            _Entry(r.version, r.resource_group, r.factory_name, r.part_date)
+            for r in by_seq[seq]
+            if r.version is not None
+        ]
+        self._known = (seq, entries)
         return self._known
 
-    def partitions(self) -> list[tuple[str | None, str | None]]:
-        """Live (resource_group, factory_name) partitions of the current version."""
-        return [(r.resource_group, r.factory_name) for r in self._manifest()[1]]
+    def partitions(self) -> list[PartKey]:
+        """Live partitions of the current version."""
+        return [e.key(bool(self.date_of)) for e in self._manifest()[1]]
 
     def exists(self) -> bool:
         return self._manifest()[0] > 0
 
-    def read(self, factories: Iterable[tuple[str | None, str | None]] | None = None) -> DataFrame:
-        """The current version; an absent table reads as empty. ``factories`` limits
-        the read to those partitions (pruned at file listing)."""
-        _, rows = self._manifest()
-        wanted = None if factories is None else set(factories)
-        by_version: dict[str, list] = {}
-        for r in rows:
-            key = (r.resource_group, r.factory_name)
-            if wanted is None or key in wanted:
-                by_version.setdefault(r.version, []).append(key)
-        frames = []
-        for version, keys in sorted(by_version.items()):
-            df = self.spark.read.schema(self.ddl).parquet(f"{self.root}/data/{version}")
-            frames.append(df.where(_in_partitions(keys)).select(*self.columns))
-        if not frames:
+    def read(self, partitions: Iterable[PartKey] | None = None) -> DataFrame:
+        """The current version; an absent table reads as empty.
+
+        ``partitions`` limits the read to those partition keys: (resource_group,
+        factory_name) pairs, or with a date level also full (group, factory, date)
+        keys. The scan is pruned to the live (version, partition) folders.
+        """
+        _, entries = self._manifest()
+        dated = bool(self.date_of)
+        if partitions is not None:
+            wanted = set(partitions)
+            entries = [
+                e for e in entries
+                if e.key(dated) in wanted or (e.resource_group, e.factory_name) in wanted
+            ]
+        if not entries:
             return self.spark.createDataFrame([], schemas.struct_of(self.ddl))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        part_ddl = ", version string" + (", part_date date" if dated else "")
+        data = self.spark.read.schema(self.ddl + part_ddl).parquet(f"{self.root}/data")
+        return data.where(_live(entries, dated)).select(*self.columns)
 
     # ---- writing -----------------------------------------------------------------
     def replace(
         self,
         df: DataFrame,
-        scope: Iterable[tuple[str | None, str | None]] | None = None,
+        scope: Iterable[PartKey] | None = None,
         **metrics: Column,
     ) -> WriteResult:
         """Write ``df`` as the new content of the partitions in ``scope`` (all
         partitions when ``scope`` is None) and switch to it. Partitions of the scope
         that receive no rows become empty; partitions outside it are kept as they are.
+        A scope key without a date covers every date of that factory.
         """
         version = uuid.uuid4().hex
+        staged = self._with_partition(df).withColumn("version", F.lit(version))
         rows, parts, got = _observe_write(
-            df, f"{self.root}/data/{version}", PARTITION_COLS, metrics, self.columns
+            staged,
+            f"{self.root}/data",
+            ["version", *self.partition_cols],
+            metrics,
+            [*self.columns, "version", *[c for c in self.partition_cols if c not in self.columns]],
+            mode="append",
+            part_cols_observed=self.partition_cols,
         )
         seq, old = self._manifest()
+        dated = bool(self.date_of)
         replaced = None if scope is None else set(scope) | set(parts)
         kept = [
-            (r.version, r.resource_group, r.factory_name)
-            for r in old
-            if replaced is not None and (r.resource_group, r.factory_name) not in replaced
+            e for e in old
+            if replaced is not None
+            and e.key(dated) not in replaced
+            and (e.resource_group, e.factory_name) not in replaced
         ]
-        entries = kept + [(version, rg, f) for rg, f in parts]
-        self._commit(seq + 1, entries)
+        new = [_Entry(version, p[0], p[1], p[2] if dated else None) for p in parts]
+        self._commit(seq + 1, kept + new)
         return WriteResult(version, rows, sorted(parts, key=_sort_key), got)
 
-    def _commit(self, seq: int, entries: list[tuple[str, str | None, str | None]]) -> None:
+    def _commit(self, seq: int, entries: list[_Entry]) -> None:
         # An empty table still needs a manifest: one row without a version marks it.
-        rows = entries or [(None, None, None)]
+        rows = [(e.version, e.resource_group, e.factory_name, e.part_date) for e in entries]
+        rows = rows or [(None, None, None, None)]
         n = len(rows)
         manifest = self.spark.createDataFrame(
-            [(seq, n, v, rg, f) for v, rg, f in rows], schemas.struct_of(_COMMIT)
+            [(seq, n, *r) for r in rows], schemas.struct_of(_COMMIT)
         )
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{seq:020d}")
         self._unborn = False
         # This object is the table's single writer, so what it committed is current.
-        self._known = (seq, [_Entry(v, rg, f) for v, rg, f in entries])
-
-
-@dataclass(frozen=True)
-class _Entry:
-    version: str
-    resource_group: str | None
-    factory_name: str | None
+        self._known = (seq, list(entries))
 
 
-def _sort_key(p: tuple) -> tuple:
-    return tuple("" if v is None else v for v in p)
+def _live(entries: list[_Entry], dated: bool) -> Column:
+    """Predicate on the partition columns keeping exactly the live (version, partition)
+    folders; it only references partition columns, so it prunes the file listing."""
+    names = ["version", *FACTORY] + (["part_date"] if dated else [])
 
+    def values(e: _Entry) -> list:
+        return [e.version, e.resource_group, e.factory_name] + ([e.part_date] if dated else [])
 
-def _in_partitions(keys: list[tuple[str | None, str | None]]) -> Column:
+    plain = [e for e in entries if all(v is not None for v in values(e))]
     cond = F.lit(False)
-    for rg, f in keys:
-        rg_ok = F.col("resource_group").isNull() if rg is None else F.col("resource_group") == rg
-        f_ok = F.col("factory_name").isNull() if f is None else F.col("factory_name") == f
-        cond = cond | (rg_ok & f_ok)
+    if plain:
+        key = F.struct(*[F.col(n) for n in names])
+        cond = key.isin([F.struct(*[F.lit(v).alias(n) for n, v in zip(names, values(e))]) for e in plain])
+    for e in entries:
+        if e in plain:
+            continue
+        clause = F.lit(True)
+        for n, v in zip(names, values(e)):
+            clause = clause & (F.col(n).isNull() if v is None else F.col(n) == F.lit(v))
+        cond = cond | clause
     return cond
+
+
+def _sort_key(p: tuple) -> tuple:
+    return tuple("" if v is None else str(v) for v in p)
