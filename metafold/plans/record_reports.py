@@ -397,3 +397,49 @@ n AS (SELECT factory_name, count(*) AS n FROM activity_run_feed GROUP BY ALL)
 SELECT c.factory_name, c.linked_service_name, c.approx_rows FROM c JOIN n USING (factory_name)
 WHERE c.approx_rows >= 0.045 * n.n
 """
+
+_UTC = r"(try_cast(regexp_replace({c}, '(\.\d{{6}})\d+', '\1') AS TIMESTAMPTZ) AT TIME ZONE 'UTC')"
+
+_LATEST_ACTIVITY = """
+ok AS (SELECT * FROM activity_run_feed
+       WHERE pipeline_run_id IS NOT NULL AND activity_run_id IS NOT NULL
+         AND (additional_properties IS NULL OR json_valid(additional_properties))
+         AND (input IS NULL OR json_valid(input)) AND (output IS NULL OR json_valid(output))
+         AND (error IS NULL OR json_valid(error))),
+d AS (SELECT DISTINCT * FROM ok),
+latest AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, count(*) OVER (PARTITION BY pipeline_run_id, activity_run_id) AS records,
+           row_number() OVER (PARTITION BY pipeline_run_id, activity_run_id
+                              ORDER BY last_updated DESC, landed_at DESC) AS rn
+    FROM d) WHERE rn = 1)
+"""
+
+LATEST_ACTIVITY_STATE_SQL = "WITH " + _LATEST_ACTIVITY + """
+SELECT pipeline_run_id, activity_run_id, factory_name, pipeline_name, activity_name, status,
+       last_updated, records FROM latest
+"""
+
+FAILED_ACTIVITY_ERRORS_SQL = "WITH " + _LATEST_ACTIVITY + """
+SELECT pipeline_run_id, activity_run_id, factory_name, pipeline_name, activity_name, activity_type,
+       """ + _UTC.format(c="activity_run_end") + """ AS activity_run_end,
+       CASE WHEN json_type(error) = 'OBJECT' THEN json_extract_string(error, '$.errorCode') END AS error_code,
+       CASE WHEN json_type(error) = 'OBJECT' THEN json_extract_string(error, '$.failureType') END AS failure_type,
+       CASE WHEN json_type(error) = 'OBJECT' THEN json_extract_string(error, '$.message') END AS message
+FROM latest WHERE status = 'Failed'
+"""
+
+ACTIVITY_LINKED_SERVICE_USAGE_SQL = "WITH " + _LATEST_ACTIVITY + """
+SELECT factory_name, linked_service_name, count(*) AS activity_runs,
+       count(*) FILTER (WHERE status = 'Failed') AS failed,
+       CAST(coalesce(sum(duration_in_ms), 0) AS BIGINT) AS total_duration_ms,
+       count(DISTINCT pipeline_name) AS workflows
+FROM latest GROUP BY ALL
+"""
+
+LONGEST_ACTIVITIES_TOP_K_SQL = "WITH " + _LATEST_ACTIVITY + """
+SELECT factory_name, activity_type, CAST(rank AS INTEGER) AS rank, pipeline_run_id, activity_run_id,
+       pipeline_name, activity_name, duration_in_ms FROM (
+  SELECT *, row_number() OVER (PARTITION BY factory_name, activity_type
+                               ORDER BY duration_in_ms DESC, activity_run_id ASC) AS rank
+  FROM latest WHERE duration_in_ms IS NOT NULL) WHERE rank <= 10
+"""

@@ -245,3 +245,76 @@ def run_tree_descendants(latest: DataFrame, folder: str) -> DataFrame:
 def run_tree_descendants_job(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_runs(_runs(spark, root), ["pipeline_name", "invoked_by"])
     return run_tree_descendants(latest, new_run_folder(spark, "run_tree_descendants"))
+
+
+# ---- reference SQL (DuckDB, over views named as the landed tables) ----------------
+
+_UTC = r"(try_cast(regexp_replace({c}, '(\.\d{{6}})\d+', '\1') AS TIMESTAMPTZ) AT TIME ZONE 'UTC')"
+
+_LATEST_RUN = """
+ok AS (SELECT * FROM pipeline_run_feed
+       WHERE run_id IS NOT NULL
+         AND (additional_properties IS NULL OR json_valid(additional_properties))
+         AND (parameters IS NULL OR json_valid(parameters))
+         AND (run_dimensions IS NULL OR json_valid(run_dimensions))
+         AND (invoked_by IS NULL OR json_valid(invoked_by))),
+d AS (SELECT DISTINCT * FROM ok),
+latest AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, count(*) OVER (PARTITION BY run_id) AS records,
+           row_number() OVER (PARTITION BY run_id ORDER BY last_updated DESC, landed_at DESC) AS rn
+    FROM d) WHERE rn = 1)
+"""
+
+LATEST_WORKFLOW_RUN_STATE_SQL = "WITH " + _LATEST_RUN + """
+SELECT run_id, run_group_id, pipeline_name, factory_name, status, is_latest,
+       """ + _UTC.format(c="run_start") + """ AS run_start, """ + _UTC.format(c="run_end") + """ AS run_end,
+       duration_in_ms, last_updated, records FROM latest
+"""
+
+WORKFLOW_SUCCESS_RATE_SQL = "WITH " + _LATEST_RUN + """
+SELECT factory_name, pipeline_name, count(*) AS finished,
+       count(*) FILTER (WHERE status = 'Succeeded') AS succeeded,
+       count(*) FILTER (WHERE status = 'Failed') AS failed,
+       count(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+       count(*) FILTER (WHERE status = 'Succeeded') / count(*) AS success_rate
+FROM latest WHERE status IN ('Succeeded', 'Failed', 'Cancelled') GROUP BY ALL
+"""
+
+STUCK_RUNS_SQL = "WITH " + _LATEST_RUN + """
+SELECT run_id, factory_name, pipeline_name, status, last_updated,
+       date_diff('microsecond', last_updated, TIMESTAMP '2024-04-01 00:00:00') / 3600000000.0 AS hours_since_update
+FROM latest
+WHERE status IN ('Queued', 'InProgress') AND last_updated < TIMESTAMP '2024-04-01 00:00:00' - INTERVAL 1 DAY
+"""
+
+DAILY_RUN_STATUS_COUNTS_SQL = "WITH " + _LATEST_RUN + """,
+g AS (SELECT run_group_id, count(DISTINCT run_id) AS n FROM latest GROUP BY 1)
+SELECT factory_name, CAST(""" + _UTC.format(c="run_start") + """ AS DATE) AS run_date, status,
+       count(*) AS runs, count(*) FILTER (WHERE g.n > 1) AS rerun_runs
+FROM latest JOIN g USING (run_group_id) GROUP BY ALL
+"""
+
+RERUN_GROUPS_SQL = "WITH " + _LATEST_RUN + """,
+t AS (SELECT *, """ + _UTC.format(c="run_start") + """ AS start_utc FROM latest),
+f AS (SELECT run_group_id, run_id AS final_run_id, status AS final_status FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_group_id
+                                     ORDER BY start_utc DESC NULLS LAST, run_id DESC) AS rn FROM t)
+      WHERE rn = 1)
+SELECT t.run_group_id, count(DISTINCT run_id) AS attempts, min(start_utc) AS first_start,
+       max(start_utc) AS last_start, any_value(f.final_run_id) AS final_run_id,
+       any_value(f.final_status) AS final_status,
+       any_value(f.final_status) = 'Succeeded' AND count(*) FILTER (WHERE status = 'Failed') > 0 AS recovered
+FROM t JOIN f USING (run_group_id) GROUP BY t.run_group_id
+"""
+
+WORKFLOW_DURATION_STATS_SQL = "WITH " + _LATEST_RUN + """,
+s AS (SELECT factory_name, pipeline_name, duration_in_ms,
+             row_number() OVER (PARTITION BY factory_name, pipeline_name ORDER BY duration_in_ms) AS k,
+             count(*) OVER (PARTITION BY factory_name, pipeline_name) AS n
+      FROM latest WHERE status = 'Succeeded' AND duration_in_ms IS NOT NULL)
+SELECT factory_name, pipeline_name, any_value(n) AS runs, min(duration_in_ms) AS min_ms,
+       max(duration_in_ms) AS max_ms, avg(duration_in_ms) AS mean_ms,
+       min(duration_in_ms) FILTER (WHERE k * 100 >= n * 50) AS p50_ms,
+       min(duration_in_ms) FILTER (WHERE k * 100 >= n * 95) AS p95_ms
+FROM s GROUP BY ALL
+"""
