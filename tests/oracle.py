@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import os
 
 import duckdb
@@ -23,6 +24,12 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _canonical_json(v):
+    if v is None:
+        return None
+    return json.dumps(json.loads(v), sort_keys=True)
+
+
 def _norm(v):
     if isinstance(v, float):
         return round(v, 6)
@@ -39,17 +46,23 @@ def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+def _row(values, json_at) -> tuple:
+    return tuple(_canonical_json(v) if i in json_at else _norm(v) for i, v in enumerate(values))
+
+
+def rows_of_spark(df, json_at=()) -> list[tuple]:
+    return sorted((_row(r, json_at) for r in df.collect()), key=_key)
 
 
-def rows_of_sql(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+def rows_of_sql(con, sql: str, json_at=()) -> list[tuple]:
+    return sorted((_row(r, json_at) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_same(df, con, sql: str) -> None:
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
+def assert_same(df, con, sql: str, json_cols=()) -> None:
+    """Equal as multisets of rows; ``json_cols`` are compared as JSON values."""
+    json_at = {df.columns.index(c) for c in json_cols}
+    got = rows_of_spark(df, json_at)
+    want = rows_of_sql(con, sql, json_at)
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"\nspark: {g}\nsql:   {w}"

@@ -59,3 +59,21 @@ LATEST = {
 def test_latest_state_report_matches_reference_sql(spark, sf001, name):
     job, sql = LATEST[name]
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+LISTING = {
+    "quarantine_listing_items": (lr.quarantine_listing_items_job, lr.QUARANTINE_LISTING_ITEMS_SQL, ()),
+    "project_catalog": (lr.project_catalog_job, lr.PROJECT_CATALOG_SQL, ("properties",)),
+    "factory_inventory": (lr.factory_inventory_job, lr.FACTORY_INVENTORY_SQL, ()),
+    "unknown_member_report": (lr.unknown_member_report_job, lr.UNKNOWN_MEMBER_REPORT_SQL, ()),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(LISTING))
+def test_listing_report_matches_reference_sql(spark, data_dir, scale, name):
+    import os
+
+    root = os.path.join(data_dir, scale)
+    job, sql, json_cols = LISTING[name]
+    assert_same(job(spark, root), duck(root), sql, json_cols)
