@@ -355,3 +355,50 @@ def load_trigger_runs_job(spark: SparkSession, root: str) -> DataFrame:
     table = run_table(spark, f"{folder}/trigger_runs", schemas.TRIGGER_RUNS, fresh=True)
     load_trigger_runs(table, read_landed(spark, root, "trigger_run_feed"), folder)
     return table.read()
+
+
+# ---- reference SQL (DuckDB, over views named as the landed tables) ----------------
+
+LOAD_REPORT_SQL = r"""
+WITH acts AS (
+  SELECT pipeline_run_id, count(*) FILTER (WHERE status = 'InProgress') AS open_n
+  FROM stored_activity_runs WHERE pipeline_run_id IS NOT NULL GROUP BY 1),
+pending AS (
+  SELECT DISTINCT r.resource_group, r.factory_name, r.run_id, r.etl_update_ts
+  FROM stored_pipeline_runs r LEFT JOIN acts a ON r.run_id = a.pipeline_run_id
+  WHERE r.run_id IS NOT NULL AND (a.pipeline_run_id IS NULL OR a.open_n > 0)),
+work AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY resource_group, factory_name
+                               ORDER BY etl_update_ts ASC NULLS LAST, run_id) AS k FROM pending)
+  WHERE k <= 999),
+factories AS (SELECT DISTINCT resource_group, factory_name FROM stored_pipeline_runs),
+wm AS (SELECT f.resource_group, f.factory_name,
+              coalesce(max(a.etl_update_ts), TIMESTAMP '2024-04-01 00:00:00') - INTERVAL 1 DAY AS ws
+       FROM factories f LEFT JOIN stored_activity_runs a USING (resource_group, factory_name) GROUP BY ALL),
+rec AS (SELECT e.* FROM activity_run_feed e JOIN wm USING (resource_group, factory_name)
+        WHERE e.last_updated BETWEEN wm.ws AND TIMESTAMP '2024-04-01 00:00:00'
+          AND EXISTS (SELECT 1 FROM work w WHERE w.run_id = e.pipeline_run_id
+                      AND w.resource_group = e.resource_group AND w.factory_name = e.factory_name)),
+cls AS (SELECT *, (pipeline_run_id IS NULL OR activity_run_id IS NULL
+                   OR (additional_properties IS NOT NULL AND NOT json_valid(additional_properties))
+                   OR (input IS NOT NULL AND NOT json_valid(input))
+                   OR (output IS NOT NULL AND NOT json_valid(output))
+                   OR (error IS NOT NULL AND NOT json_valid(error))) AS rejected FROM rec),
+win AS (SELECT DISTINCT ON (pipeline_run_id, activity_run_id) pipeline_run_id, activity_run_id,
+               resource_group, factory_name
+        FROM cls WHERE NOT rejected ORDER BY pipeline_run_id, activity_run_id, last_updated DESC, landed_at DESC),
+upd AS (SELECT s.resource_group, s.factory_name, count(*) AS n FROM stored_activity_runs s
+        JOIN win USING (pipeline_run_id, activity_run_id) GROUP BY ALL),
+ins AS (SELECT resource_group, factory_name, count(*) AS n FROM win
+        WHERE NOT EXISTS (SELECT 1 FROM stored_activity_runs s WHERE s.pipeline_run_id = win.pipeline_run_id
+                          AND s.activity_run_id = win.activity_run_id) GROUP BY ALL),
+io AS (SELECT resource_group, factory_name, count(*) AS n_read, count(*) FILTER (WHERE rejected) AS n_rej
+       FROM cls GROUP BY ALL)
+SELECT f.resource_group, f.factory_name, coalesce(io.n_read, 0) AS records_read,
+       coalesce(io.n_rej, 0) AS records_rejected,
+       CASE WHEN coalesce(io.n_read - io.n_rej, 0) > 0 THEN coalesce(ins.n, 0) ELSE 0 END AS inserted,
+       CASE WHEN coalesce(io.n_read - io.n_rej, 0) > 0 THEN coalesce(upd.n, 0) ELSE 0 END AS updated,
+       CASE WHEN coalesce(io.n_read - io.n_rej, 0) > 0 THEN 'loaded' ELSE 'empty' END AS status
+FROM factories f LEFT JOIN io USING (resource_group, factory_name)
+LEFT JOIN ins USING (resource_group, factory_name) LEFT JOIN upd USING (resource_group, factory_name)
+"""

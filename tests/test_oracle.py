@@ -77,3 +77,13 @@ def test_listing_report_matches_reference_sql(spark, data_dir, scale, name):
     root = os.path.join(data_dir, scale)
     job, sql, json_cols = LISTING[name]
     assert_same(job(spark, root), duck(root), sql, json_cols)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_load_report_matches_reference_sql(spark, data_dir, scale):
+    import os
+
+    from metafold.plans import run_loads
+
+    root = os.path.join(data_dir, scale)
+    assert_same(run_loads.load_report_job(spark, root), duck(root), run_loads.LOAD_REPORT_SQL)
