@@ -87,3 +87,19 @@ def test_load_report_matches_reference_sql(spark, data_dir, scale):
 
     root = os.path.join(data_dir, scale)
     assert_same(run_loads.load_report_job(spark, root), duck(root), run_loads.LOAD_REPORT_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["datasets", "pipelines", "linked_services"])
+def test_catalog_load_matches_reference_sql(spark, data_dir, scale, name):
+    import os
+
+    from metafold.plans import definitions as d
+
+    root = os.path.join(data_dir, scale)
+    job, sql = {
+        "datasets": (d.load_datasets_job, d.LOAD_DATASETS_SQL),
+        "pipelines": (d.load_pipelines_job, d.LOAD_PIPELINES_SQL),
+        "linked_services": (d.load_linked_services_job, d.LOAD_LINKED_SERVICES_SQL),
+    }[name]
+    assert_same(job(spark, root), duck(root), sql, ("properties",))
