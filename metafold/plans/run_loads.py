@@ -155,9 +155,16 @@ def newer_than_applied(winners: DataFrame, applied: DataFrame, spec: rec.FeedSpe
     return joined.where(newer).drop("_seen")
 
 
+def recency_table(spark: SparkSession, root: str, spec: rec.FeedSpec) -> VersionedTable:
+    """Per-key recency of applied records, partitioned by factory and the day of the
+    record's time, so advancing it rewrites only the days a batch touches. A key whose
+    record moves to a later day leaves an older row behind; readers take the greatest."""
+    return VersionedTable(spark, root, recency_ddl(spec), date_of=spec.order_cols[0])
+
+
 def advance_recency(recency: VersionedTable, applied: DataFrame, spec: rec.FeedSpec) -> None:
     """Record the recency of the records just applied (greatest per key)."""
-    parts = [tuple(r) for r in applied.select(*FACTORY).distinct().collect()]
+    parts = [tuple(r) for r in recency.partition_of(applied).distinct().collect()]
     cols = recency.columns
     both = recency.read(parts).unionByName(applied.select(*cols))
     order = [c for c in cols if c not in (*spec.keys, *FACTORY)]

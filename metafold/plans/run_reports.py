@@ -39,19 +39,34 @@ def nearest_rank(values: DataFrame, group, value: str, quantiles: dict[str, int]
     """Exact nearest-rank percentiles per group: the smallest value with at least
     ``q`` percent of the group's values at or below it.
 
-    Values are first counted per (group, value), so only distinct values are sorted;
-    percents are integers, so the rank test is exact.
+    Two levels, so no task sorts all values of a big group: values are counted into
+    log-scale buckets (1/16 octave, sign-aware, so bucket order is value order); a small
+    window over each group's buckets finds the bucket holding each target rank; only
+    the values of those buckets are then sorted, and a bucket spans a bounded range.
+    Percents are integers, so the rank test is exact.
     """
-    counted = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counted.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(*group))
-    )
-    aggs = [
-        F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * pct, F.col(value))).alias(name)
-        for name, pct in quantiles.items()
-    ]
-    return cum.groupBy(*group).agg(*aggs)
+    group = list(group)
+    v = F.col(value)
+    bucket = (F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * 16)).cast("bigint")
+    counted = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", bucket)
+    per_bucket = counted.groupBy(*group, "_b").agg(F.sum("_c").alias("_bc"))
+    w = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = per_bucket.withColumn("_upto", F.sum("_bc").over(w)).withColumn(
+        "_n", F.sum("_bc").over(Window.partitionBy(*group))
+    ).withColumn("_before", F.col("_upto") - F.col("_bc"))
+    out = None
+    for name, pct in quantiles.items():
+        # Target rank: ceil(pct * n / 100), in integers.
+        rank = F.floor((F.col("_n") * pct + 99) / 100)
+        target = per_bucket.where((F.col("_before") < rank) & (F.col("_upto") >= rank)).select(
+            *group, "_b", "_before", rank.alias("_r")
+        )
+        inside = counted.join(target, [*group, "_b"], "inner")
+        wi = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        inside = inside.withColumn("_cum", F.col("_before") + F.sum("_c").over(wi))
+        pick = inside.where(F.col("_cum") >= F.col("_r")).groupBy(*group).agg(F.min(value).alias(name))
+        out = pick if out is None else _null_safe_join(out, pick, group)
+    return out
 
 
 def workflow_duration_stats(latest: DataFrame) -> DataFrame:

@@ -57,10 +57,11 @@ def test_peak_concurrency_brute_force(spark):
 
 def test_nearest_rank_brute_force(spark):
     rnd = random.Random(5)
-    rows = [(g, rnd.choice([1, 2, 2, 3, 5, 8, 13, 100])) for g in ("x", "y") for _ in range(rnd.randint(1, 40))]
+    pool = [-7000, -5, -1, 0, 1, 2, 2, 3, 5, 8, 13, 100, 61234, 61240, 10**9]
+    rows = [(g, rnd.choice(pool)) for g in ("x", "y", "z") for _ in range(rnd.randint(1, 300))]
     df = spark.createDataFrame(rows, "g string, v bigint")
     got = {r.g: (r.p50, r.p95) for r in runr.nearest_rank(df, ["g"], "v", {"p50": 50, "p95": 95}).collect()}
-    for g in ("x", "y"):
+    for g in ("x", "y", "z"):
         vals = sorted(v for k, v in rows if k == g)
         n = len(vals)
         want = tuple(vals[math.ceil(q * n / 100) - 1] for q in (50, 95))
