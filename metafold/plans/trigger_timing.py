@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from metafold.functions.json_text import member_string
-from metafold.functions.times import utc_timestamp
+from metafold.functions.times import ntz, utc_timestamp
 from metafold.operators import listing as lst
 from metafold.operators import records as rec
 from metafold.sources.landed import read_landed
@@ -124,14 +124,14 @@ def tumbling_window_gaps(triggers: DataFrame, firings: DataFrame) -> DataFrame:
         return triggers.sparkSession.createDataFrame([], GAPS)
     unit = F.create_map(*[F.lit(x) for kv in UNIT_SECONDS.items() for x in kv])
     size = (unit[F.col("frequency")] * F.col("interval")).cast("bigint")
-    stop = F.least(F.lit(hi).cast("timestamp_ntz"), F.coalesce("end_time", F.lit(hi).cast("timestamp_ntz")))
+    stop = F.least(ntz(hi), F.coalesce("end_time", ntz(hi)))
     t = triggers.where((F.col("interval") > 0) & F.col("start_time").isNotNull()).select(
         *TRIGGER, "frequency", "interval", "start_time",
         size.alias("size_s"), _delay_seconds(F.col("delay")).alias("delay_s"),
         stop.alias("_stop"),
     ).where(F.col("size_s").isNotNull())
     t = t.withColumn(
-        "k_lo", F.greatest(F.lit(0), -_floor_div(-_secs(F.col("start_time"), F.lit(lo).cast("timestamp_ntz")), F.col("size_s")))
+        "k_lo", F.greatest(F.lit(0), -_floor_div(-_secs(F.col("start_time"), ntz(lo)), F.col("size_s")))
     ).withColumn("k_hi", _floor_div(_secs(F.col("start_time"), F.col("_stop")), F.col("size_s")) - 1)
     t = t.where(F.col("k_hi") >= F.col("k_lo"))
     ok = firings.where(F.col("status") == "Succeeded").select(*TRIGGER, "fired_at")
@@ -181,7 +181,7 @@ def expected_fires(triggers: DataFrame, lo, hi) -> DataFrame:
     selects, and fire at each listed hour and minute (the start's time of day when none
     is listed); local times are converted to UTC with the zone's rules.
     """
-    lo_c, hi_c = F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
+    lo_c, hi_c = ntz(lo), ntz(hi)
     zmap = F.create_map(*[F.lit(x) for kv in ZONES.items() for x in kv])
     t = triggers.where((F.col("interval") > 0) & F.col("start_time").isNotNull()).withColumn(
         "zone", F.coalesce(zmap[F.col("time_zone")], F.lit("UTC"))

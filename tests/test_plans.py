@@ -31,3 +31,16 @@ def test_column_pruning(spark, sf001):
 def test_top_k_uses_window_group_limit(spark, sf001):
     text = _plan(lp.oldest_first_batch_job(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from metafold.plans import trigger_timing as tt
+
+    jobs = (runr.daily_run_status_counts_job, rr.failed_activity_errors_job, tt.expected_schedule_fires_job)
+    before = [sorted(map(tuple, j(spark, sf001).collect()), key=repr) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = [sorted(map(tuple, j(spark, sf001).collect()), key=repr) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
