@@ -156,9 +156,9 @@ def newer_than_applied(winners: DataFrame, applied: DataFrame, spec: rec.FeedSpe
 
 
 def recency_table(spark: SparkSession, root: str, spec: rec.FeedSpec) -> VersionedTable:
-    """Per-key recency of applied records, partitioned by factory and the day of the
-    record's time, so advancing it rewrites only the days a batch touches. A key whose
-    record moves to a later day leaves an older row behind; readers take the greatest."""
+    """Per-key recency of applied records, partitioned by factory and the month of the
+    record's time, so advancing it rewrites only the months a batch touches. A key whose
+    record moves to a later month leaves an older row behind; readers take the greatest."""
     return VersionedTable(spark, root, recency_ddl(spec), date_of=spec.order_cols[0])
 
 
@@ -296,8 +296,8 @@ RUN_TABLE_DATE = "etl_insert_ts"
 
 
 def run_table(spark: SparkSession, root: str, ddl: str, fresh: bool = False) -> VersionedTable:
-    """A run table: partitioned by factory and insert date, which a merge never
-    changes, so a load rewrites only the days it touches."""
+    """A run table: partitioned by factory and insert month, which a merge never
+    changes, so a load rewrites only the months it touches."""
     return VersionedTable(spark, root, ddl, fresh=fresh, date_of=RUN_TABLE_DATE)
 
 

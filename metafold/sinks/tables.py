@@ -12,8 +12,8 @@ the previous manifest, which keep pointing at their older versions. Readers take
 newest complete manifest and scan ``data`` once, pruned to the live (version,
 partition) pairs. A write that fails therefore never becomes visible.
 
-Partitions are per factory. A run table adds the date of a timestamp column that a
-merge never changes (the insert time), so a merge rewrites only the days its matched
+Partitions are per factory. A run table adds the month of a timestamp column that a
+merge never changes (the insert time), so a merge rewrites only the months its matched
 and inserted rows live in, not a whole factory; a hot factory stays cheap to update.
 The manifest holds one row per live partition, never table data. Assumes one writer
 per table at a time.
@@ -107,7 +107,7 @@ class _Entry:
 
 class VersionedTable:
     """A table of ``ddl`` columns under ``root``, partitioned by factory and, when
-    ``date_of`` names a timestamp column, by that column's date."""
+    ``date_of`` names a timestamp column, by that column's month."""
 
     def __init__(
         self,
@@ -129,16 +129,21 @@ class VersionedTable:
         self._known: tuple[int, list[_Entry]] | None = None
 
     # ---- partitions --------------------------------------------------------------
+    def _period(self) -> Column:
+        # The month of the date column: fine enough that a merge rewrites a small share
+        # of a hot factory, coarse enough to keep files large.
+        return F.trunc(F.to_date(F.col(self.date_of)), "month")
+
     def partition_of(self, df: DataFrame) -> DataFrame:
         """The partition key columns of ``df``'s rows (as this table would store them)."""
         cols = [F.col(c) for c in FACTORY]
         if self.date_of:
-            cols.append(F.to_date(F.col(self.date_of)).alias("part_date"))
+            cols.append(self._period().alias("part_date"))
         return df.select(*cols)
 
     def _with_partition(self, df: DataFrame) -> DataFrame:
         if self.date_of:
-            return df.withColumn("part_date", F.to_date(F.col(self.date_of)))
+            return df.withColumn("part_date", self._period())
         return df
 
     # ---- reading -----------------------------------------------------------------
