@@ -103,3 +103,24 @@ def test_catalog_load_matches_reference_sql(spark, data_dir, scale, name):
         "linked_services": (d.load_linked_services_job, d.LOAD_LINKED_SERVICES_SQL),
     }[name]
     assert_same(job(spark, root), duck(root), sql, ("properties",))
+
+
+TRIGGER_JSON = ("additional_properties", "events", "schedule_times", "schedule_week_days",
+                "schedule_month_days", "schedule_monthly_occurrences", "retry_policy_properties", "depends_on")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["event", "schedule", "tumbling"])
+def test_trigger_load_matches_reference_sql(spark, data_dir, scale, name):
+    import os
+
+    from metafold.plans import definitions as d
+
+    root = os.path.join(data_dir, scale)
+    job, sql = {
+        "event": (d.load_event_triggers_job, d.LOAD_EVENT_TRIGGERS_SQL),
+        "schedule": (d.load_schedule_triggers_job, d.LOAD_SCHEDULE_TRIGGERS_SQL),
+        "tumbling": (d.load_tumbling_triggers_job, d.LOAD_TUMBLING_TRIGGERS_SQL),
+    }[name]
+    df = job(spark, root)
+    assert_same(df, duck(root), sql, [c for c in TRIGGER_JSON if c in df.columns])
