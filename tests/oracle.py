@@ -63,6 +63,6 @@ def assert_same(df, con, sql: str, json_cols=()) -> None:
     json_at = {df.columns.index(c) for c in json_cols}
     got = rows_of_spark(df, json_at)
     want = rows_of_sql(con, sql, json_at)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL gives {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"\nspark: {g}\nsql:   {w}"

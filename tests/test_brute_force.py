@@ -2,11 +2,9 @@
 tests build (with nulls, ties and repeated keys)."""
 
 import datetime as dt
-import itertools
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from metafold.operators import graph
 from metafold.plans import record_reports as rr

@@ -121,7 +121,7 @@ def test_top_type_and_members(spark):
 
 
 def _model_fill(value):
-    """Recursive reference model of null filling."""
+    """Recursive Python model of null filling."""
     if isinstance(value, dict):
         return {k: ("None" if v is None else _model_fill(v)) for k, v in value.items()}
     if isinstance(value, list):

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from metafold.plans import models
 from metafold.operators import records as rec
