@@ -409,3 +409,63 @@ SELECT f.resource_group, f.factory_name, coalesce(io.n_read, 0) AS records_read,
 FROM factories f LEFT JOIN io USING (resource_group, factory_name)
 LEFT JOIN ins USING (resource_group, factory_name) LEFT JOIN upd USING (resource_group, factory_name)
 """
+
+_UTC = r"(try_cast(regexp_replace({c}, '(\.\d{{6}})\d+', '\1') AS TIMESTAMPTZ) AT TIME ZONE 'UTC')"
+_FILL = r"""CASE WHEN {c} IS NULL OR trim({c}, ' ' || chr(9) || chr(10) || chr(13)) IN ('null', '"None"') THEN '{{}}'
+          ELSE regexp_replace({c}, '("(?:[^"\\]|\\.)*"\s*:\s*)null', '\1"None"', 'g') END"""
+_HMS = """printf('%02d:%02d:%02d', CAST(floor(s / 3600.0) AS BIGINT),
+              CAST(floor(s / 60.0) AS BIGINT) - 60 * CAST(floor(s / 3600.0) AS BIGINT),
+              s - 60 * CAST(floor(s / 60.0) AS BIGINT))"""
+
+MERGE_UPSERT_SQL = """
+WITH ok AS (SELECT * FROM activity_run_feed
+            WHERE pipeline_run_id IS NOT NULL AND activity_run_id IS NOT NULL
+              AND (additional_properties IS NULL OR json_valid(additional_properties))
+              AND (input IS NULL OR json_valid(input)) AND (output IS NULL OR json_valid(output))
+              AND (error IS NULL OR json_valid(error))),
+win AS (SELECT DISTINCT ON (pipeline_run_id, activity_run_id) *,
+               CAST(floor(coalesce(duration_in_ms, 0) / 1000.0) AS BIGINT) AS s
+        FROM ok ORDER BY pipeline_run_id, activity_run_id, last_updated DESC, landed_at DESC),
+src AS (SELECT """ + _FILL.format(c="additional_properties") + """ AS additional_properties,
+               pipeline_name, pipeline_run_id, activity_name, activity_type, activity_run_id,
+               linked_service_name, status,
+               CASE WHEN activity_run_start IS NULL THEN TIMESTAMP '1900-01-01 00:00:00'
+                    ELSE """ + _UTC.format(c="activity_run_start") + """ END AS activity_run_start,
+               CASE WHEN activity_run_end IS NULL THEN TIMESTAMP '2999-01-01 00:00:00'
+                    ELSE """ + _UTC.format(c="activity_run_end") + """ END AS activity_run_end,
+               duration_in_ms, """ + _HMS + """ AS duration_hh_mi_ss,
+               """ + _FILL.format(c="input") + """ AS input, """ + _FILL.format(c="output") + """ AS output,
+               """ + _FILL.format(c="error") + """ AS error, resource_group, factory_name
+        FROM win),
+tgt AS (SELECT * REPLACE (""" + _UTC.format(c="activity_run_start") + """ AS activity_run_start,
+                          """ + _UTC.format(c="activity_run_end") + """ AS activity_run_end)
+        FROM stored_activity_runs)
+SELECT CASE WHEN s.activity_run_id IS NULL THEN t.additional_properties ELSE s.additional_properties END,
+       CASE WHEN s.activity_run_id IS NULL THEN t.pipeline_name ELSE s.pipeline_name END,
+       t.pipeline_run_id,
+       CASE WHEN s.activity_run_id IS NULL THEN t.activity_name ELSE s.activity_name END,
+       CASE WHEN s.activity_run_id IS NULL THEN t.activity_type ELSE s.activity_type END,
+       t.activity_run_id,
+       CASE WHEN s.activity_run_id IS NULL THEN t.linked_service_name ELSE s.linked_service_name END,
+       CASE WHEN s.activity_run_id IS NULL THEN t.status ELSE s.status END,
+       CASE WHEN s.activity_run_id IS NULL THEN t.activity_run_start ELSE s.activity_run_start END,
+       CASE WHEN s.activity_run_id IS NULL THEN t.activity_run_end ELSE s.activity_run_end END,
+       CASE WHEN s.activity_run_id IS NULL THEN t.duration_in_ms ELSE s.duration_in_ms END,
+       CASE WHEN s.activity_run_id IS NULL THEN t.duration_hh_mi_ss ELSE s.duration_hh_mi_ss END,
+       CASE WHEN s.activity_run_id IS NULL THEN t.input ELSE s.input END,
+       CASE WHEN s.activity_run_id IS NULL THEN t.output ELSE s.output END,
+       CASE WHEN s.activity_run_id IS NULL THEN t.error ELSE s.error END,
+       t.etl_insert_ts,
+       CASE WHEN s.activity_run_id IS NULL THEN t.etl_update_ts ELSE TIMESTAMP '2024-04-01 00:00:00' END,
+       t.etl_insert_id, t.etl_update_id, t.resource_group, t.factory_name
+FROM tgt t LEFT JOIN src s ON t.pipeline_run_id = s.pipeline_run_id AND t.activity_run_id = s.activity_run_id
+UNION ALL
+SELECT s.additional_properties, s.pipeline_name, s.pipeline_run_id, s.activity_name, s.activity_type,
+       s.activity_run_id, s.linked_service_name, s.status, s.activity_run_start, s.activity_run_end,
+       s.duration_in_ms, s.duration_hh_mi_ss, s.input, s.output, s.error,
+       TIMESTAMP '2024-04-01 00:00:00', TIMESTAMP '2024-04-01 00:00:00', 'svc_spark_loader', 'svc_spark_loader',
+       s.resource_group, s.factory_name
+FROM src s
+WHERE NOT EXISTS (SELECT 1 FROM tgt t WHERE t.pipeline_run_id = s.pipeline_run_id
+                  AND t.activity_run_id = s.activity_run_id)
+"""

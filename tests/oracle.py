@@ -27,7 +27,10 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _canonical_json(v):
     if v is None:
         return None
-    return json.dumps(json.loads(v), sort_keys=True)
+    try:
+        return json.dumps(json.loads(v), sort_keys=True)
+    except ValueError:
+        return v
 
 
 def _norm(v):

@@ -124,3 +124,11 @@ def test_trigger_load_matches_reference_sql(spark, data_dir, scale, name):
     }[name]
     df = job(spark, root)
     assert_same(df, duck(root), sql, [c for c in TRIGGER_JSON if c in df.columns])
+
+
+def test_merge_upsert_matches_reference_sql(spark, sf001):
+    from metafold.plans import run_loads
+
+    df = run_loads.merge_upsert_job(spark, sf001)
+    json_cols = ("additional_properties", "input", "output", "error")
+    assert_same(df, duck(sf001), run_loads.MERGE_UPSERT_SQL, json_cols)
