@@ -105,12 +105,12 @@ def test_catalog_load_matches_reference_sql(spark, data_dir, scale, name):
     assert_same(job(spark, root), duck(root), sql, ("properties",))
 
 
-TRIGGER_JSON = ("additional_properties", "events", "schedule_times", "schedule_week_days",
+TRIGGER_JSON = ("additional_properties", "annotations", "pipelines_and_params", "events", "schedule_times", "schedule_week_days",
                 "schedule_month_days", "schedule_monthly_occurrences", "retry_policy_properties", "depends_on")
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["event", "schedule", "tumbling"])
+@pytest.mark.parametrize("name", ["master", "event", "schedule", "tumbling"])
 def test_trigger_load_matches_reference_sql(spark, data_dir, scale, name):
     import os
 
@@ -118,6 +118,7 @@ def test_trigger_load_matches_reference_sql(spark, data_dir, scale, name):
 
     root = os.path.join(data_dir, scale)
     job, sql = {
+        "master": (d.load_trigger_master_job, d.LOAD_TRIGGER_MASTER_SQL),
         "event": (d.load_event_triggers_job, d.LOAD_EVENT_TRIGGERS_SQL),
         "schedule": (d.load_schedule_triggers_job, d.LOAD_SCHEDULE_TRIGGERS_SQL),
         "tumbling": (d.load_tumbling_triggers_job, d.LOAD_TUMBLING_TRIGGERS_SQL),
