@@ -443,3 +443,38 @@ SELECT factory_name, activity_type, CAST(rank AS INTEGER) AS rank, pipeline_run_
                                ORDER BY duration_in_ms DESC, activity_run_id ASC) AS rank
   FROM latest WHERE duration_in_ms IS NOT NULL) WHERE rank <= 10
 """
+
+_TEXTS = """
+t AS (SELECT input AS text FROM activity_run_feed UNION SELECT output FROM activity_run_feed
+      UNION SELECT error FROM activity_run_feed UNION SELECT additional_properties FROM activity_run_feed),
+texts AS (SELECT DISTINCT text FROM t WHERE text IS NOT NULL)
+"""
+
+JSON_PARSE_SQL = "WITH " + _TEXTS + """
+SELECT text, json_valid(text) AS is_valid,
+       CASE WHEN json_valid(text) THEN lower(CASE json_type(text) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+            WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END) END AS top_type,
+       CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN CAST(len(json_keys(text)) AS INTEGER) END AS member_count
+FROM texts
+"""
+
+JSON_FILL_NULLS_SQL = "WITH " + _TEXTS + r"""
+SELECT text, regexp_replace(text, '("(?:[^"\\]|\\.)*"\s*:\s*)null', '\1"None"', 'g') AS filled
+FROM texts WHERE json_valid(text)
+"""
+
+UTC_TIMESTAMPS_SQL = r"""
+WITH t AS (SELECT activity_run_start AS text FROM activity_run_feed UNION SELECT activity_run_end FROM activity_run_feed
+           UNION SELECT run_start FROM pipeline_run_feed UNION SELECT run_end FROM pipeline_run_feed
+           UNION SELECT trigger_run_timestamp FROM trigger_run_feed)
+SELECT DISTINCT text, """ + _UTC.format(c="text") + """ AS utc FROM t WHERE text IS NOT NULL
+"""
+
+SENTINEL_BOUNDS_SQL = """
+SELECT DISTINCT activity_run_start, activity_run_end,
+       CASE WHEN activity_run_start IS NULL THEN TIMESTAMP '1900-01-01 00:00:00'
+            ELSE """ + _UTC.format(c="activity_run_start") + """ END AS start_value,
+       CASE WHEN activity_run_end IS NULL THEN TIMESTAMP '2999-01-01 00:00:00'
+            ELSE """ + _UTC.format(c="activity_run_end") + """ END AS end_value
+FROM activity_run_feed
+"""

@@ -133,3 +133,22 @@ def test_merge_upsert_matches_reference_sql(spark, sf001):
     df = run_loads.merge_upsert_job(spark, sf001)
     json_cols = ("additional_properties", "input", "output", "error")
     assert_same(df, duck(sf001), run_loads.MERGE_UPSERT_SQL, json_cols)
+
+
+SCALARS = {
+    "json_parse": (rr.json_parse_job, rr.JSON_PARSE_SQL, ()),
+    "json_fill_nulls": (rr.json_fill_nulls_job, rr.JSON_FILL_NULLS_SQL, ("filled",)),
+    "utc_timestamps": (rr.utc_timestamps_job, rr.UTC_TIMESTAMPS_SQL, ()),
+    "sentinel_bounds": (rr.sentinel_bounds_job, rr.SENTINEL_BOUNDS_SQL, ()),
+    "json_serialize": (lr.json_serialize_job, lr.JSON_SERIALIZE_SQL, ("properties_text",)),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SCALARS))
+def test_scalar_report_matches_reference_sql(spark, data_dir, scale, name):
+    import os
+
+    root = os.path.join(data_dir, scale)
+    job, sql, json_cols = SCALARS[name]
+    assert_same(job(spark, root), duck(root), sql, json_cols)
