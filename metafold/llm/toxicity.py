@@ -30,7 +30,8 @@ WIDTH = 8
 PASSAGE_WORDS = 6
 #: Most labelled texts of each class that training reads; they are picked by a hash of their id.
 TRAINING_ROWS = 5_000
-EPOCHS = 8
+#: Gradient steps of 32 passages each, however many texts are labelled.
+STEPS = 1_500
 #: A passage's average is multiplied by this, so that embeddings stay small.
 GAIN = 10.0
 RATE = 0.1
@@ -109,8 +110,9 @@ def fit(bags: list[tuple[int, np.ndarray]], prior: float, seed: int = 7) -> Toxi
     labels, sizes = np.array([b[0] for b in bags]), np.array([len(b[1]) for b in bags])
     # Both classes weigh the same while training; the true share then moves the intercept.
     weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9)).astype(np.float32)
-    for epoch in range(EPOCHS):
-        rate = RATE * (1 - epoch / EPOCHS)
+    epochs = max(1, round(STEPS * 32 / len(bags)))
+    for epoch in range(epochs):
+        rate = RATE * (1 - epoch / epochs)
         for some in np.array_split(random.permutation(len(bags)), max(1, len(bags) // 32)):
             bucket, own = np.concatenate([bags[i][1] for i in some]), sizes[some]
             share = np.repeat(GAIN / own, own).astype(np.float32)[:, None]
