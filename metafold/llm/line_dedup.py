@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metafold.llm.staging import documents, stored
+from metafold.llm.staging import documents
 
 THRESHOLD = 0.8
 #: Word frequencies are counted by hash in a table of this fixed size. It only sets the
@@ -28,9 +28,9 @@ RARITY_SLOTS = 1 << 16
 
 
 def words(line: Column) -> Column:
-    """The distinct lower-cased words of a line, as hashes."""
+    """The distinct lower-cased words of a line, as 32-bit hashes."""
     plain = F.filter(F.split(F.lower(line), r"\s+"), lambda w: w != "")
-    return F.array_distinct(F.transform(plain, lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(plain, lambda w: F.hash(w)))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def split_lines(docs: DataFrame) -> DataFrame:
 def rarity_table(docs: DataFrame) -> Column:
     """Word counts by hash over all documents, as one constant array."""
     each = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-    slots = each.groupBy(F.pmod(F.xxhash64("word"), F.lit(RARITY_SLOTS)).alias("slot")).count()
+    slots = each.groupBy(F.pmod(F.hash("word"), F.lit(RARITY_SLOTS)).alias("slot")).count()
     counts = [0] * RARITY_SLOTS
     for row in slots.collect():
         counts[row.slot] = min(row["count"], (1 << 31) - 1)
@@ -53,7 +53,7 @@ def similar_lines(lines: DataFrame, rarity: Column, threshold: float = THRESHOLD
     ordered = F.array_sort(
         F.transform(
             "words",
-            lambda w: F.shiftleft(F.get(rarity, F.pmod(w, F.lit(RARITY_SLOTS)).cast("int")), 32).bitwiseOR(w.bitwiseAND(F.lit((1 << 32) - 1))),
+            lambda w: F.shiftleft(F.get(rarity, F.pmod(w, F.lit(RARITY_SLOTS))), 32) + w.cast("long") + (1 << 31),
         )
     )
     size = F.size("words")
@@ -86,13 +86,13 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     lines = split_lines(docs).where(r"line rlike '\\S'")
     key = F.xxhash64("line")
-    first = F.min(F.struct("doc_id", "position")).alias("first")
-    distinct = stored(lines.groupBy(key.alias("line_id")).agg(first, F.first(words(F.col("line"))).alias("words")), "distinct-lines")
+    # Not written out: all uses of the distinct lines share one shuffle by line_id.
+    distinct = lines.groupBy(key.alias("line_id")).agg(F.first(words(F.col("line"))).alias("words"))
     pairs = similar_lines(distinct, rarity_table(docs), threshold)
-    place = distinct.select("line_id", "first")
+    place = lines.groupBy(key.alias("line_id")).agg(F.min(F.struct("doc_id", "position")).alias("first"))
     ends = pairs.join(place, "line_id").join(place.select(F.col("line_id").alias("other_id"), F.col("first").alias("other")), "other_id")
     later = ends.select(F.when(F.col("first") > F.col("other"), F.col("line_id")).otherwise(F.col("other_id")).alias("line_id")).distinct()
-    marked = distinct.select("line_id", "first").join(later.withColumn("matched", F.lit(True)), "line_id", "left")
+    marked = place.join(later.withColumn("matched", F.lit(True)), "line_id", "left")
     return (
         lines.select("doc_id", "position", key.alias("line_id"))
         .join(marked, "line_id")
