@@ -11,8 +11,8 @@ compared on their whole bags.
 - Document frequencies are counted by hash in a table of fixed size over all documents.
 - Equal bags are one candidate, however many copies there are.
 - Within a band's group, documents are compared with the group's leader, not with each
-  other. Those unlike the leader form the next round's group, until none is left. Every
-  band has other leaders.
+  other. Those unlike the leader form the next round's group, with several leaders, until
+  none is left. Every band has other leaders.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metafold.llm.components import connected_components
@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, BAND_ROWS = 12, 4
 IDF_SPREAD = 0.25
+#: Documents of a group that the rest is compared with in each round after the first.
+LEADERS = 16
 SLOT_BITS = 18
 POOL_BITS = 14
 
@@ -173,17 +175,21 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     shared = members.groupBy("band").count().where("count > 1").select("band")
     members = stored(members.join(shared, "band"), "band-members")
     texts = stored(docs.join(members.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
-    links = None
+    links, count = None, 1
     while not members.isEmpty():
         # Another order in every band, so that a document meets different leaders.
-        leaders = members.groupBy("band").agg(F.min_by("a", F.struct(F.xxhash64("a", "band"), "a")).alias("b"))
+        order = Window.partitionBy("band").orderBy(F.xxhash64("a", "band"), "a")
+        leaders = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("band", F.col("a").alias("b"))
         met = stored(members.join(leaders, "band").where("a <> b"), "met")
-        checked = stored(_verified(met.select("a", "b").distinct(), texts, idf, threshold), "checked")
-        similar = checked.where("similar").select("a", "b")
+        pair = [F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")]
+        pairs = met.select(*pair).distinct().toDF("a", "b")
+        similar = stored(_verified(pairs, texts, idf, threshold).where("similar").select("a", "b"), "similar")
         links = similar if links is None else links.union(similar)
-        unlike = met.join(checked.where("not similar"), ["a", "b"]).select("band", "a")
-        several = unlike.groupBy("band").count().where("count > 1").select("band")
-        members = stored(unlike.join(several, "band"), "band-members")
+        settled = met.select("band", "a", *pair).join(similar.toDF("low", "high"), ["low", "high"]).select("band", "a")
+        done = settled.union(leaders).distinct()
+        members = members.join(done, ["band", "a"], "left_anti")
+        several = members.groupBy("band").count().where("count > 1").select("band")
+        members, count = stored(members.join(several, "band"), "band-members"), LEADERS
     groups = firsts.select("bag", "bag2", "first")
     if links is not None:
         found = connected_components(links).withColumnRenamed("node", "first")
