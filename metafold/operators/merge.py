@@ -27,7 +27,6 @@ def merge_upsert(
     batch: DataFrame,
     keys: Sequence[str],
     now,
-    broadcast_batch: bool = False,
 ) -> DataFrame:
     """The merged rows of ``target`` and ``batch`` with an ``_action`` column
     (``update``, ``keep`` or ``insert``).
@@ -42,8 +41,6 @@ def merge_upsert(
         *[F.col(c).alias(f"_src_{c}") for c in updated_cols if c not in keys],
         F.lit(True).alias("_matched"),
     )
-    if broadcast_batch:
-        src = F.broadcast(src)
     joined = target.join(src, list(keys), "left")
     hit = F.coalesce(F.col("_matched"), F.lit(False))
     out = []

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from metafold import schemas
 from metafold.functions.json_text import clean_payload, parse_strict
-from metafold.operators.layout import after_spread, spread
 from metafold.functions.times import (
     END_SENTINEL,
     START_SENTINEL,
@@ -39,8 +38,10 @@ class FeedSpec:
     table_ddl: str
     # Times kept as text in the feed but stored as instants, with their fill value.
     sentinels: dict
-    # Times whose unparsable text rejects the record.
+    # Times whose unparsable text is reported as a fault of the record.
     checked_times: tuple[str, ...]
+    # Times without which a record can't be loaded; other unparsable times load as null.
+    required_times: tuple[str, ...] = ()
 
 
 ACTIVITY = FeedSpec(
@@ -77,14 +78,21 @@ TRIGGER_RUN = FeedSpec(
     table_ddl=schemas.TRIGGER_RUNS,
     sentinels={},
     checked_times=("trigger_run_timestamp",),
+    required_times=("trigger_run_timestamp",),
 )
 
 
-def reject_reason(spec: FeedSpec) -> Column:
-    """Why a landed record cannot be loaded, or null when it can.
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a whole row in JSON form, times to the microsecond."""
+    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), options), 256)
+
+
+def reject_reason(spec: FeedSpec, times: Sequence[str]) -> Column:
+    """Why a landed record is set aside, or null when it isn't.
 
     null_key: a key column is null; invalid_json: a payload is text that is not one
-    JSON value; bad_time: a checked time is text that is not an ISO-8601 date-time.
+    JSON value; bad_time: one of ``times`` is text that is not an ISO-8601 date-time.
     """
     null_key = F.lit(False)
     for k in spec.keys:
@@ -93,9 +101,9 @@ def reject_reason(spec: FeedSpec) -> Column:
     for c in spec.json_cols:
         bad_json = bad_json | (F.col(c).isNotNull() & parse_strict(F.col(c)).isNull())
     bad_time = F.lit(False)
-    for c in spec.checked_times:
+    for c in times:
         t = F.col(c)
-        if spec is TRIGGER_RUN:
+        if c in spec.required_times:
             bad_time = bad_time | utc_timestamp(t).isNull()
         else:
             bad_time = bad_time | (t.isNotNull() & utc_timestamp(t).isNull())
@@ -107,8 +115,13 @@ def reject_reason(spec: FeedSpec) -> Column:
 
 
 def with_reject_reason(feed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Add ``reject_reason``; rows are spread over all cores first (see ``spread``)."""
-    return spread(feed).withColumn("reject_reason", after_spread(reject_reason(spec)))
+    """Add ``reject_reason`` with every fault that records are checked for."""
+    return feed.withColumn("reject_reason", reject_reason(spec, spec.checked_times))
+
+
+def with_load_reject_reason(feed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Add ``reject_reason`` with the faults that keep a record out of its table."""
+    return feed.withColumn("reject_reason", reject_reason(spec, spec.required_times))
 
 
 def accepted(feed: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -162,7 +175,7 @@ def latest_per_key(
 ) -> DataFrame:
     """The winning row per key: greatest ``order`` columns, then the greatest row.
 
-    A hash aggregate on the key, so duplicates collapse map-side before the shuffle.
+    An aggregate on the key, so duplicates collapse map-side before the shuffle.
     With ``count_distinct_rows`` the result also counts the key's distinct whole rows;
     rows are then compared by a SHA-256 of their JSON form, so the shuffle carries a
     64-character digest instead of the payloads.
@@ -173,7 +186,7 @@ def latest_per_key(
     if count_distinct_rows is None:
         agg = df.groupBy(*keys).agg(F.max(packed).alias("_w"))
         return agg.select(*[F.col(f"_w.{c}").alias(c) for c in cols])
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    digest = row_digest(cols)
     tagged = df.withColumn("_row", digest).repartition(*keys)
     distinct = tagged.dropDuplicates([*keys, "_row"])
     agg = distinct.groupBy(*keys).agg(
@@ -204,7 +217,7 @@ def _latest_state(feed: DataFrame, spec: FeedSpec, columns: Sequence[str], recor
         latest = latest_per_key(ok.select(*wanted), spec.keys, spec.order_cols)
     else:
         # Distinct whole rows are judged on all feed columns, so hash them all first.
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in feed.columns])), 256)
+        digest = row_digest(feed.columns)
         slim = ok.select(*wanted, digest.alias("_row")).repartition(*spec.keys)
         distinct = slim.dropDuplicates([*spec.keys, "_row"]).drop("_row")
         rest = [c for c in wanted if c not in spec.order_cols]

@@ -75,14 +75,14 @@ def run_load_requests(spark: SparkSession, root: str, warehouse: str, workdir: s
     }
     results = []
     for req in plan.collect():
-        status = req.status_code
+        status, reason = req.status_code, req.reason
         if status == 200:
             scope = [(req.resource_group, req.factory_name)]
             try:
                 _run_one(spark, root, warehouse, workdir, req, scope, tables, definitions, run_loads)
-            except Exception:
-                status = 500
-        results.append((req.request_id, status, req.load_name, req.reason, req.limit_value, req.lookback_days))
+            except Exception as error:
+                status, reason = 500, f"{type(error).__name__}: {error}".splitlines()[0]
+        results.append((req.request_id, status, req.load_name, reason, req.limit_value, req.lookback_days))
     return spark.createDataFrame(results, resolved.schema)
 
 

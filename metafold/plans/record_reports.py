@@ -106,7 +106,7 @@ def quarantine_run_records_job(spark: SparkSession, root: str) -> DataFrame:
 
 def project_activity_job(spark: SparkSession, root: str) -> DataFrame:
     """Every accepted landed activity record as an activity-table row."""
-    ok = rec.accepted(_feed(spark, root), rec.ACTIVITY)
+    ok = rec.with_load_reject_reason(_feed(spark, root), rec.ACTIVITY).where("reject_reason is null").drop("reject_reason")
     return rec.clean(ok, rec.ACTIVITY, settings.REPORT_TIME, settings.ACTOR)
 
 
@@ -122,7 +122,7 @@ def latest_activity_state_job(spark: SparkSession, root: str) -> DataFrame:
 def conflicting_keys(feed: DataFrame) -> DataFrame:
     """Keys whose distinct landed rows disagree; one 64-character digest per row is
     shuffled instead of the payloads."""
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in feed.columns])), 256)
+    digest = rec.row_digest(feed.columns)
     slim = (
         feed.where(F.col("pipeline_run_id").isNotNull() & F.col("activity_run_id").isNotNull())
         .select(*KEYS, "status", "last_updated", digest.alias("_row"))

@@ -60,7 +60,7 @@ def upsert_records(
     """
     spark = records.sparkSession
     batch_id = uuid.uuid4().hex[:12]
-    classified = rec.with_reject_reason(rec.with_recency(records, spec), spec).withColumn(
+    classified = rec.with_load_reject_reason(rec.with_recency(records, spec), spec).withColumn(
         "_ok", F.col("reject_reason").isNull()
     )
     # One pass writes accepted records and rejects side by side.
@@ -89,20 +89,16 @@ def upsert_records(
     winners = rec.latest_per_key(cleaned, spec.keys, spec.order_cols)
     if recency is not None:
         winners = newer_than_applied(winners, recency.read(), spec)
-    payload_bytes = sum((F.coalesce(F.length(c), F.lit(0)) for c in spec.json_cols), F.lit(0))
-    staged_batch, n_batch, size = stage(
-        winners, f"{workdir}/staging/{batch_id}/batch", bytes=F.sum(payload_bytes)
-    )
+    staged_batch, n_batch, _ = stage(winners, f"{workdir}/staging/{batch_id}/batch")
     if n_batch == 0:
         report = _report(report_factories, per_factory, None, None)
         return LoadResult(n_read, n_rejected, 0, 0, "empty", report, rejects)
     batch = staged_batch.drop(*extra)
-    small = (size["bytes"] or 0) <= settings.BROADCAST_BYTES
 
     target_all = table.read()
     touched = [tuple(r) for r in touched_partitions(table, target_all, batch, spec.keys).collect()]
     target = table.read(touched)
-    merged = merge_upsert(target, batch, spec.keys, now, broadcast_batch=small)
+    merged = merge_upsert(target, batch, spec.keys, now)
 
     keys = list(spec.keys)
     updated_by_factory = (
@@ -264,7 +260,9 @@ def load_trigger_runs(
     factories = inc.factories_of(feed, stored)
     windows = inc.lookback_windows(inc.watermarks(factories, stored, now), now, lookback_days)
     timed = feed.withColumn("_fired", utc_timestamp(F.col("trigger_run_timestamp")))
-    records = inc.in_window(timed, windows, "_fired").drop("_fired")
+    # Firings without a readable time go on, to be set aside with a reason.
+    untimed = timed.where(F.col("_fired").isNull())
+    records = inc.in_window(timed, windows, "_fired").unionByName(untimed).drop("_fired")
     return upsert_records(table, records, rec.TRIGGER_RUN, now, actor, workdir)
 
 

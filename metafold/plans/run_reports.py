@@ -61,7 +61,7 @@ def nearest_rank(values: DataFrame, group, value: str, quantiles: dict[str, int]
         target = per_bucket.where((F.col("_before") < rank) & (F.col("_upto") >= rank)).select(
             *group, "_b", "_before", rank.alias("_r")
         )
-        inside = counted.join(target, [*group, "_b"], "inner")
+        inside = _null_safe_join(counted, target, [*group, "_b"])
         wi = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
         inside = inside.withColumn("_cum", F.col("_before") + F.sum("_c").over(wi))
         pick = inside.where(F.col("_cum") >= F.col("_r")).groupBy(*group).agg(F.min(value).alias(name))

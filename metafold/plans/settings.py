@@ -12,5 +12,3 @@ ACTOR = "svc_spark_loader"
 LOOKBACK_DAYS = 1
 MAX_RUNS = 999
 MAX_PAGES = 500
-# A staged batch is broadcast to the merge only when its payload bytes are below this.
-BROADCAST_BYTES = 64 * 1024 * 1024
