@@ -8,18 +8,23 @@ matches it. The join finds every such pair without comparing all lines:
   few (prefix filter), so lines meet only on those, the rarest ones.
 - Lines of too different sizes can't match (length filter), nor can those with too few
   words left after the shared one (positional filter).
+- Sets whose sketches differ in too many bits can't match either (``parity_sketch``).
 - What is left is verified on the whole sets.
 
-Equal lines are joined as one, so a line that is everywhere costs one row. Everything
-here is DataFrame operations.
+Equal lines are joined as one, so a line that is everywhere costs one row. Variants of
+one line all match each other; most are first settled against a single earlier variant,
+so that they don't meet in pairs. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metafold.llm.staging import documents
+from metafold.llm.staging import documents, stored
+from metafold.session import new_run_folder
 
 THRESHOLD = 0.8
 #: Word frequencies are counted by hash in a table of this fixed size. It only sets the
@@ -29,76 +34,134 @@ RARITY_SLOTS = 1 << 16
 
 def words(line: Column) -> Column:
     """The distinct lower-cased words of a line, as 32-bit hashes."""
-    plain = F.filter(F.split(F.lower(line), r"\s+"), lambda w: w != "")
+    plain = F.array_remove(F.split(F.lower(line), r"\s+"), "")
     return F.array_distinct(F.transform(plain, lambda w: F.hash(w)))
 
 
+def parity_sketch(words: Column) -> Column:
+    """64 bits, each of which tells whether an odd number of the words fall on it.
+
+    The sketches of two sets differ in at most as many bits as the sets do in words.
+    """
+    one = F.lit(1).cast("long")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w)))
+
+
+def may_match(a: str, b: str, threshold: float) -> Column:
+    """Whether sizes and sketches let two sets reach the threshold."""
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    apart = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    return (F.least(f"{a}.size", f"{b}.size") >= F.greatest(f"{a}.size", f"{b}.size") * threshold - 1e-9) & (
+        apart <= sizes * ((1 - threshold) / (1 + threshold)) + 1e-9
+    )
+
+
 def split_lines(docs: DataFrame) -> DataFrame:
     """doc_id, position and text of every line; a null text is one empty line."""
     return docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("position", "line"))
 
 
-def rarity_table(docs: DataFrame) -> Column:
-    """Word counts by hash over all documents, as one constant array."""
-    each = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-    slots = each.groupBy(F.pmod(F.hash("word"), F.lit(RARITY_SLOTS)).alias("slot")).count()
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """line_id, first (doc_id and position of the earliest copy) and words of every line with words.
+
+    The table is bucketed by line_id, so that joins on it only move the other side.
+    """
+    spark = docs.sparkSession
+    lines = split_lines(docs).where(r"line rlike '\\S'")
+    sets = lines.groupBy(F.xxhash64("line").alias("line_id")).agg(
+        F.min(F.struct("doc_id", "position")).alias("first"), F.first(words(F.col("line"))).alias("words")
+    )
+    name = f"distinct_lines_{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = sets.write.bucketBy(buckets, "line_id").sortBy("line_id").option("path", f"{new_run_folder(spark, 'lines')}/{name}")
+    writer.saveAsTable(name)
+    return spark.table(name)
+
+
+def rarity_table(lines: DataFrame) -> Column:
+    """Number of different lines with a word, by the word's hash, as one constant array."""
+    slots = lines.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(RARITY_SLOTS)).alias("slot")).count()
     counts = [0] * RARITY_SLOTS
     for row in slots.collect():
         counts[row.slot] = min(row["count"], (1 << 31) - 1)
     return F.split(F.lit(",".join(map(str, counts))), ",").cast("array<bigint>")
 
 
-def similar_lines(lines: DataFrame, rarity: Column, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs (line_id, other_id, similarity) of different ``lines`` (line_id, words) that match."""
-    ordered = F.array_sort(
-        F.transform(
-            "words",
-            lambda w: F.shiftleft(F.get(rarity, F.pmod(w, F.lit(RARITY_SLOTS))), 32) + w.cast("long") + (1 << 31),
-        )
+def verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """line_id of the later line of every pair (line_id, other_id) that matches."""
+    sets = lines.select("line_id", "first", "words")
+    others = sets.toDF("other_id", "other_first", "others")
+    common = F.size(F.array_intersect("words", "others"))
+    return (
+        pairs.join(sets, "line_id")
+        .join(others, "other_id")
+        .where(common / (F.size("words") + F.size("others") - common) >= threshold - 1e-9)
+        .select(F.when(F.col("first") > F.col("other_first"), F.col("line_id")).otherwise(F.col("other_id")).alias("line_id"))
+        .distinct()
+    )
+
+
+def settled_variants(lines: DataFrame, threshold: float) -> DataFrame:
+    """line_id of lines that match the earliest line with the same smallest or largest word hash.
+
+    Similar sets mostly agree on these. What is missed here is left to the join.
+    """
+    keys = lines.select(
+        "line_id",
+        "first",
+        F.size("words").alias("size"),
+        parity_sketch(F.col("words")).alias("sketch"),
+        F.explode(F.array(F.array_min("words").cast("long"), F.array_max("words") + F.lit(1 << 33))).alias("key"),
+    )
+    leaders = keys.groupBy("key").agg(F.min(F.struct("first", "line_id", "size", "sketch")).alias("leader")).select("key", "leader.*")
+    pairs = keys.alias("a").join(leaders.alias("b"), "key").where(F.col("a.line_id") != F.col("b.line_id")).where(may_match("a", "b", threshold))
+    return verified(pairs.select("a.line_id", F.col("b.line_id").alias("other_id")).distinct(), lines, threshold)
+
+
+def matched_lines(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """line_id of every one of the ``distinct_lines`` that an earlier one matches."""
+    rarity = rarity_table(lines)
+    settled = stored(settled_variants(lines, threshold), "settled-lines")
+    ordered = F.sort_array(
+        F.transform("words", lambda w: F.shiftleft(F.get(rarity, F.pmod(w, F.lit(RARITY_SLOTS))), 32) + w.cast("long") + (1 << 31))
     )
     size = F.size("words")
     # The smallest overlap that reaches the threshold leaves this many words in front.
     prefix = size - F.ceil(size * threshold - 1e-9).cast("int") + 1
-    heads = lines.where(size > 0).select("line_id", size.alias("size"), F.posexplode(F.slice(ordered, 1, prefix)).alias("at", "word"))
+    heads = lines.join(settled.withColumn("settled", F.lit(True)), "line_id", "left").select(
+        "line_id",
+        F.col("settled").isNull().alias("open"),
+        size.alias("size"),
+        parity_sketch(F.col("words")).alias("sketch"),
+        F.posexplode(F.slice(ordered, 1, prefix)).alias("at", "word"),
+    )
     a, b = heads.alias("a"), heads.alias("b")
-    left = 1 + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) - 1
+    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
     needed = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-9
     pairs = (
         a.join(b, F.col("a.word") == F.col("b.word"))
         .where(F.col("a.line_id") < F.col("b.line_id"))
-        .where(F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9)
-        .where(left >= needed)
+        .where(F.col("a.open") | F.col("b.open"))
+        .where((left >= needed) & may_match("a", "b", threshold))
         .select(F.col("a.line_id").alias("line_id"), F.col("b.line_id").alias("other_id"))
         .distinct()
     )
-    sets = lines.select("line_id", "words")
-    both = pairs.join(sets, "line_id").join(sets.select(F.col("line_id").alias("other_id"), F.col("words").alias("others")), "other_id")
-    common = F.size(F.array_intersect("words", "others"))
-    return both.select(
-        "line_id", "other_id", (common / (F.size("words") + F.size("others") - common)).alias("similarity")
-    ).where(F.col("similarity") >= threshold - 1e-9)
+    return settled.union(verified(pairs, lines, threshold))
 
 
-def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """doc_id and position of every line that an earlier line matches.
+def remaining_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """doc_id and position of every line with words that no earlier line equals or matches.
 
-    Lines without words never match. An earlier line counts even if it goes itself.
+    An earlier line counts even if it goes itself.
     """
-    lines = split_lines(docs).where(r"line rlike '\\S'")
-    key = F.xxhash64("line")
-    # Not written out: all uses of the distinct lines share one shuffle by line_id.
-    distinct = lines.groupBy(key.alias("line_id")).agg(F.first(words(F.col("line"))).alias("words"))
-    pairs = similar_lines(distinct, rarity_table(docs), threshold)
-    place = lines.groupBy(key.alias("line_id")).agg(F.min(F.struct("doc_id", "position")).alias("first"))
-    ends = pairs.join(place, "line_id").join(place.select(F.col("line_id").alias("other_id"), F.col("first").alias("other")), "other_id")
-    later = ends.select(F.when(F.col("first") > F.col("other"), F.col("line_id")).otherwise(F.col("other_id")).alias("line_id")).distinct()
-    marked = place.join(later.withColumn("matched", F.lit(True)), "line_id", "left")
-    return (
-        lines.select("doc_id", "position", key.alias("line_id"))
-        .join(marked, "line_id")
-        .where(F.col("matched") | (F.struct("doc_id", "position") > F.col("first")))
-        .select("doc_id", "position")
-    )
+    lines = distinct_lines(docs)
+    return lines.join(matched_lines(lines, threshold), "line_id", "left_anti").select("first.*")
+
+
+def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """doc_id and position of every line that an earlier line matches; lines without words never do."""
+    lines = split_lines(docs).where(r"line rlike '\\S'").select("doc_id", "position")
+    return lines.join(remaining_lines(docs, threshold), ["doc_id", "position"], "left_anti")
 
 
 def without_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -107,14 +170,15 @@ def without_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     Documents keep their other columns, and n_chars follows the text if it is there.
     Texts that lose no line, null ones too, stay as they are.
     """
-    gone = repeated_lines(docs, threshold).groupBy("doc_id").agg(F.collect_set("position").alias("_gone"))
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    out = docs.join(gone, "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
+    stay = remaining_lines(docs, threshold).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("position").alias("_stay"))
+    stays = F.coalesce("_stay", F.array().cast("array<int>"))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: F.array_contains(stays, i) | ~x.rlike(r"\S")), "\n")
+    out = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").withColumn("_kept", kept)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast(kind))
-    return out.select(*docs.columns)
+        same = F.col("_kept").eqNullSafe(F.col("text"))
+        out = out.withColumn("n_chars", F.when(same, F.col("n_chars")).otherwise(F.char_length("_kept")).cast(kind))
+    return out.withColumn("text", F.col("_kept")).select(*docs.columns)
 
 
 def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
