@@ -62,7 +62,7 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """line_id, first (doc_id and position of the earliest copy) and words of every line with words.
+    """line_id, first (doc_id and position of the earliest copy), words and sketch of every line with words.
 
     The table is bucketed by line_id, so that joins on it only move the other side.
     """
@@ -73,7 +73,7 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     )
     name = f"distinct_lines_{uuid.uuid4().hex[:12]}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = sets.write.bucketBy(buckets, "line_id").sortBy("line_id").option("path", f"{new_run_folder(spark, 'lines')}/{name}")
+    writer = sets.withColumn("sketch", parity_sketch(F.col("words"))).write.bucketBy(buckets, "line_id").sortBy("line_id").option("path", f"{new_run_folder(spark, 'lines')}/{name}")
     writer.saveAsTable(name)
     return spark.table(name)
 
@@ -110,7 +110,7 @@ def settled_variants(lines: DataFrame, threshold: float) -> DataFrame:
         "line_id",
         "first",
         F.size("words").alias("size"),
-        parity_sketch(F.col("words")).alias("sketch"),
+        "sketch",
         F.explode(F.array(F.array_min("words").cast("long"), F.array_max("words") + F.lit(1 << 33))).alias("key"),
     )
     leaders = keys.groupBy("key").agg(F.min(F.struct("first", "line_id", "size", "sketch")).alias("leader")).select("key", "leader.*")
@@ -132,7 +132,7 @@ def matched_lines(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "line_id",
         F.col("settled").isNull().alias("open"),
         size.alias("size"),
-        parity_sketch(F.col("words")).alias("sketch"),
+        "sketch",
         F.posexplode(F.slice(ordered, 1, prefix)).alias("at", "word"),
     )
     a, b = heads.alias("a"), heads.alias("b")
