@@ -6,9 +6,10 @@ from a fingerprint without the text (``combine``). It has two parts:
 
 - checks: 40-bit hashes of whole paragraphs, summed modulo 2**40. Equal checks mean the
   same paragraphs.
-- lanes: every paragraph is cut into runs of three words from its start, and each lane
-  counts the runs whose hash has the lane's bit set. Two texts' lanes differ by about as
-  much as their runs do, which gives a likeness without comparing texts.
+- lanes: every paragraph is cut into runs of three words from its start. A run's hash
+  picks one lane and whether the run adds one to it or takes one off. Two texts' lanes
+  differ by about as much as their runs do, which gives a likeness without comparing
+  texts.
 
 Everything here is DataFrame operations. A document's runs are summed where they are
 read, so only one row per document is shuffled after that.
@@ -23,9 +24,9 @@ from metafold.llm.staging import documents
 
 CHECKS = 4
 CHECK_MASK = (1 << 40) - 1
-#: Each 64-bit hash fills 64 lanes, kept as 32 sums with a lane in either half.
-HASHES = 2
-LOW = (1 << 32) - 1
+#: Lanes are summed in groups, so that a run touches few sums and a text few rows.
+LANE_GROUPS, GROUP_LANES = 16, 8
+LANE_MASK = (1 << 32) - 1
 RUN = r"(?:[^\s]+[^\S\n]*){1,3}"
 #: Rows whose successor is looked up in one window, on average.
 BLOCK_ROWS = 4096
@@ -45,24 +46,24 @@ def _wrapped(x: Column) -> Column:
     return x.bitwiseAND(F.lit(CHECK_MASK))
 
 
-def lane_sums(run: Column) -> list[Column]:
-    """Aggregates of the lanes over the rows' runs; a null run adds nothing."""
-    ones = F.lit((1 << 32) | 1)
-    return [
-        F.coalesce(F.sum(F.when(run.isNotNull(), F.shiftrightunsigned(F.xxhash64(run, F.lit(k)), bit).bitwiseAND(ones))), F.lit(0))
-        for k in range(HASHES)
-        for bit in range(32)
-    ]
-
-
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` and the fingerprint's parts: checks, runs (their number) and lanes.
 
     A null text counts as empty: no runs, all sums zero. ``keys`` must tell rows apart.
+    Nothing is shuffled if ``texts`` is already partitioned by some of the keys.
     """
     plain = F.coalesce(F.col(text), F.lit(""))
     each = texts.select(*keys, paragraph_checks(plain).alias("checks"), F.explode_outer(F.regexp_extract_all(plain, F.lit(RUN), F.lit(0))).alias("run"))
-    return each.groupBy(*keys, "checks").agg(F.count("run").alias("runs"), F.array(*lane_sums(F.trim("run"))).alias("lanes"))
+    bits = each.select(*keys, "checks", F.xxhash64(F.trim("run")).alias("hash"), F.col("run").isNotNull().cast("long").alias("found"))
+    lane = F.shiftright("hash", 1).bitwiseAND(F.lit(GROUP_LANES - 1))
+    value = F.col("found") * (1 - 2 * F.col("hash").bitwiseAND(F.lit(1)))
+    sums = [F.sum(F.when(lane == k, value).otherwise(0)) for k in range(GROUP_LANES)]
+    group = F.shiftright("hash", 8).bitwiseAND(F.lit(LANE_GROUPS - 1)).cast("int")
+    groups = bits.groupBy(*keys, "checks", group.alias("group")).agg(F.sum("found").alias("runs"), F.array(*sums).alias("sums"))
+    both = groups.groupBy(*keys, "checks").agg(F.sum("runs").alias("runs"), F.map_from_entries(F.collect_list(F.struct("group", "sums"))).alias("by_group"))
+    none = F.array(*[F.lit(0).cast("long")] * GROUP_LANES)
+    lanes = F.flatten(F.array(*(F.coalesce(F.try_element_at("by_group", F.lit(k)), none) for k in range(LANE_GROUPS))))
+    return both.select(*keys, "checks", "runs", lanes.alias("lanes"))
 
 
 def combine(a: Column, b: Column, sign: int = 1) -> Column:
@@ -78,38 +79,27 @@ def combine(a: Column, b: Column, sign: int = 1) -> Column:
 
 
 def as_text(print_: Column) -> Column:
-    parts = F.concat(print_["checks"], F.array(print_["runs"]), print_["lanes"])
+    lanes = F.transform(print_["lanes"], lambda x: x.bitwiseAND(F.lit(LANE_MASK)))
+    parts = F.concat(print_["checks"], F.array(print_["runs"]), lanes)
     return F.array_join(F.transform(parts, lambda x: F.lower(F.hex(x))), ".")
 
 
-def _square(lanes: Column, runs: Column) -> Column:
-    """Squared length of the lanes around their mean, half the number of runs."""
-    def lane(x: Column) -> Column:
-        return 2.0 * x - runs
-
-    return F.aggregate(
-        lanes,
-        F.lit(0.0),
-        lambda total, x: total + lane(x.bitwiseAND(F.lit(LOW))) ** 2 + lane(F.shiftright(x, 32)) ** 2,
-    )
-
-
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of common runs, 0 to 1; 1 for equal fingerprints."""
-    apart = F.aggregate(
-        F.arrays_zip(a["lanes"].alias("x"), b["lanes"].alias("y")),
-        F.lit(0.0),
-        lambda total, p: total
-        + (2.0 * (p["x"].bitwiseAND(F.lit(LOW)) - p["y"].bitwiseAND(F.lit(LOW))) - (a["runs"] - b["runs"])) ** 2
-        + (2.0 * (F.shiftright(p["x"], 32) - F.shiftright(p["y"], 32)) - (a["runs"] - b["runs"])) ** 2,
-    )
-    both = _square(a["lanes"], a["runs"]) + _square(b["lanes"], b["runs"])
+
+    def square(lanes: Column) -> Column:
+        return F.aggregate(lanes, F.lit(0.0), lambda total, x: total + x * x.cast("double"))
+
+    apart = square(F.zip_with(a["lanes"], b["lanes"], lambda x, y: x - y))
+    both = square(a["lanes"]) + square(b["lanes"])
     return F.when(both > 0, F.greatest(F.lit(0.0), 1 - apart / both)).otherwise(1.0)
 
 
 def with_next(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with the next document by descending id; the last meets the first.
 
+    The result is partitioned by its column block.
+
     Ids are cut into blocks of equal span, so that no task orders all documents. Only
     the first document of each block is looked up from the block before.
     """
@@ -126,7 +116,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     after = heads.select("block", F.coalesce(F.lead("head").over(order), F.lit(high)).alias("head"))
     head_texts = after.join(docs.select(F.col("doc_id").alias("head"), F.coalesce("text", F.lit("")).alias("head_text")), "head")
     return linked.join(head_texts, (linked.block == head_texts.block) & linked.next_id.isNull(), "left").select(
-        "doc_id", "text", F.coalesce("next_id", "head").alias("next_id"), F.coalesce("next_text", "head_text").alias("next_text")
+        linked.block, "doc_id", "text", F.coalesce("next_id", "head").alias("next_id"), F.coalesce("next_text", "head_text").alias("next_text")
     )
 
 
@@ -136,18 +126,19 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     The edit replaces the text's last third by the start of the next document.
     """
     text, size = F.coalesce("text", F.lit("")), F.char_length(F.coalesce("text", F.lit("")))
-    pairs = with_next(docs.select("doc_id", "text")).select("doc_id", "next_id", size.alias("n_chars"), text.alias("text"), "next_text")
+    pairs = with_next(docs.select("doc_id", "text")).select("block", "doc_id", "next_id", size.alias("n_chars"), text.alias("text"), "next_text")
     third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - third), F.substring("next_text", F.lit(1), third))
     pairs = pairs.withColumn("edited", edited)
     both = pairs.select(
+        "block",
         "doc_id",
         "next_id",
         "n_chars",
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("version"),
-    ).select("doc_id", "next_id", "n_chars", "edited_sha256", "version.*")
-    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    ).select("block", "doc_id", "next_id", "n_chars", "edited_sha256", "version.*")
+    keys = ["block", "doc_id", "next_id", "n_chars", "edited_sha256"]
     prints = fingerprints(both, [*keys, "is_edited"])
     parts = F.struct("checks", "runs", "lanes")
     by_doc = prints.groupBy(*keys).agg(
