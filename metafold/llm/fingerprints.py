@@ -53,7 +53,9 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     Nothing is shuffled if ``texts`` is already partitioned by some of the keys.
     """
     plain = F.coalesce(F.col(text), F.lit(""))
-    each = texts.select(*keys, paragraph_checks(plain).alias("checks"), F.explode_outer(F.regexp_extract_all(plain, F.lit(RUN), F.lit(0))).alias("run"))
+    # Exploding the one array of checks fixes it here; else it would be computed again for every run.
+    checked = texts.select(*keys, plain.alias("_text"), F.explode(F.array(paragraph_checks(plain))).alias("checks"))
+    each = checked.select(*keys, "checks", F.explode_outer(F.regexp_extract_all("_text", F.lit(RUN), F.lit(0))).alias("run"))
     bits = each.select(*keys, "checks", F.xxhash64(F.trim("run")).alias("hash"), F.col("run").isNotNull().cast("long").alias("found"))
     lane = F.shiftright("hash", 1).bitwiseAND(F.lit(GROUP_LANES - 1))
     value = F.col("found") * (1 - 2 * F.col("hash").bitwiseAND(F.lit(1)))
