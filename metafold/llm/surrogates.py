@@ -35,17 +35,24 @@ TITLES = {"Mr": "male", "Herr": "male", "Señor": "male", "Monsieur": "male", "M
 
 LETTER = r"[^\W\d_]"
 _given = "|".join(n for names in GIVEN.values() for n in names)
+UPPER = "A-ZÀ-ÞА-Я"
+#: Entities start where a word does. Those of capitals or digits are only tried there.
 ENTITIES = re.compile(
     rf"""
-    (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
-    | (?P<secret>\bAKIA[0-9A-Z]{{16}}\b | \b[0-9a-f]{{40}}\b | \b[0-9a-f]{{64}}\b)
-    | (?P<iban>\b[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?\b)
-    | (?P<card>(?<![\w.-])(?:\d[ -]?){{12,18}}\d(?![\w-]))
-    | (?P<ip>(?<![\w.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\w]|\.\d))
-    | (?P<ssn>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
-    | (?P<phone>(?<![\w.])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]?\d{{3,4}}(?![\w-]))
-    | (?P<titled>\b(?:{"|".join(TITLES)})\b\.?[ ](?:[A-ZÀ-ÞА-Я]{LETTER}+[ ])?[A-ZÀ-ÞА-Я]{LETTER}+)
-    | (?P<name>\b(?:{_given})[ ][A-ZÀ-ÞА-Я]{LETTER}+)
+    (?<!\w)(?=[\w.+(-])(?:
+    (?P<email>[\w.+-]++@[\w-]+(?:\.[\w-]+)+)
+    | (?=[A-Z0-9a-f])(?P<secret>AKIA[0-9A-Z]{{16}}\b | [0-9a-f]{{40}}\b | [0-9a-f]{{64}}\b)
+    | (?P<iban>[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?\b)
+    | (?=[\d+(])(?:
+      (?P<card>(?<![.-])(?:\d[ -]?){{12,18}}\d(?![\w-]))
+      | (?P<ip>(?<!\.)(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\w]|\.\d))
+      | (?P<ssn>(?<!-)\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
+      | (?P<phone>(?<!\.)(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]?\d{{3,4}}(?![\w-]))
+    )
+    | (?=[{UPPER}])(?:
+      (?P<titled>(?:{"|".join(TITLES)})\b\.?[ ](?:[{UPPER}]{LETTER}+[ ])?[{UPPER}]{LETTER}+)
+      | (?P<name>(?:{_given})[ ][{UPPER}]{LETTER}+)
+    ))
     """,
     re.VERBOSE,
 )
