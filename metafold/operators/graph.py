@@ -36,7 +36,8 @@ def reachable(
     the walk ends after the longest shortest path.
     """
     scope = list(scope)
-    e = edges.select(*scope, F.col("src"), F.col("dst")).distinct()
+    # Written once, so that no level computes the edges again.
+    e = _persist(edges.select(*scope, F.col("src"), F.col("dst")).distinct(), folder)
     if include_start:
         frontier = starts.select(*scope, F.col("node").alias("start"), "node", F.lit(0).alias("hops"))
     else:
@@ -70,8 +71,9 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, scope: Sequence[str],
     after one, never settle and get a null depth.
     """
     scope = list(scope)
-    e = edges.select(*scope, "node", "pred").distinct()
-    n = nodes.select(*scope, "node").distinct()
+    # Written once, so that no level computes nodes or edges again.
+    e = _persist(edges.select(*scope, "node", "pred").distinct(), folder)
+    n = _persist(nodes.select(*scope, "node").distinct(), folder)
     indeg = n.join(e.groupBy(*scope, "node").agg(F.count(F.lit(1)).alias("k")), [*scope, "node"], "left")
     indeg = _persist(indeg.withColumn("k", F.coalesce("k", F.lit(0))), folder)
     newest = _persist(indeg.where("k = 0").select(*scope, "node", F.lit(0).alias("depth")), folder)

@@ -220,3 +220,31 @@ def tumbling_dependency_closure_job(spark: SparkSession, root: str) -> DataFrame
         F.col("node").alias("depends_on_trigger"),
         F.col("hops").cast("int"),
     )
+
+
+def derived_datasets(pipelines: DataFrame, folder: str) -> DataFrame:
+    """Every dataset derived from another one, directly or through others, per factory.
+
+    A dataset that an activity writes is derived from each one that it reads. ``hops`` is
+    the fewest derivations between the two; a dataset that feeds itself is listed too.
+    """
+    a = F.col("act")
+    edges = (
+        pipeline_activities(pipelines)
+        .select(*FACTORY, F.array_distinct(_refs(a, "$.inputs")).alias("ins"), F.array_distinct(_refs(a, "$.outputs")).alias("outs"))
+        .select(*FACTORY, F.explode("ins").alias("src"), "outs")
+        .select(*FACTORY, "src", F.explode("outs").alias("dst"))
+        .distinct()
+    )
+    starts = edges.select(*FACTORY, F.col("src").alias("node")).distinct()
+    return graph.reachable(edges, starts, FACTORY, folder, include_start=False).select(
+        *FACTORY,
+        F.col("start").alias("dataset_name"),
+        F.col("node").alias("derived_dataset"),
+        F.col("hops").cast("int"),
+    )
+
+
+def dataset_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """What a change of each dataset would reach."""
+    return derived_datasets(accepted_in_use(spark, root, "pipelines"), new_run_folder(spark, "dataset_impact"))

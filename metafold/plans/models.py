@@ -92,42 +92,56 @@ def activity_failure_risk_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- duration forecast -----------------------------------------------------------
 
-RECENT_RUNS = 20
+# Days after which a run counts half as much as one of the pipeline's last day.
+HALF_LIFE_DAYS = 14.0
+# Standard deviations from the middle to the 10th and 90th percentile.
+BAND = 1.2816
 
 
-def run_duration_forecast(latest_runs: DataFrame, recent: int = RECENT_RUNS) -> DataFrame:
+def run_duration_forecast(latest_runs: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Forecast of the next run's duration per (factory, pipeline).
 
-    From each pipeline's last ``recent`` succeeded runs (a window group limit keeps at
-    most ``recent`` rows per pipeline and map task before the shuffle): the median as
-    the point forecast, the 10th and 90th percentiles as a band, the mean, and the
-    least-squares trend per run so a drifting pipeline is visible.
+    From all succeeded runs with a start and a duration of 0 or more, on a log scale, as
+    durations vary by factors: the weighted mean is the forecast, and its spread gives
+    the band from the 10th to the 90th percentile. ``daily_trend`` is the relative change
+    a day, so a drifting pipeline is visible.
+
+    Runs are summed by day first, so a busy pipeline costs as many rows as it has days.
     """
-    ok = latest_runs.where((F.col("status") == "Succeeded") & F.col("duration_in_ms").isNotNull()
-                           & F.col("run_start").isNotNull())
-    w = Window.partitionBy("factory_name", "pipeline_name").orderBy(F.col("run_start").desc(), F.col("run_id").desc())
-    last = ok.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= recent)
-    x = -F.col("_k").cast("double")
-    y = F.col("duration_in_ms").cast("double")
-    agg = last.groupBy("factory_name", "pipeline_name").agg(
-        F.count(F.lit(1)).alias("runs_used"),
-        F.max("run_start").alias("last_run_start"),
-        F.percentile_approx("duration_in_ms", [0.1, 0.5, 0.9], 10000).alias("_q"),
-        F.avg(y).alias("mean_ms"),
-        F.covar_pop(x, y).alias("_cov"),
-        F.var_pop(x).alias("_var"),
+    ok = latest_runs.where(
+        (F.col("status") == "Succeeded") & (F.col("duration_in_ms") >= 0) & F.col("run_start").isNotNull()
+    )
+    pipeline, log = ["factory_name", "pipeline_name"], F.log1p(F.col("duration_in_ms").cast("double"))
+    days = ok.groupBy(*pipeline, F.to_date("run_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(log).alias("s"), F.sum(log * log).alias("q"), F.max("run_start").alias("last")
+    )
+    age = F.datediff(F.max("day").over(Window.partitionBy(*pipeline)), F.col("day")).cast("double")
+    w = F.pow(F.lit(0.5), F.col("age") / half_life_days)
+    x = -F.col("age")
+    sums = days.withColumn("age", age).groupBy(*pipeline).agg(
+        F.sum("n").alias("runs_used"),
+        F.max("last").alias("last_run_start"),
+        F.sum(w * F.col("n")).alias("w"),
+        *(F.sum(w * v).alias(name) for name, v in {
+            "y": F.col("s"), "yy": F.col("q"), "x": x * F.col("n"), "xx": x * x * F.col("n"), "xy": x * F.col("s"),
+        }.items()),
     )
-    trend = F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0))
-    return agg.select(
-        "factory_name",
-        "pipeline_name",
+    mean = {c: F.col(c) / F.col("w") for c in ("y", "yy", "x", "xx", "xy")}
+    spread = F.sqrt(F.greatest(F.lit(0.0), mean["yy"] - mean["y"] * mean["y"]))
+    across = mean["xx"] - mean["x"] * mean["x"]
+    slope = F.when(across > 1e-9, (mean["xy"] - mean["x"] * mean["y"]) / across).otherwise(0.0)
+
+    def ms(value):
+        return F.round(F.expm1(value)).cast("bigint")
+
+    return sums.select(
+        *pipeline,
         "runs_used",
         "last_run_start",
-        F.col("_q")[1].cast("bigint").alias("forecast_ms"),
-        F.col("_q")[0].cast("bigint").alias("low_ms"),
-        F.col("_q")[2].cast("bigint").alias("high_ms"),
-        F.col("mean_ms").cast("double"),
-        trend.cast("double").alias("trend_ms_per_run"),
+        ms(mean["y"]).alias("forecast_ms"),
+        ms(F.greatest(F.lit(0.0), mean["y"] - BAND * spread)).alias("low_ms"),
+        ms(mean["y"] + BAND * spread).alias("high_ms"),
+        F.expm1(slope).alias("daily_trend"),
     )
 
 

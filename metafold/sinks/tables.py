@@ -93,6 +93,16 @@ def stage(
     return spark.read.schema(df.schema).parquet(path), rows, got
 
 
+def append_batch(df: DataFrame, path: str) -> int:
+    """Append ``df`` to the plain Parquet table at ``path`` and return its number of rows.
+
+    Files of earlier batches are never touched, and new ones only appear when the whole
+    batch is written.
+    """
+    rows, _, _ = _observe_write(df, path, None, {}, mode="append")
+    return rows
+
+
 @dataclass(frozen=True)
 class _Entry:
     version: str

@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 
 from metafold.plans import models
@@ -45,12 +46,25 @@ def test_failure_risk_learns_a_planted_signal(spark):
 
 def test_duration_forecast_brute_force(spark):
     t0 = dt.datetime(2024, 1, 1)
-    rows = [("f", "p", f"r{i:02d}", "Succeeded", 1000 * (i + 1), t0 + dt.timedelta(hours=i)) for i in range(30)]
-    rows += [("f", "p", "rx", "Failed", 10 ** 9, t0 + dt.timedelta(hours=40)), ("f", None, "ry", "Succeeded", 5, t0)]
+    rows = [("f", "p", f"r{i:02d}", "Succeeded", 1000 * (i + 1), t0 + dt.timedelta(hours=9 * i)) for i in range(90)]
+    rows += [
+        ("f", "p", "rx", "Failed", 10**9, t0 + dt.timedelta(days=50)), ("f", "p", "rz", "Succeeded", -7, t0),
+        ("f", "p", "ru", "Succeeded", None, t0), ("f", None, "ry", "Succeeded", 5, t0),
+    ]
     df = spark.createDataFrame(rows, "factory_name string, pipeline_name string, run_id string, status string, duration_in_ms bigint, run_start timestamp_ntz")
-    got = {r.pipeline_name: r for r in models.run_duration_forecast(df, recent=20).collect()}
+    got = {r.pipeline_name: r for r in models.run_duration_forecast(df, half_life_days=10).collect()}
+    assert (got[None].runs_used, got[None].low_ms, got[None].forecast_ms, got[None].high_ms, got[None].daily_trend) == (1, 5, 5, 5, 0)
+
+    runs = [(r[5].date(), math.log1p(r[4])) for r in rows[:90]]
+    ages = [(runs[-1][0] - day).days for day, _ in runs]
+    weights = [0.5 ** (age / 10) for age in ages]
+    mean = sum(w * y for w, (_, y) in zip(weights, runs)) / sum(weights)
+    spread = math.sqrt(sum(w * (y - mean) ** 2 for w, (_, y) in zip(weights, runs)) / sum(weights))
+    age = sum(w * a for w, a in zip(weights, ages)) / sum(weights)
+    slope = -sum(w * (a - age) * (y - mean) for w, a, (_, y) in zip(weights, ages, runs)) / sum(w * (a - age) ** 2 for w, a in zip(weights, ages))
     p = got["p"]
-    last20 = sorted(1000 * (i + 1) for i in range(10, 30))
-    assert p.runs_used == 20 and p.forecast_ms == last20[9]
-    assert p.trend_ms_per_run > 0
-    assert got[None].forecast_ms == 5
+    assert p.runs_used == 90 and p.last_run_start == rows[89][5]
+    assert abs(p.forecast_ms - math.expm1(mean)) <= 1
+    assert abs(p.low_ms - math.expm1(mean - 1.2816 * spread)) <= 1
+    assert abs(p.high_ms - math.expm1(mean + 1.2816 * spread)) <= 1
+    assert abs(p.daily_trend - math.expm1(slope)) < 1e-6 and slope > 0
