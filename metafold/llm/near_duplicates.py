@@ -10,9 +10,11 @@ compared on their whole bags.
   large group of copies would weigh next to nothing and its members would look unlike.
 - Document frequencies are counted by hash in a table of fixed size over all documents.
 - Equal bags are one candidate, however many copies there are.
-- Within a band's group, documents are compared with the group's leader, not with each
-  other. Those unlike the leader form the next round's group, with several leaders, until
-  none is left. Every band has other leaders.
+- Within a band's group, documents are first compared with the most typical one only.
+  Links between those that match it are implied. After that, every document is compared
+  with all members of its groups that it isn't linked with yet, however they are linked
+  among themselves. So two similar documents that agree on a band always end up together.
+- Before whole bags are compared, total weights and all draws must allow a match.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metafold.llm.components import connected_components
@@ -33,8 +35,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, BAND_ROWS = 12, 4
 IDF_SPREAD = 0.25
-#: Documents of a group that the rest is compared with in each round after the first.
-LEADERS = 16
+#: Standard deviations by which the draws of two documents may disagree more than expected
+#: at the threshold. Less than one similar pair in 100,000 disagrees more.
+DRAW_MARGIN = 5
 SLOT_BITS = 18
 POOL_BITS = 14
 
@@ -93,11 +96,11 @@ def _pool() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     )
 
 
-def band_keys(shingles: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One row of band keys per bag; no bag may be empty."""
+def samples(shingles: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One row of hashed draws per bag; no bag may be empty."""
     r, log_c, b = _pool()
     log_weight, sizes, starts = np.log(weights).astype(np.float32), np.diff(at), at[:-1]
-    keys = np.zeros((len(starts), BANDS), np.uint64)
+    found = np.zeros((len(starts), BANDS * BAND_ROWS), np.uint64)
     for draw in range(BANDS * BAND_ROWS):
         own = mix(np.array([draw + 1]))[0] | np.uint64(1)
         pick = ((shingles * own) >> np.uint64(64 - POOL_BITS)).astype(np.int64)
@@ -106,12 +109,43 @@ def band_keys(shingles: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.n
         value = log_c[pick] - step * (level - shift + 1)
         least = np.flatnonzero(value == np.repeat(np.minimum.reduceat(value, starts), sizes))
         drawn = least[np.searchsorted(least, starts)]
-        sample = mix(shingles[drawn] ^ (level[drawn].astype(np.int64).astype(np.uint64) << np.uint64(48)))
+        found[:, draw] = mix(shingles[drawn] ^ (level[drawn].astype(np.int64).astype(np.uint64) << np.uint64(48)))
+    return found
+
+
+def bands_of(drawn: np.ndarray) -> np.ndarray:
+    """The band keys of every row of draws."""
+    keys = np.zeros((len(drawn), BANDS), np.uint64)
+    for draw in range(BANDS * BAND_ROWS):
         band = draw // BAND_ROWS
-        keys[:, band] = mix(keys[:, band] * np.uint64(31) + sample + np.uint64(band))
+        keys[:, band] = mix(keys[:, band] * np.uint64(31) + drawn[:, draw] + np.uint64(band))
     return keys
 
 
+def band_keys(shingles: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One row of band keys per bag; no bag may be empty."""
+    return bands_of(samples(shingles, weights, at))
+
+
+def sketches(drawn: np.ndarray) -> np.ndarray:
+    """Eight bits of every draw, packed into 64-bit numbers."""
+    return np.ascontiguousarray((drawn >> np.uint64(56)).astype(np.uint8)).view(np.int64)
+
+
+def _distance(a: str, b: str) -> Column:
+    """Bits in which two sketches differ: about four for every draw that does."""
+    words = range(BANDS * BAND_ROWS // 8)
+    return functools.reduce(Column.__add__, (F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in words))
+
+
+def _may_match(a: str, b: str, threshold: float) -> Column:
+    """Whether total weights and draws let two bags reach the threshold."""
+    apart, draws = 1 - threshold, BANDS * BAND_ROWS
+    most = 4 * draws * apart + DRAW_MARGIN * (draws * apart * (16 * threshold + 2)) ** 0.5
+    weights = F.col(f"{a}.weight"), F.col(f"{b}.weight")
+    return (F.least(*weights) >= F.greatest(*weights) * (threshold - 1e-6)) & (_distance(a, b) <= most)
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two bags (sorted shingles, weights)."""
     _, left, right = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -120,7 +154,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """doc_id, a 128-bit key of its bag, and its band keys (none without words)."""
+    """doc_id, a 128-bit key of its bag, its total weight, band keys and sketch (none without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches):
@@ -129,13 +163,20 @@ def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
                 shingles, counts, at = bags(some)
                 sums = [np.concatenate([[0], np.cumsum(mix(shingles + np.uint64(k)) * counts.astype(np.uint64))]).astype(np.uint64) for k in (1, 2)]
                 full = np.flatnonzero(np.diff(at))
-                keys = band_keys(shingles, counts * idf[slot_of(shingles)], np.append(at[full], at[-1])) if len(full) else np.zeros((0, BANDS), np.uint64)
-                ends = np.concatenate([[0], np.cumsum(np.diff(at) > 0)]) * BANDS
+                weights, total = counts * idf[slot_of(shingles)], np.zeros(len(some))
+                drawn = np.zeros((0, BANDS * BAND_ROWS), np.uint64)
+                if len(full):
+                    total[full] = np.add.reduceat(weights, at[full])
+                    drawn = samples(shingles, weights, np.append(at[full], at[-1]))
+                ends = np.concatenate([[0], np.cumsum(np.diff(at) > 0)])
                 columns = [rows.column("doc_id").slice(low, len(some)), *(pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums)]
-                bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*columns, bands], ["doc_id", "bag", "bag2", "bands"])
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(ends * x.shape[1], pa.int32()), pa.array(x.ravel()))
+                    for x in (bands_of(drawn).view(np.int64), sketches(drawn))
+                ]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(total), *lists], ["doc_id", "bag", "bag2", "weight", "bands", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bag long, bag2 long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bag long, bag2 long, weight double, bands array<long>, sketch array<long>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
@@ -160,6 +201,43 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: fl
     return both.select("a", "b", "text", "other").mapInArrow(run, "a long, b long, similar boolean")
 
 
+def _typical_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of every document with the most typical one of each of its groups.
+
+    That is the one whose groups are largest: the less a copy was edited, the more
+    draws it shares with the others.
+    """
+    score = members.groupBy("a").agg(F.sum("size").alias("score"))
+    typical = members.join(score, "a").groupBy("band").agg(F.max_by(F.struct("a", "weight", "sketch"), F.struct("score", "a")).alias("typical"))
+    pairs = members.alias("x").join(typical.select("band", "typical.*").alias("y"), "band").where("x.a <> y.a").where(_may_match("x", "y", threshold))
+    return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
+
+
+def _unlinked_pairs(members: DataFrame, compared: DataFrame, threshold: float, nearest: bool) -> DataFrame:
+    """Pairs (a, b) that agree on a band, aren't linked by others and weren't compared yet.
+
+    With ``nearest``, a document meets only the closest member of each other component.
+    """
+    labels = connected_components(compared.where("similar")).withColumnRenamed("node", "a")
+    placed = members.join(labels, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    parts = placed.groupBy("band", "component").count().groupBy("band")
+    mixed = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    placed = stored(placed.join(mixed, "band").select("band", "a", "weight", "sketch", "component", "main"), "unlinked")
+    # Members of a group's largest component are partners for the others only.
+    pairs = (
+        placed.where("component <> main").alias("x")
+        .join(placed.alias("y"), F.col("x.band") == F.col("y.band"))
+        .where(F.col("x.component") != F.col("y.component"))
+        .where(_may_match("x", "y", threshold))
+    )
+    if nearest:
+        pairs = pairs.groupBy(F.col("x.a").alias("one"), F.col("y.component")).agg(F.min(F.struct(_distance("x", "y").alias("bits"), F.col("y.a").alias("other"))).alias("best")).select("one", "best.other")
+    else:
+        pairs = pairs.select(F.col("x.a").alias("one"), F.col("y.a").alias("other"))
+    pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+    return pairs.join(compared, ["a", "b"], "left_anti")
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id and group_id of every document; group_id is the group's smallest doc_id.
 
@@ -169,31 +247,19 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     docs = docs.select("doc_id", "text")
     idf = shingle_weights(docs)
     signed = stored(_signatures(docs, idf), "signatures")
-    alike = signed.groupBy("bag", "bag2").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
-    firsts = stored(alike, "distinct-bags")
-    members = firsts.select(F.col("first").alias("a"), F.explode("bands").alias("band"))
-    shared = members.groupBy("band").count().where("count > 1").select("band")
+    alike = signed.groupBy("bag", "bag2").agg(F.min("doc_id").alias("first"), F.first(F.struct("weight", "bands", "sketch")).alias("own"))
+    firsts = stored(alike.select("bag", "bag2", "first", "own.*"), "distinct-bags")
+    members = firsts.select(F.col("first").alias("a"), "weight", "sketch", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "band"), "band-members")
-    texts = stored(docs.join(members.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
-    links, count = None, 1
-    while not members.isEmpty():
-        # Another order in every band, so that a document meets different leaders.
-        order = Window.partitionBy("band").orderBy(F.xxhash64("a", "band"), "a")
-        leaders = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("band", F.col("a").alias("b"))
-        met = stored(members.join(leaders, "band").where("a <> b"), "met")
-        pair = [F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")]
-        pairs = met.select(*pair).distinct().toDF("a", "b")
-        similar = stored(_verified(pairs, texts, idf, threshold).where("similar").select("a", "b"), "similar")
-        links = similar if links is None else links.union(similar)
-        settled = met.select("band", "a", *pair).join(similar.toDF("low", "high"), ["low", "high"]).select("band", "a")
-        done = settled.union(leaders).distinct()
-        members = members.join(done, ["band", "a"], "left_anti")
-        several = members.groupBy("band").count().where("count > 1").select("band")
-        members, count = stored(members.join(several, "band"), "band-members"), LEADERS
-    groups = firsts.select("bag", "bag2", "first")
-    if links is not None:
-        found = connected_components(links).withColumnRenamed("node", "first")
-        groups = groups.join(found, "first", "left").withColumn("first", F.coalesce("component", "first"))
+    compared = stored(_verified(_typical_pairs(members, threshold), docs, idf, threshold), "compared")
+    # The closest pairs link most of what belongs together, so that few are left for the second pass.
+    for nearest in (True, False):
+        pairs = stored(_unlinked_pairs(members, compared, threshold, nearest), "pairs")
+        if not pairs.isEmpty():
+            compared = compared.union(stored(_verified(pairs, docs, idf, threshold), "compared"))
+    found = connected_components(compared.where("similar")).withColumnRenamed("node", "first")
+    groups = firsts.select("bag", "bag2", "first").join(found, "first", "left").withColumn("first", F.coalesce("component", "first"))
     return signed.select("doc_id", "bag", "bag2").join(groups, ["bag", "bag2"]).select("doc_id", F.col("first").alias("group_id"))
 
 

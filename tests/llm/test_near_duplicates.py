@@ -44,6 +44,27 @@ def test_groups_equal_brute_force(spark):
     assert n.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_groups_linked_through_few_members(spark):
+    r = random.Random(9)
+    base = [f"b{i}" for i in range(300)]
+    texts = {0: " ".join(base)}
+    # Copies with five changed words are similar to the unchanged text only.
+    for k in range(1, 200):
+        own = list(base)
+        for place in r.sample(range(5, 295, 10), k % 5 + 1):
+            own[place] = f"x{k}y{place}"
+        texts[k] = " ".join(own)
+    # Each text changes three more words of the one before.
+    chain = [f"c{i}" for i in range(300)]
+    for k in range(12):
+        for place in range(3):
+            chain[20 * k + 6 * place + 5] = f"z{k}y{place}"
+        texts[1000 + k] = " ".join(chain)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {x.doc_id: x.group_id for x in n.near_duplicate_groups(docs).collect()}
+    assert got == {i: 1000 if i >= 1000 else 0 for i in texts}
+
+
 def test_draws_agree_as_often_as_bags_are_similar():
     random = np.random.default_rng(1)
     a, b, rows = (random.integers(0, 1 << 48, 300, dtype=np.uint64) for _ in range(3))
