@@ -9,7 +9,8 @@ matches it. The join finds every such pair without comparing all lines:
 - Lines of too different sizes can't match (length filter), nor can those with too few
   words left after the shared one (positional filter).
 - Sets whose sketches differ in too many bits can't match either (``parity_sketch``).
-- What is left is verified on the whole sets.
+- What is left is verified on the whole sets, first by the words' hashes, then by the
+  words themselves, as different words can have one hash.
 
 Equal lines are joined as one, so a line that is everywhere costs one row. Variants of
 one line all match each other; most are first settled against a single earlier variant,
@@ -32,10 +33,14 @@ THRESHOLD = 0.8
 RARITY_SLOTS = 1 << 16
 
 
+def plain_words(line: Column) -> Column:
+    """The distinct lower-cased words of a line."""
+    return F.array_distinct(F.array_remove(F.split(F.lower(line), r"\s+"), ""))
+
+
 def words(line: Column) -> Column:
-    """The distinct lower-cased words of a line, as 32-bit hashes."""
-    plain = F.array_remove(F.split(F.lower(line), r"\s+"), "")
-    return F.array_distinct(F.transform(plain, lambda w: F.hash(w)))
+    """A 32-bit hash of every distinct word of a line; different words may share one."""
+    return F.transform(plain_words(line), lambda w: F.hash(w))
 
 
 def parity_sketch(words: Column) -> Column:
@@ -62,15 +67,16 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """line_id, first (doc_id and position of the earliest copy), words and sketch of every line with words.
+    """line_id, first (doc_id and position of the earliest copy), line, words and sketch of every line with words.
 
     The table is bucketed by line_id, so that joins on it only move the other side.
     """
     spark = docs.sparkSession
     lines = split_lines(docs).where(r"line rlike '\\S'")
     sets = lines.groupBy(F.xxhash64("line").alias("line_id")).agg(
-        F.min(F.struct("doc_id", "position")).alias("first"), F.first(words(F.col("line"))).alias("words")
+        F.min(F.struct("doc_id", "position")).alias("first"), F.first("line").alias("line")
     )
+    sets = sets.withColumn("words", words(F.col("line")))
     name = f"distinct_lines_{uuid.uuid4().hex[:12]}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = sets.withColumn("sketch", parity_sketch(F.col("words"))).write.bucketBy(buckets, "line_id").sortBy("line_id").option("path", f"{new_run_folder(spark, 'lines')}/{name}")
@@ -89,13 +95,20 @@ def rarity_table(lines: DataFrame) -> Column:
 
 def verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """line_id of the later line of every pair (line_id, other_id) that matches."""
-    sets = lines.select("line_id", "first", "words")
-    others = sets.toDF("other_id", "other_first", "others")
-    common = F.size(F.array_intersect("words", "others"))
+
+    def reaches(common: Column, a: str, b: str) -> Column:
+        return common / (F.size(a) + F.size(b) - common) >= threshold - 1e-9
+
+    sets = lines.select("line_id", "words")
+    others = sets.toDF("other_id", "others")
+    # Never less than the number of common words, whatever hashes are shared.
+    common = F.size("words") - F.size(F.array_except("words", "others"))
+    likely = pairs.join(sets, "line_id").join(others, "other_id").where(reaches(common, "words", "others")).select("line_id", "other_id")
+    texts = lines.select("line_id", "first", plain_words(F.col("line")).alias("words"))
     return (
-        pairs.join(sets, "line_id")
-        .join(others, "other_id")
-        .where(common / (F.size("words") + F.size("others") - common) >= threshold - 1e-9)
+        likely.join(texts, "line_id")
+        .join(texts.toDF("other_id", "other_first", "others"), "other_id")
+        .where(reaches(F.size(F.array_intersect("words", "others")), "words", "others"))
         .select(F.when(F.col("first") > F.col("other_first"), F.col("line_id")).otherwise(F.col("other_id")).alias("line_id"))
         .distinct()
     )

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from metafold.llm import line_dedup
 
 
@@ -39,3 +41,11 @@ def test_equals_brute_force(spark):
         want = t and "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone)
         assert rows[i].text == want
     assert line_dedup.without_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_words_with_one_hash_differ(spark):
+    word = F.concat(F.lit("key"), F.col("id").cast("string"))
+    same = spark.range(400_000).select(word.alias("word")).groupBy(F.hash("word")).agg(F.collect_list("word").alias("words"))
+    a, b = same.where("size(words) > 1").first().words[:2]
+    docs = spark.createDataFrame([(1, a), (2, b), (3, f"one two three {a}"), (4, f"one two three {b}")], "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs).count() == 0
