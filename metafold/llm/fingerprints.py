@@ -6,10 +6,10 @@ from a fingerprint without the text (``combine``). It has two parts:
 
 - checks: 40-bit hashes of whole paragraphs, summed modulo 2**40. Equal checks mean the
   same paragraphs.
-- lanes: every paragraph is cut into runs of three words from its start. A run's hash
-  picks one lane and whether the run adds one to it or takes one off. Two texts' lanes
-  differ by about as much as their runs do, which gives a likeness without comparing
-  texts.
+- lanes: every word starts a run of up to three words of its paragraph, so an edit only
+  changes the runs around it. A run's hash picks one lane and whether the run adds one to
+  it or takes one off. Two texts' lanes differ by about as much as their runs do, which
+  gives a likeness without comparing texts.
 
 Everything here is DataFrame operations. A document's runs are summed where they are
 read, so only one row per document is shuffled after that.
@@ -27,7 +27,8 @@ CHECK_MASK = (1 << 40) - 1
 #: Lanes are summed in groups, so that a run touches few sums and a text few rows.
 LANE_GROUPS, GROUP_LANES = 16, 8
 LANE_MASK = (1 << 32) - 1
-RUN = r"(?:[^\s]+[^\S\n]*){1,3}"
+#: Looks ahead, so that the next run can start at the next word.
+RUN = r"(?<!\S)(?=((?:\S++[^\S\n]*+){1,3}))"
 #: Rows whose successor is looked up in one window, on average.
 BLOCK_ROWS = 4096
 
@@ -55,7 +56,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     plain = F.coalesce(F.col(text), F.lit(""))
     # Exploding the one array of checks fixes it here; else it would be computed again for every run.
     checked = texts.select(*keys, plain.alias("_text"), F.explode(F.array(paragraph_checks(plain))).alias("checks"))
-    each = checked.select(*keys, "checks", F.explode_outer(F.regexp_extract_all("_text", F.lit(RUN), F.lit(0))).alias("run"))
+    each = checked.select(*keys, "checks", F.explode_outer(F.regexp_extract_all("_text", F.lit(RUN), F.lit(1))).alias("run"))
     bits = each.select(*keys, "checks", F.xxhash64(F.trim("run")).alias("hash"), F.col("run").isNotNull().cast("long").alias("found"))
     lane = F.shiftright("hash", 1).bitwiseAND(F.lit(GROUP_LANES - 1))
     value = F.col("found") * (1 - 2 * F.col("hash").bitwiseAND(F.lit(1)))

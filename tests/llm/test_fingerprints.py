@@ -26,6 +26,12 @@ def test_edits_and_next_documents(spark, monkeypatch):
     assert out[5].near_edited == 1.0
 
 
+def test_inserted_first_word_keeps_texts_alike(spark):
+    text = " ".join(f"w{i}" for i in range(900))
+    docs = spark.createDataFrame([(1, text), (2, f"new {text}")], "doc_id long, text string")
+    assert all(r.near_next > 0.95 for r in f.edited_fingerprints(docs).collect())
+
+
 def test_paragraphs_add_up_in_any_order(spark):
     docs = spark.createDataFrame([(1, "one two\nthree four five six"), (2, "three four five six\none two"), (3, "one two"), (4, "three four five six")], "doc_id long, text string")
     prints = f.fingerprints(docs, ["doc_id"]).select("doc_id", F.struct("checks", "runs", "lanes").alias("p"))
