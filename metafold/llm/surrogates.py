@@ -14,8 +14,9 @@ class of network addresses, upper and lower case, and mail providers' top-level
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +27,82 @@ from metafold.llm.text_arrays import chunks
 
 #: Given names by script and gender, and family names by script.
 GIVEN = {
-    ("latin", "female"): "Alice Anna Carla Clara Elena Emma Eva Grace Hannah Helen Ines Jane Julia Laura Lucia Maria Marie Mary Nina Olivia Paula Rosa Sarah Sofia Susan".split(),
-    ("latin", "male"): "Adam Carlos Daniel David Erik Felix Frank George Hans Hugo James Jan John Jorge Jules Karl Louis Marco Martin Michael Paul Pedro Peter Robert Thomas".split(),
-    ("cyrillic", "female"): "Анна Вера Дарья Елена Ирина Мария Надежда Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    ("latin", "female"): """
+        Alice Anna Carla Clara Elena Emma Eva Grace Hannah Helen Ines Jane Julia Laura Lucia Maria Marie Mary
+        Nina Olivia Paula Rosa Sarah Sofia Susan Abigail Adriana Agnes Aisha Alexandra Alicia Alison Amanda
+        Amelia Amy Ana Andrea Angela Angelina Anita Ann Anne Annette Antonia Ashley Audrey Barbara Beatrice
+        Beatriz Bella Bernadette Beth Betty Beverly Bianca Birgit Bonnie Brenda Bridget Brigitte Brittany
+        Camille Camila Carmen Carol Carolina Caroline Carolyn Catherine Cecilia Charlotte Cheryl Chiara Chloe
+        Christina Christine Cindy Claire Claudia Colleen Connie Crystal Cynthia Daniela Danielle Deborah Debra
+        Denise Diana Diane Donna Doris Dorothy Edith Eileen Elaine Eleanor Elisabeth Elise Eliza Elizabeth
+        Ella Ellen Emily Erica Erika Erin Esther Ethel Eugenia Evelyn Fatima Fiona Florence Frances Francesca
+        Francoise Françoise Gabriela Gabrielle Gertrude Gina Giulia Gloria Greta Gwendolyn Heather Heidi
+        Helena Helga Ingrid Irene Iris Isabel Isabella Isabelle Jacqueline Janet Janice Jean Jeanne Jennifer
+        Jenny Jessica Jill Joan Joanna Johanna Josephine Joyce Juana Judith Judy Juliana Julie Juliette Karen
+        Karin Katarina Kate Katherine Kathleen Kathryn Kathy Katie Katja Kelly Kimberly Kristen Kristina
+        Larissa Lauren Leah Leila Lena Leslie Lillian Linda Lisa Lois Lori Louise Lucy Luisa Lydia Madeleine
+        Madison Manuela Margaret Margarita Marcia Marianne Marilyn Marina Marion Marlene Marta Martha Martina
+        Mathilde Megan Melanie Melissa Mercedes Mia Michelle Mildred Miriam Molly Monica Monika Nadia Nancy
+        Naomi Natalia Natalie Natasha Nicole Nora Norma Pamela Patricia Petra Phyllis Pilar Priya Rachel
+        Rebecca Regina Renate Rita Roberta Rosemary Ruth Sabine Sabrina Samantha Sandra Sara Sharon Sheila
+        Shirley Silvia Simone Sonia Sophia Sophie Stephanie Susanne Sylvia Tamara Tammy Tanya Tara Teresa
+        Theresa Tiffany Tina Tracy Ursula Valentina Valerie Vanessa Vera Veronica Victoria Vivian Wanda Wendy
+        Yolanda Yvonne Zoe
+    """.split(),
+    ("latin", "male"): """
+        Adam Carlos Daniel David Erik Felix Frank George Hans Hugo James Jan John Jorge Jules Karl Louis Marco
+        Martin Michael Paul Pedro Peter Robert Thomas Aaron Abdul Abraham Adrian Ahmed Alan Albert Alberto
+        Alejandro Alessandro Alex Alexander Alexandre Alfred Ali Allen Alvin Andre André Andreas Andrew Andy
+        Angelo Anthony Antoine Anton Antonio Arnold Arthur Arturo Barry Ben Benjamin Bernard Bernd Bill Bob
+        Bobby Brad Bradley Brandon Brian Bruce Bruno Bryan Carl Cedric Cesar Charles Chris Christoph
+        Christophe Christopher Claude Clarence Clifford Colin Craig Curtis Dale Damien Dan Danny Darren Dave
+        Dennis Derek Diego Dieter Dirk Dominic Don Donald Douglas Duncan Dylan Earl Eddie Edgar Eduardo Edward
+        Edwin Elias Emil Emilio Emmanuel Enrique Eric Ernest Ernst Ethan Etienne Eugene Fabian Federico Felipe
+        Fernando Florian Francesco Francis Francisco François Franz Fred Frederick Friedrich Fritz Gabriel
+        Gareth Gary Gavin Geoffrey Georg Georges Gerald Gerard Gerhard Gilbert Giovanni Giuseppe Glenn Gordon
+        Graham Greg Gregory Guillaume Günter Gustav Guy Harold Harry Hassan Heinrich Heinz Helmut Henri Henry
+        Herbert Herman Howard Hubert Ian Ibrahim Ignacio Isaac Ivan Jack Jacob Jacques Jaime Jake Jakob Jason
+        Javier Jeff Jeffrey Jeremy Jerome Jerry Jesse Jim Jimmy Joachim Joe Joel Johann Johannes Jonas
+        Jonathan Jose José Joseph Joshua Juan Julian Julien Jürgen Justin Karim Keith Ken Kenneth Kevin Klaus
+        Kurt Kyle Lars Laurent Lawrence Leo Leon Leonard Leonardo Liam Logan Lorenzo Luc Luca Lucas Luis Luke
+        Luigi Manuel Marc Marcel Marcus Mario Mark Markus Marvin Mathieu Matt Matteo Matthew Matthias Maurice
+        Max Maximilian Miguel Mike Mohamed Mohammed Nathan Neil Nicholas Nicolas Nigel Noah Norman Oliver
+        Olivier Omar Oscar Otto Pablo Paolo Pascal Patrick Philip Philipp Philippe Phillip Pierre Rafael
+        Rainer Ralph Ramon Randy Raul Raymond Ricardo Richard Rick Robin Roberto Rodney Roger Roland Ronald
+        Roy Rudolf Russell Ryan Salvador Sam Samuel Santiago Scott Sean Sebastian Sergio Simon Stanley Stefan
+        Stephen Steve Steven Stuart Sven Ted Terry Theodore Tim Timothy Tobias Todd Tom Tony Travis Trevor Uwe
+        Victor Vincent Vladimir Walter Warren Wayne Werner Wilhelm William Wolfgang Xavier Yusuf Zachary
+    """.split(),
+    ("cyrillic", "female"): """
+        Анна Вера Дарья Елена Ирина Мария Надежда Ольга Светлана Татьяна Александра Алина Алла Анастасия
+        Валентина Валерия Вероника Виктория Галина Евгения Екатерина Елизавета Зинаида Инна Кристина Ксения
+        Лариса Лидия Любовь Людмила Маргарита Марина Наталья Нина Оксана Полина Раиса Софья Тамара Юлия Яна
+    """.split(),
+    ("cyrillic", "male"): """
+        Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Павел Сергей Александр Анатолий Антон Артём
+        Артур Вадим Валентин Валерий Василий Виталий Владимир Владислав Вячеслав Геннадий Георгий Глеб
+        Григорий Даниил Денис Евгений Егор Игорь Илья Кирилл Константин Лев Леонид Максим Никита Олег Пётр
+        Роман Руслан Станислав Степан Тимур Фёдор Юрий Ярослав
+    """.split(),
 }
 TITLES = {"Mr": "male", "Herr": "male", "Señor": "male", "Monsieur": "male", "Mrs": "female", "Ms": "female", "Frau": "female", "Señora": "female", "Madame": "female", "Dr": "", "Prof": ""}
 
 LETTER = r"[^\W\d_]"
-_given = "|".join(n for names in GIVEN.values() for n in names)
-UPPER = "A-ZÀ-ÞА-Я"
+UPPER = "A-ZÀ-ÞА-ЯЁ"
+FAMILY = rf"[{UPPER}](?:{LETTER}|['’-](?=[{UPPER}]))+"
+#: What stands before a full name, whatever the name is.
+CUES = ["name is ", "name: ", "Name: ", "named ", "I am ", "I'm ", "igned by ", "egards, ", "egards,\n", "incerely, ", "incerely,\n", "From: ", "Author: ", "Contact: "]
+KNOWN = frozenset(n for names in GIVEN.values() for n in names)
+
+
+def _one_of(names: Iterable[str]) -> str:
+    """A pattern for any of the names, by first letter, so that most are never tried."""
+    return "|".join(f"{c}(?:{'|'.join(n[1:] for n in same)})" for c, same in itertools.groupby(sorted(names), lambda n: n[0]))
+
+
+_cued = "|".join(f"(?<={re.escape(cue)})" for cue in CUES)
+#: Country calling codes; those not listed have three digits.
+COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}")
 #: Entities start where a word does. Those of capitals or digits are only tried there.
 ENTITIES = re.compile(
     rf"""
@@ -47,11 +114,15 @@ ENTITIES = re.compile(
       (?P<card>(?<![.-])(?:\d[ -]?){{12,18}}\d(?![\w-]))
       | (?P<ip>(?<!\.)(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\w]|\.\d))
       | (?P<ssn>(?<!-)\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
-      | (?P<phone>(?<!\.)(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]?\d{{3,4}}(?![\w-]))
+      | (?P<phone>(?<!\.)(?:
+          (?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]?\d{{3,4}}
+          | \+\d(?:[ .-]?(?:\(\d{{1,4}}\)|\d)){{7,14}}
+          | 0\d(?:[ .-]\d\d){{4}}
+        )(?![\w-]))
     )
     | (?=[{UPPER}])(?:
-      (?P<titled>(?:{"|".join(TITLES)})\b\.?[ ](?:[{UPPER}]{LETTER}+[ ])?[{UPPER}]{LETTER}+)
-      | (?P<name>(?:{_given})[ ][{UPPER}]{LETTER}+)
+      (?P<titled>(?:{"|".join(TITLES)})\b\.?[ ](?:[{UPPER}]{LETTER}+[ ])?{FAMILY})
+      | (?P<name>(?:{_one_of(KNOWN)}|(?:{_cued})[{UPPER}]{LETTER}+)[ ](?:[{UPPER}]\.[ ])?{FAMILY})
     ))
     """,
     re.VERBOSE,
@@ -65,6 +136,10 @@ class Surrogates:
 
     def __init__(self, key: str):
         self.key = hashlib.blake2b(key.encode(), digest_size=32).digest()
+        self.next_given = {}
+        for (script, gender), names in GIVEN.items():
+            order = sorted(names, key=lambda n, kind=script + gender: self._number(kind, n))
+            self.next_given |= zip(order, order[1:] + order[:1], strict=True)
 
     def _number(self, kind: str, about: str) -> int:
         return int.from_bytes(hashlib.blake2b(f"{kind}\0{about}".encode(), digest_size=16, key=self.key).digest())
@@ -94,20 +169,12 @@ class Surrogates:
                 break
         return "".join(out)
 
-    def listed(self, name: str, names: list[str], kind: str) -> str:
-        """Permute a closed list: every name goes to the next one in a keyed order."""
-        order = sorted(names, key=lambda n: self._number(kind, n))
-        return order[(order.index(name) + 1) % len(order)]
-
-    def given(self, name: str, gender: str = "") -> str:
-        for (script, own), names in GIVEN.items():
-            if name in names:
-                return self.listed(name, names, script + own)
-        return self.family(name)
+    def given(self, name: str) -> str:
+        """The next name of the same list in a keyed order; unlisted names are permuted by letter."""
+        return self.next_given.get(name) or self.family(name)
 
     def family(self, name: str) -> str:
-        known = {n for names in GIVEN.values() for n in names}
-        return self.characters(name, "family", lambda n: n not in known)
+        return self.characters(name, "family", lambda n: n not in KNOWN)
 
     def replace(self, kind: str, text: str) -> str:
         """The surrogate of an entity found by ENTITIES."""
@@ -137,9 +204,10 @@ class Surrogates:
             return ".".join([first, *map(str, parts)])
         if kind == "phone":
             digits = "".join(c for c in text if c.isdigit())
-            # The country code stays, and numbers written in different ways stay one number.
-            lead = digits[:-10] if text.startswith("+") else ""
-            return self._keep_format(text, self.characters(digits[len(lead) :], "phone"), lead)
+            # The country code and leading zeros stay, and numbers written in different ways stay one number.
+            country = COUNTRY.match(digits).group() if text.startswith("+") else ""
+            own = digits[len(country) :].lstrip("0")
+            return self._keep_format(text, self.characters(own, "phone", lambda d: not d.startswith("0")), digits[: len(digits) - len(own)])
         if kind == "secret" and text.startswith("AKIA"):
             return "AKIA" + self.characters(text[4:], kind)
         if kind == "secret":
@@ -151,7 +219,10 @@ class Surrogates:
             words = text.split(" ")
             title = [words.pop(0)] if kind == "titled" else []
             given = [self.given(words[0])] if len(words) > 1 else []
-            return " ".join([*title, *given, self.family(words[-1])])
+            initial = [self.characters(w, "initial") for w in words[1:-1]]
+            return " ".join([*title, *given, *initial, self.family(words[-1])])
+        if kind in ("given", "family"):
+            return self.given(text) if kind == "given" else self.family(text)
         return self.characters(text, kind)
 
     @staticmethod
@@ -162,21 +233,22 @@ class Surrogates:
     def text(self, text: str) -> tuple[str, list[tuple[str, int, int, int, int]]]:
         """The text with surrogates, and each entity's kind, span before and span after.
 
-        A family name that stands alone after its full name is replaced like there.
+        A given or family name that also stands alone is replaced like in its full name.
         """
         found = [(m.lastgroup, m.start(), m.end()) for m in ENTITIES.finditer(text)]
-        families = {text[a:b].split(" ")[-1] for kind, a, b in found if kind in ("titled", "name")}
-        if families:
+        full = [text[a:b].split(" ")[kind == "titled" :] for kind, a, b in found if kind in ("titled", "name")]
+        alone = {words[0]: "given" for words in full} | {words[-1]: "family" for words in full}
+        if alone:
             taken, at = found, 0
-            for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(families)))})\b", text):
+            for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(alone, key=len, reverse=True)))})\b", text):
                 while at < len(taken) and taken[at][2] <= m.start():
                     at += 1
                 if at == len(taken) or taken[at][1] >= m.end():
-                    found = [*found, ("family", m.start(), m.end())]
+                    found = [*found, (alone[m.group()], m.start(), m.end())]
             found = sorted(found, key=lambda x: x[1])
         parts, spans, done, size = [], [], 0, 0
         for kind, a, b in found:
-            new = self.family(text[a:b]) if kind == "family" else self.replace(kind, text[a:b])
+            new = self.replace(kind, text[a:b])
             size += a - done
             parts += [text[done:a], new]
             spans.append((kind, a, b, size, size + len(new)))
