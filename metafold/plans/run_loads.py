@@ -199,14 +199,14 @@ def load_activity_runs(
     now=settings.REPORT_TIME,
     actor: str = settings.ACTOR,
     lookback_days: int | None = settings.LOOKBACK_DAYS,
-    max_runs: int | None = settings.MAX_RUNS,
+    max_runs: int | None = None,
 ) -> LoadResult:
     """Upsert the activities of pending runs, oldest first, into the activity table.
 
     Per factory the watermark is the latest stored activity update (``now`` if none)
     and records are read when last updated in ``[watermark - lookback_days, now]``.
-    The work list holds each factory's first ``max_runs`` pending runs. ``None`` for
-    both reads every record of every pending run (a backfill).
+    The work list holds every pending run, or each factory's first ``max_runs``. ``None``
+    for both reads every record of every pending run (a backfill).
     """
     stored = table.read()
     factories = pipeline_runs.select(*FACTORY).distinct()
@@ -321,14 +321,14 @@ def _activity_setup(spark: SparkSession, root: str, name: str):
 def load_activity_runs_job(spark: SparkSession, root: str) -> DataFrame:
     """The activity table after one default incremental load over ``root``."""
     folder, table, feed, runs = _activity_setup(spark, root, "load_activity_runs")
-    load_activity_runs(table, feed, runs, folder)
+    load_activity_runs(table, feed, runs, folder, max_runs=settings.MAX_RUNS)
     return table.read()
 
 
 def load_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-factory report of one default incremental activity load over ``root``."""
     folder, table, feed, runs = _activity_setup(spark, root, "load_report")
-    return load_activity_runs(table, feed, runs, folder).report
+    return load_activity_runs(table, feed, runs, folder, max_runs=settings.MAX_RUNS).report
 
 
 def backfill_activity_runs_job(spark: SparkSession, root: str) -> DataFrame:

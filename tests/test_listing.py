@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from metafold import schemas
 from metafold.operators import listing as lst
+from metafold.plans import definitions
 from metafold.plans import listing_reports as lr
 from metafold.sources.landed import read_landed
 
@@ -70,3 +71,10 @@ def test_accepted_plus_rejected_equals_items(spark, odd):
     ok = items.where(F.col("reason").isNull()).count()
     bad = items.where(F.col("reason").isNotNull()).count()
     assert ok + bad == total and bad > 0
+
+
+def test_refresh_reads_every_page_unless_limited(spark, scratch):
+    rows = [(k, "rg", "f", "datasets", T0, k, [_item(k)], None, T0) for k in (1, 500, 501)]
+    for limit, written in (({}, 3), ({"max_pages": 500}, 2)):
+        report = definitions.refresh_definitions(scratch, pages_df(spark, rows), scratch, tables=(definitions.BY_NAME["datasets"],), **limit)
+        assert [r.rows_written for r in report.collect()] == [written]
