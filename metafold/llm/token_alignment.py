@@ -16,6 +16,7 @@ import functools
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,7 @@ class PieceEncoder:
         """Ids of all texts in a row, and the offsets of the texts in them."""
         found = self.model.encode(texts, num_threads=1)
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
-        return np.fromiter((i for x in found for i in x), np.int32, offsets[-1]), offsets
+        return np.fromiter(chain.from_iterable(found), np.int32, offsets[-1]), offsets
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         return self.data[ragged(self.starts[ids], self.sizes[ids])]
