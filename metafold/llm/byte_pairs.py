@@ -16,10 +16,11 @@ import hashlib
 import heapq
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from metafold.llm.text_arrays import (
@@ -27,7 +28,6 @@ from metafold.llm.text_arrays import (
     NUMBER,
     OTHER,
     SPACE,
-    Hasher,
     character_classes,
     chunks,
     codes_of,
@@ -240,11 +240,7 @@ class ByteEncoder:
         """Ids of all texts in a row, and the offsets of the texts in them."""
         codes, offsets = codes_of(texts)
         starts = split_starts(codes, offsets, spaces=True, digits_apart=False)
-        return encode_words(codes, offsets, starts, np.append(starts[1:], len(codes)), self._symbols, self.pairs)
-
-    def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        raw = [w.encode() for w in words]
-        return self.single[np.frombuffer(b"".join(raw), np.uint8)], np.array([len(r) for r in raw], np.int64)
+        return encode_words(codes, offsets, starts, None, lambda data, lengths: self.single[data], self.pairs)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return self.token_bytes[ragged(self.token_starts[ids], self.token_sizes[ids])].tobytes()
@@ -280,36 +276,57 @@ class WordEncoder:
         plain = [unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() for t in texts]
         codes, offsets = codes_of(plain)
         starts = split_starts(codes, offsets, spaces=False, digits_apart=True)
-        ends = np.append(starts[1:], len(codes))
-        word = character_classes()[codes[starts]] != SPACE if len(starts) else np.zeros(0, bool)
-        return encode_words(codes, offsets, starts[word], ends[word], self._symbols, self.pairs)
-
-    def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        raw = [w.encode() for w in words]
-        lengths = np.array([len(r) for r in raw], np.int64)
-        data = np.frombuffer(b"".join(raw), np.uint8)
+        word = character_classes()[codes[starts]] != SPACE
+        return encode_words(codes, offsets, starts, word, self._symbols, self.pairs)
+
+    def _symbols(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         symbols = self.inner[data]
         last = np.cumsum(lengths) - 1
         symbols[last] = self.final[data[last]]
-        return symbols, lengths
+        return symbols
 
 
-def encode_words(codes, offsets, starts, ends, symbols_of, pairs: PairTable) -> tuple[np.ndarray, np.ndarray]:
-    """Encode every distinct word once and put the ids in the order of the texts."""
-    import pandas as pd
+def distinct_words(codes: np.ndarray, starts: np.ndarray, kept: np.ndarray | None = None) -> tuple[np.ndarray, pa.Array]:
+    """Which distinct word every word is, and the distinct ones. A word ends where the next starts.
 
-    if not len(starts):
+    With ``kept``, only the marked words count. Words are told apart by their text.
+    """
+    bytes_ahead = np.zeros(len(codes) + 1, np.int64)
+    np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF).astype(np.int8) + (codes > 0xFFFF), out=bytes_ahead[1:])
+    edges = bytes_ahead[np.append(starts, len(codes))].astype(np.int32)
+    data = codes.tobytes().decode("utf-32-le").encode()
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(edges), pa.py_buffer(data))
+    found = (words if kept is None else words.filter(pa.array(kept))).dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary
+
+
+def word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all words in a row, and the length of each."""
+    lengths = pc.binary_length(words).to_numpy().astype(np.int64)
+    return np.frombuffer(words.buffers()[2] or b"", np.uint8)[: lengths.sum()], lengths
+
+
+def encode_words(
+    codes: np.ndarray,
+    offsets: np.ndarray,
+    starts: np.ndarray,
+    kept: np.ndarray | None,
+    symbols_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    pairs: PairTable,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encode every distinct word once and put the ids in the order of the texts."""
+    which, distinct = distinct_words(codes, starts, kept)
+    if not len(which):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    which, distinct = pd.factorize(Hasher(codes).spans(starts, ends))
-    sample = np.zeros(len(distinct), np.int64)
-    sample[which[::-1]] = np.arange(len(which))[::-1]
-    text = codes.tobytes().decode("utf-32-le")
-    words = [text[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)]
-    merged, sizes = merge_words(*symbols_of(words), pairs)
+    data, lengths = word_bytes(distinct)
+    merged, sizes = merge_words(symbols_of(data, lengths), lengths, pairs)
+    return in_text_order(merged, sizes, which, np.searchsorted(starts if kept is None else starts[kept], offsets))
+
+
+def in_text_order(ids: np.ndarray, sizes: np.ndarray, which: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words from those of the distinct ones, and the texts' offsets; ``at`` has each text's first word."""
     begins = np.cumsum(sizes) - sizes
-    ids = merged[ragged(begins[which], sizes[which])]
-    ahead = np.concatenate([[0], np.cumsum(sizes[which])])
-    return ids, ahead[np.searchsorted(starts, offsets)]
+    return ids[ragged(begins[which], sizes[which])], np.concatenate([[0], np.cumsum(sizes[which])])[at]
 
 
 @functools.cache

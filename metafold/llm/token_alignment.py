@@ -22,13 +22,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from metafold.llm.byte_pairs import byte_encoder, tokenizer_file
+from metafold.llm.byte_pairs import byte_encoder, distinct_words, in_text_order, tokenizer_file
 from metafold.llm.hash_arrays import SHARES, Counter, build, hashed
 from metafold.llm.staging import documents, stored
-from metafold.llm.text_arrays import chunks, ragged
+from metafold.llm.text_arrays import chunks, codes_of, ragged
 
 #: Texts are encoded in batches of so many bytes, which bounds a task's memory.
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 2_000_000
 #: A bucket of the pair counts has at most a 64th of all pairs of ids.
 BUCKET_BITS = 6
 
@@ -45,12 +45,24 @@ class PieceEncoder:
         self.sizes = np.array([len(p) for p in pieces], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(pieces), np.uint8)
+        self.blank = self.model.piece_to_id("▁")
+        self.by_word = not any(b" " in p.lstrip(b" ") for p in pieces)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and the offsets of the texts in them."""
-        found = self.model.encode(texts, num_threads=1)
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
-        return np.fromiter(chain.from_iterable(found), np.int32, offsets[-1]), offsets
+        """Ids of all texts, each with a blank before it, and the offsets of the texts in them."""
+        codes, offsets = codes_of([f" {t}" for t in texts])
+        # No piece goes on over a blank after another character, so each word is encoded once.
+        blank = np.append(codes == 32, True)
+        starts = np.ones(len(codes), bool)
+        starts[1:] = blank[1:-1] & ~blank[:-2] if self.by_word else False
+        starts[offsets[:-1]] = True
+        starts = np.flatnonzero(starts)
+        which, distinct = distinct_words(codes, starts)
+        # The model puts the first blank there itself, but not before nothing.
+        found = [x or [self.blank] for x in self.model.encode([w[1:] for w in distinct.to_pylist()], num_threads=1)]
+        sizes = np.array([len(x) for x in found], np.int64)
+        ids = np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())
+        return in_text_order(ids, sizes, which, np.searchsorted(starts, offsets))
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         return self.data[ragged(self.starts[ids], self.sizes[ids])]

@@ -54,6 +54,22 @@ def test_word_ids_equal_the_library():
         assert ids[at[i] : at[i + 1]].tolist() == known.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_long_words_with_one_polynomial_hash_are_told_apart():
+    """The two words of this kind have equal sums of powers modulo 2**64, whatever the base."""
+    import base64
+
+    import tiktoken
+
+    path = f"{FOLDER}/byte_bpe_50k.tiktoken"
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
+    known = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    ids, at = byte_pairs.byte_encoder(path).encode(texts)
+    for i, text in enumerate(texts):
+        assert ids[at[i] : at[i + 1]].tolist() == known.encode_ordinary(text)
+
+
 def test_long_rows_merge_like_the_matrix():
     encoder = byte_pairs.byte_encoder(f"{FOLDER}/byte_bpe_50k.tiktoken")
     r = random.Random(1)
