@@ -29,7 +29,7 @@ from metafold.session import new_run_folder
 SHARES = "bucket int, size bigint, numbers array<binary>"
 SENT = ["bucket", "size", "numbers"]
 #: Tuples that a task counts before it sends them.
-SENT_TUPLES = 4_000_000
+SENT_TUPLES = 2_000_000
 
 
 def hashed(ids: list[np.ndarray]) -> np.ndarray:

@@ -28,7 +28,7 @@ from metafold.llm.words import numbered_words, slices
 
 ORDER = 2
 #: Text whose n-grams one bucket gets, in bytes.
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 16_000_000
 #: Discounts where a corpus is too small to estimate them.
 FALLBACK = (0.5, 1.0, 1.5)
 END_HASH = 0x9E3779B97F4A7C15
