@@ -27,8 +27,8 @@ from metafold.llm.hash_arrays import SHARES, Counter, build, hashed
 from metafold.llm.staging import documents, stored
 from metafold.llm.text_arrays import chunks, codes_of, ragged
 
-#: Texts are encoded in batches of so many bytes, which bounds a task's memory.
-BATCH_BYTES = 2_000_000
+#: Texts are encoded and tokens aligned in batches of so many, which bounds a task's memory.
+BATCH_BYTES, BATCH_TOKENS = 1_000_000, 400_000
 #: A bucket of the pair counts has at most a 64th of all pairs of ids.
 BUCKET_BITS = 6
 
@@ -115,7 +115,7 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list
     """Document ids, the two tokenizers' ids, and how many each document has, for some rows at a time."""
     for batch in batches:
         sizes = np.diff(np.asarray(batch.column("a_ids").offsets)) if batch.num_rows else np.zeros(0)
-        parts = np.cumsum(sizes) // BATCH_BYTES
+        parts = np.cumsum(sizes) // BATCH_TOKENS
         for rows in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(parts)) + 1):
             if len(rows):
                 own = batch.slice(rows[0], len(rows))
