@@ -6,7 +6,7 @@ regular expression, and serialised back with ``to_json``; no Python runs per row
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # An object member whose value is JSON null: the \G anchor walks the text token by token,
@@ -15,14 +15,27 @@ _NULL_MEMBER = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*null))*+):\s*null'
 _JSON_WS = " \t\n\r"
 
 
+def accept_repeated_keys() -> None:
+    """Let the session's variant parser take objects that name a key twice.
+
+    Such text is valid JSON; the key's last value counts. Spark only offers this as a
+    session setting, which must still hold when a plan runs, so it stays on. A stream
+    copies the settings when it starts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_strict(text: Column) -> Column:
     """The variant of ``text`` when it is exactly one JSON value, else null.
 
+    An object may name a key twice (``accept_repeated_keys``).
+
     ``try_parse_json`` stops after the first value and ignores what follows. Wrapping the
     text as an array element and as an object member makes trailing text fatal: a stray
     ``]`` closes the array early but breaks the object, a stray ``}`` the reverse, and a
     stray ``,`` leaves a second array element.
     """
+    accept_repeated_keys()
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     first = F.try_variant_get(as_array, "$[0]", "variant")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -43,9 +43,12 @@ def watermarks(factories: DataFrame, table: DataFrame, now) -> DataFrame:
     )
 
 
-def lookback_windows(watermark: DataFrame, now, lookback_days: int) -> DataFrame:
-    """Per factory: ``[watermark - lookback_days, now]``, both ends included."""
-    back = F.make_dt_interval(F.lit(int(lookback_days)))
+def lookback_windows(watermark: DataFrame, now, lookback_days: int | Column) -> DataFrame:
+    """Per factory: ``[watermark - lookback_days, now]``, both ends included.
+
+    A column for ``lookback_days`` can differ by factory.
+    """
+    back = F.make_dt_interval(lookback_days if isinstance(lookback_days, Column) else F.lit(int(lookback_days)))
     return watermark.select(
         *FACTORY,
         (F.col("watermark") - back).alias("window_start"),
@@ -56,9 +59,15 @@ def lookback_windows(watermark: DataFrame, now, lookback_days: int) -> DataFrame
 def in_window(records: DataFrame, windows: DataFrame, time_col: str = "last_updated") -> DataFrame:
     """Records of a factory with a window whose ``time_col`` lies inside it.
 
-    The window table has one row per factory; adaptive execution broadcasts it, and a
-    hot factory among the records is split by the skew-join handling otherwise.
+    The earliest start and the latest end of all windows are computed first. As constants
+    they reach the scan of the records, which can then skip most of a long history. The
+    window table has one row per factory; adaptive execution broadcasts it, and a hot
+    factory among the records is split by the skew-join handling otherwise.
     """
+    start, end = windows.agg(F.min("window_start"), F.max("window_end")).first()
+    if start is None:
+        return records.where(F.lit(False))
+    records = records.where(F.col(time_col).between(ntz(start), ntz(end)))
     w = windows.select(*FACTORY, "window_start", "window_end")
     joined = records.join(w, FACTORY, "inner")
     keep = F.col(time_col).between(F.col("window_start"), F.col("window_end"))
@@ -119,18 +128,19 @@ def pending_runs(
     return pending.select(*FACTORY, "run_id", "etl_update_ts", reason.alias("reason"))
 
 
-def oldest_first(pending: DataFrame, max_runs: int | None) -> DataFrame:
+def oldest_first(pending: DataFrame, max_runs: int | Column | None) -> DataFrame:
     """Per factory, the first ``max_runs`` pending runs by update time, then run id.
 
     The rank filter becomes a window group limit, so each map task forwards at most
-    ``max_runs`` rows per factory to the shuffle. ``None`` keeps every pending run.
+    ``max_runs`` rows per factory to the shuffle. ``None`` keeps every pending run, and a
+    column can set another limit for every factory.
     """
     order = Window.partitionBy(*FACTORY).orderBy(
         F.col("etl_update_ts").asc_nulls_last(), F.col("run_id").asc()
     )
     ranked = pending.withColumn("batch_rank", F.row_number().over(order).cast("int"))
     if max_runs is not None:
-        ranked = ranked.where(F.col("batch_rank") <= int(max_runs))
+        ranked = ranked.where(F.col("batch_rank") <= (max_runs if isinstance(max_runs, Column) else int(max_runs)))
     return ranked.select(*FACTORY, "batch_rank", "run_id", "etl_update_ts")
 
 

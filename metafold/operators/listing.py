@@ -38,11 +38,15 @@ def pages_in_use(pages: DataFrame) -> DataFrame:
     return distinct_pages(pages.join(latest, LISTING_KEYS + ["listing_at"], "left_semi"))
 
 
-def cap_pages(pages: DataFrame, max_pages: int | None) -> DataFrame:
-    """Keep pages numbered up to ``max(1, max_pages)``: the first page is always read."""
+def cap_pages(pages: DataFrame, max_pages: int | Column | None) -> DataFrame:
+    """Keep pages numbered up to ``max(1, max_pages)``: the first page is always read.
+
+    A column for ``max_pages`` can set another limit for every factory.
+    """
     if max_pages is None:
         return pages
-    return pages.where(F.col("page_no") <= F.lit(max(1, int(max_pages))))
+    limit = max_pages if isinstance(max_pages, Column) else F.lit(int(max_pages))
+    return pages.where(F.col("page_no") <= F.greatest(F.lit(1), limit))
 
 
 def flatten_items(pages: DataFrame) -> DataFrame:

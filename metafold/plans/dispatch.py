@@ -49,70 +49,3 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
 
 def dispatch_load_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return resolve_requests(read_landed(spark, root, "load_requests"))
-
-
-def run_load_requests(spark: SparkSession, root: str, warehouse: str, workdir: str) -> DataFrame:
-    """Run every valid request's load, in ``requested_at`` then ``request_id`` order,
-    against the versioned tables under ``warehouse``; one result row per request.
-
-    Each load reads only its request's factory (pruned at the scan). A load that fails
-    reports status 500 and, as every write goes to a new location first, leaves its
-    table as it was. Requests are a short control list, so they are iterated on the
-    driver; each load is itself a distributed job.
-    """
-    from metafold import schemas
-    from metafold.plans import definitions, run_loads
-
-    resolved = resolve_requests(read_landed(spark, root, "load_requests"))
-    plan = resolved.join(
-        read_landed(spark, root, "load_requests").select("request_id", "requested_at", "resource_group", "factory_name"),
-        "request_id",
-    ).orderBy(F.col("requested_at").asc_nulls_last(), "request_id")
-    tables = {
-        "activity_runs": run_loads.run_table(spark, f"{warehouse}/activity_runs", schemas.ACTIVITY_RUNS),
-        "pipeline_runs": run_loads.run_table(spark, f"{warehouse}/pipeline_runs", schemas.PIPELINE_RUNS),
-        "trigger_runs": run_loads.run_table(spark, f"{warehouse}/trigger_runs", schemas.TRIGGER_RUNS),
-    }
-    results = []
-    for req in plan.collect():
-        status, reason = req.status_code, req.reason
-        if status == 200:
-            scope = [(req.resource_group, req.factory_name)]
-            try:
-                _run_one(spark, root, warehouse, workdir, req, scope, tables, definitions, run_loads)
-            except Exception as error:
-                status, reason = 500, f"{type(error).__name__}: {error}".splitlines()[0]
-        results.append((req.request_id, status, req.load_name, reason, req.limit_value, req.lookback_days))
-    return spark.createDataFrame(results, resolved.schema)
-
-
-def _run_one(spark, root, warehouse, workdir, req, scope, tables, definitions, run_loads) -> None:
-    name = req.load_name
-    days = req.lookback_days
-    if name in ("load_datasets", "load_workflows", "load_linked_services", "load_triggers"):
-        wanted = {
-            "load_datasets": ("datasets",),
-            "load_workflows": ("pipelines",),
-            "load_linked_services": ("linked_services",),
-            "load_triggers": ("trigger_master", "event_trigger", "schedule_trigger", "tumblingwindow_trigger"),
-        }[name]
-        pages = read_landed(spark, root, "listing_pages", scope)
-        definitions.refresh_definitions(
-            warehouse, pages, workdir, tables=tuple(definitions.BY_NAME[t] for t in wanted),
-            max_pages=req.limit_value,
-        )
-    elif name == "load_activity_runs":
-        run_loads.load_activity_runs(
-            tables["activity_runs"], read_landed(spark, root, "activity_run_feed", scope),
-            tables["pipeline_runs"].read(scope), workdir, lookback_days=days, max_runs=req.limit_value,
-        )
-    elif name == "load_workflow_runs":
-        run_loads.load_workflow_runs(
-            tables["pipeline_runs"], read_landed(spark, root, "pipeline_run_feed", scope), workdir,
-            lookback_days=days,
-        )
-    elif name == "load_trigger_runs":
-        run_loads.load_trigger_runs(
-            tables["trigger_runs"], read_landed(spark, root, "trigger_run_feed", scope), workdir,
-            lookback_days=days,
-        )

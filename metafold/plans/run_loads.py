@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metafold import schemas
@@ -198,8 +198,8 @@ def load_activity_runs(
     workdir: str,
     now=settings.REPORT_TIME,
     actor: str = settings.ACTOR,
-    lookback_days: int | None = settings.LOOKBACK_DAYS,
-    max_runs: int | None = None,
+    lookback_days: int | Column | None = settings.LOOKBACK_DAYS,
+    max_runs: int | Column | None = None,
 ) -> LoadResult:
     """Upsert the activities of pending runs, oldest first, into the activity table.
 
@@ -237,7 +237,7 @@ def load_workflow_runs(
     workdir: str,
     now=settings.REPORT_TIME,
     actor: str = settings.ACTOR,
-    lookback_days: int = settings.LOOKBACK_DAYS,
+    lookback_days: int | Column = settings.LOOKBACK_DAYS,
 ) -> LoadResult:
     """Upsert pipeline-run records last updated inside each factory's window."""
     stored = table.read()
@@ -253,7 +253,7 @@ def load_trigger_runs(
     workdir: str,
     now=settings.REPORT_TIME,
     actor: str = settings.ACTOR,
-    lookback_days: int = settings.LOOKBACK_DAYS,
+    lookback_days: int | Column = settings.LOOKBACK_DAYS,
 ) -> LoadResult:
     """Upsert trigger firings whose UTC firing time lies inside each factory's window."""
     stored = table.read()

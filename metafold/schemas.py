@@ -72,6 +72,7 @@ LANDED = {
     "stored_pipeline_runs": STORED_PIPELINE_RUNS,
     "stored_activity_runs": STORED_ACTIVITY_RUNS,
     "load_requests": LOAD_REQUESTS,
+    "load_request_queue": LOAD_REQUESTS,
 }
 
 AUDIT = (

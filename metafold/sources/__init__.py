@@ -1,5 +1,5 @@
-"""Readers for landed inputs and stored tables."""
+"""Readers of landed tables."""
 
-from metafold.sources.landed import read_landed, read_or_empty
+from metafold.sources.landed import read_landed
 
-__all__ = ["read_landed", "read_or_empty"]
+__all__ = ["read_landed"]

@@ -43,14 +43,3 @@ def only_factories(df: DataFrame, factories: Iterable[tuple[str, str]] | None) -
     cond = F.col("resource_group").isin(groups) & F.col("factory_name").isin(names)
     pair = F.struct("resource_group", "factory_name")
     return df.where(cond & pair.isin([F.struct(F.lit(rg), F.lit(f)) for rg, f in pairs]))
-
-
-def read_or_empty(spark: SparkSession, path: str | None, ddl: str) -> DataFrame:
-    """Read Parquet at ``path`` with schema ``ddl``; an absent table reads as empty."""
-    if path is not None:
-        try:
-            return spark.read.schema(ddl).parquet(path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-    return spark.createDataFrame([], schemas.struct_of(ddl))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metafold import schemas
 from metafold.operators import records as rec
-from metafold.plans import run_loads, run_reports
+from metafold.plans import definitions, record_reports, run_loads, run_reports
 from metafold.streaming import run_streams
 
 NOW = dt.datetime(2024, 4, 1)
@@ -55,3 +55,43 @@ def test_streams_read_files_and_folders(spark, scratch):
         table = run_loads.run_table(spark, f"{scratch}/table{k}", schemas.ACTIVITY_RUNS, fresh=True)
         run_streams.start_upsert_stream(stream, table, rec.ACTIVITY, f"{scratch}/work{k}", f"{scratch}/checkpoint{k}").awaitTermination()
         assert table.read().count() == spark.read.parquet(f"{scratch}/{name}.parquet").count() > 0
+
+
+TWICE = '{"a": 1, "a": null}'
+
+
+def with_output(feed, text):
+    return feed.withColumn("output", F.lit(text))
+
+
+def test_payloads_that_repeat_a_key_are_loaded(spark, scratch):
+    one = activity_feed(spark, [("r", "a", None, "Succeeded", NOW)])
+    table = run_loads.run_table(spark, f"{scratch}/table", schemas.ACTIVITY_RUNS, fresh=True)
+    run_loads.upsert_records(table, with_output(one, TWICE), rec.ACTIVITY, NOW, "me", f"{scratch}/work")
+    assert table.read().first().output == '{"a": 1, "a":"None"}'
+    for text in ("{'a': 1}", TWICE + " {}", '{"a": 1,, "a": 2}'):
+        assert rec.with_load_reject_reason(with_output(one, text), rec.ACTIVITY).first().reject_reason == "invalid_json"
+
+
+def test_streams_load_payloads_that_repeat_a_key(spark, scratch):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    with_output(activity_feed(spark, [("r", "a", None, "Succeeded", NOW)]), TWICE).write.parquet(f"{scratch}/feed.parquet")
+    stream = run_streams.landed_table_stream(spark, scratch, "feed", schemas.ACTIVITY_FEED)
+    table = run_loads.run_table(spark, f"{scratch}/table", schemas.ACTIVITY_RUNS, fresh=True)
+    run_streams.start_upsert_stream(stream, table, rec.ACTIVITY, f"{scratch}/work", f"{scratch}/checkpoint").awaitTermination()
+    assert table.read().count() == 1
+
+
+def test_definitions_that_repeat_a_key_are_loaded(spark, scratch):
+    item = '{"id": "1", "name": "n", "type": "t", "etag": "e", "properties": {"a": 1, "a": 2}}'
+    page = (1, "g", "f", "datasets", NOW, 1, [item, item + "]", "{'id': 1}"], None, NOW)
+    pages = spark.createDataFrame([page], schemas.LANDED["listing_pages"])
+    report = definitions.refresh_definitions(scratch, pages, scratch, (definitions.BY_NAME["datasets"],)).first()
+    assert (report.rows_written, report.items_rejected) == (1, 2)
+
+
+def test_json_reports_accept_repeated_keys(spark, scratch):
+    with_output(activity_feed(spark, [("r", "a", None, "Succeeded", NOW)]), TWICE).write.parquet(f"{scratch}/activity_run_feed.parquet")
+    parsed = {r.text: r.is_valid for r in record_reports.json_parse_job(spark, scratch).collect()}
+    filled = {r.text: r.filled for r in record_reports.json_fill_nulls_job(spark, scratch).collect()}
+    assert parsed[TWICE] and filled[TWICE] == '{"a": 1, "a":"None"}'
