@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _persist(df: DataFrame, folder: str) -> DataFrame:
+def persisted(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to a new file set under ``folder`` and read back."""
     path = f"{folder}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -37,7 +38,7 @@ def reachable(
     """
     scope = list(scope)
     # Written once, so that no level computes the edges again.
-    e = _persist(edges.select(*scope, F.col("src"), F.col("dst")).distinct(), folder)
+    e = persisted(edges.select(*scope, F.col("src"), F.col("dst")).distinct(), folder)
     if include_start:
         frontier = starts.select(*scope, F.col("node").alias("start"), "node", F.lit(0).alias("hops"))
     else:
@@ -45,7 +46,7 @@ def reachable(
             e.withColumnRenamed("src", "start"), [*scope, "start"], "inner"
         )
         frontier = first.select(*scope, "start", F.col("dst").alias("node"), F.lit(1).alias("hops")).distinct()
-    frontier = _persist(frontier, folder)
+    frontier = persisted(frontier, folder)
     levels = [frontier]
     while not frontier.isEmpty():
         step = frontier.join(e.withColumnRenamed("src", "node"), [*scope, "node"], "inner").select(
@@ -55,7 +56,7 @@ def reachable(
         # Every earlier level is a plain scan of written files, so the plan stays flat.
         for lv in levels:
             step = step.join(lv.select(*scope, "start", "node"), [*scope, "start", "node"], "left_anti")
-        frontier = _persist(step, folder)
+        frontier = persisted(step, folder)
         levels.append(frontier)
     out = levels[0]
     for lv in levels[1:]:
@@ -72,11 +73,11 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, scope: Sequence[str],
     """
     scope = list(scope)
     # Written once, so that no level computes nodes or edges again.
-    e = _persist(edges.select(*scope, "node", "pred").distinct(), folder)
-    n = _persist(nodes.select(*scope, "node").distinct(), folder)
+    e = persisted(edges.select(*scope, "node", "pred").distinct(), folder)
+    n = persisted(nodes.select(*scope, "node").distinct(), folder)
     indeg = n.join(e.groupBy(*scope, "node").agg(F.count(F.lit(1)).alias("k")), [*scope, "node"], "left")
-    indeg = _persist(indeg.withColumn("k", F.coalesce("k", F.lit(0))), folder)
-    newest = _persist(indeg.where("k = 0").select(*scope, "node", F.lit(0).alias("depth")), folder)
+    indeg = persisted(indeg.withColumn("k", F.coalesce("k", F.lit(0))), folder)
+    newest = persisted(indeg.where("k = 0").select(*scope, "node", F.lit(0).alias("depth")), folder)
     levels = [newest]
     settled = newest
     while not newest.isEmpty():
@@ -90,9 +91,43 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, scope: Sequence[str],
         newest = ready.join(settled.select(*scope, "node"), [*scope, "node"], "left_anti").select(
             *scope, "node", (F.col("deepest") + 1).alias("depth")
         )
-        newest = _persist(newest, folder)
+        newest = persisted(newest, folder)
         levels.append(newest)
         settled = levels[0]
         for lv in levels[1:]:
             settled = settled.unionByName(lv)
     return n.join(settled, [*scope, "node"], "left")
+
+
+def heaviest_paths(nodes: DataFrame, edges: DataFrame, scope: Sequence[str], folder: str) -> DataFrame:
+    """The heaviest path that ends at every node: ``length`` and ``path``.
+
+    ``nodes`` has ``scope``, ``node`` and a non-negative ``weight``, one row each;
+    ``edges`` has ``scope``, ``node`` and ``pred``. A path's length is the sum of its
+    nodes' weights. Nodes on a cycle, or after one, have null for both. A node keeps the
+    best path of its settled predecessors and how many are still open, so each round only
+    follows the edges of the nodes that were settled in the round before.
+    """
+    scope = list(scope)
+    key = [*scope, "node"]
+    e = persisted(edges.select(*key, "pred").distinct(), folder)
+    waiting = nodes.join(e.groupBy(*key).agg(F.count(F.lit(1)).alias("open")), key, "left")
+    none = F.lit(None).cast("struct<length: double, path: array<string>>")
+    state = persisted(waiting.select(*key, F.col("weight").cast("double").alias("weight"), F.coalesce("open", F.lit(0)).alias("open"), none.alias("best")), folder)
+    levels = []
+    while True:
+        before = F.coalesce("best.path", F.array().cast("array<string>"))
+        length = F.coalesce("best.length", F.lit(0.0)) + F.col("weight")
+        ready = persisted(state.where("open = 0").select(*key, length.alias("length"), F.concat(before, F.array("node")).alias("path")), folder)
+        levels.append(ready)
+        if ready.isEmpty():
+            break
+        came = e.join(ready.withColumnRenamed("node", "pred"), [*scope, "pred"]).groupBy(*key)
+        came = came.agg(F.count(F.lit(1)).alias("done"), F.max(F.struct("length", "path")).alias("new"))
+        left = state.where("open > 0").join(came, key, "left")
+        best = F.when(F.col("best").isNull() | (F.col("new.length") > F.col("best.length")), F.col("new")).otherwise(F.col("best"))
+        state = persisted(left.select(*key, "weight", (F.col("open") - F.coalesce("done", F.lit(0))).alias("open"), F.when(F.col("new").isNull(), F.col("best")).otherwise(best).alias("best")), folder)
+    settled = levels[0]
+    for more in levels[1:]:
+        settled = settled.unionByName(more)
+    return nodes.select(*key).join(settled, key, "left")

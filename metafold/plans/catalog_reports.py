@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from metafold.functions.json_text import member_string, variant_text
 from metafold.operators import graph
 from metafold.operators import listing as lst
+from metafold.operators.nested_json import nested_objects
+from metafold.operators.records import activity_latest_state
+from metafold.plans.run_reports import medians
 from metafold.session import new_run_folder
 from metafold.sources.landed import read_landed
 
@@ -172,27 +175,106 @@ def untriggered_workflows_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def activity_dependency_depth_job(spark: SparkSession, root: str) -> DataFrame:
-    """Longest chain of predecessors of every declared activity, per pipeline item."""
-    acts = pipeline_activities(accepted_in_use(spark, root, "pipelines"))
-    scope = ["page_id", "position"]
+ITEM = ["page_id", "position"]
+
+
+def activity_graph(pipelines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Declared activities and their dependencies, per pipeline item.
+
+    Nodes have the item, its factory and workflow_name, and ``node``, the activity's name;
+    edges have ``node`` and ``pred``, an activity of the same item that it waits for.
+    """
+    acts = pipeline_activities(pipelines)
     a = F.col("act")
-    nodes = acts.select(*scope, "workflow_name", _name(a).alias("node")).where(F.col("node").isNotNull())
+    nodes = acts.select(*ITEM, *FACTORY, "workflow_name", _name(a).alias("node")).where(F.col("node").isNotNull()).distinct()
     deps = acts.select(
-        *scope, _name(a).alias("node"),
+        *ITEM, _name(a).alias("node"),
         F.explode(F.transform(F.coalesce(_array(a, "$.dependsOn"), F.array()), lambda d: member_string(d, "$.activity"))).alias("pred"),
     )
-    known = nodes.select(*scope, F.col("node").alias("pred")).distinct()
-    edges = deps.where(F.col("node").isNotNull()).join(known, [*scope, "pred"], "left_semi")
+    known = nodes.select(*ITEM, F.col("node").alias("pred"))
+    return nodes, deps.where(F.col("node").isNotNull()).join(known, [*ITEM, "pred"], "left_semi")
+
+
+def activity_dependency_depth_job(spark: SparkSession, root: str) -> DataFrame:
+    """Longest chain of predecessors of every declared activity, per pipeline item."""
+    nodes, edges = activity_graph(accepted_in_use(spark, root, "pipelines"))
     folder = new_run_folder(spark, "activity_dependency_depth")
-    depth = graph.longest_path_depth(nodes.select(*scope, "node"), edges, scope, folder)
-    names = nodes.select(*scope, "workflow_name").distinct()
-    out = depth.join(names, scope, "left")
+    depth = graph.longest_path_depth(nodes.select(*ITEM, "node"), edges, ITEM, folder)
+    names = nodes.select(*ITEM, "workflow_name").distinct()
+    out = depth.join(names, ITEM, "left")
     return out.select(
-        *scope, F.col("node").alias("activity_name"), "workflow_name", F.col("depth").cast("int")
+        *ITEM, F.col("node").alias("activity_name"), "workflow_name", F.col("depth").cast("int")
+    )
+
+
+def critical_paths(pipelines: DataFrame, latest: DataFrame, folder: str) -> DataFrame:
+    """Per pipeline item, the chain of dependent activities that takes longest.
+
+    An activity weighs its median duration over the succeeded runs among ``latest`` (the
+    current state of activity runs), or nothing if it has none. ``path_ms`` and ``path``
+    are null if the item's activities wait for each other in a circle.
+    """
+    nodes, edges = activity_graph(pipelines)
+    activity = [*FACTORY, "workflow_name", "node"]
+    done = latest.where((F.col("status") == "Succeeded") & (F.col("duration_in_ms") >= 0)).select(
+        *FACTORY, F.col("pipeline_name").alias("workflow_name"), F.col("activity_name").alias("node"), "duration_in_ms"
+    )
+    typical = medians(done.dropna(subset=activity), activity, "duration_in_ms")
+    weighed = nodes.join(typical, activity, "left").select(*ITEM, "workflow_name", "node", F.coalesce("median", F.lit(0.0)).alias("weight"))
+    weighed = graph.persisted(weighed, folder)
+    paths = graph.heaviest_paths(weighed, edges, ITEM, folder)
+    per_item = weighed.join(paths, [*ITEM, "node"]).groupBy(*ITEM).agg(
+        F.max("workflow_name").alias("workflow_name"),
+        F.max(F.struct("length", "path")).alias("best"),
+        F.bool_or(F.col("length").isNull()).alias("circle"),
+        F.sum("weight").alias("total_ms"),
+    )
+    known = ~F.col("circle")
+    return per_item.select(
+        *ITEM, "workflow_name", F.when(known, F.col("best.length")).alias("path_ms"), F.when(known, F.col("best.path")).alias("path"), "total_ms"
     )
 
 
+def workflow_critical_path_job(spark: SparkSession, root: str) -> DataFrame:
+    """The chain of activities to speed up first, for every pipeline in use."""
+    feed = read_landed(spark, root, "activity_run_feed")
+    latest = activity_latest_state(feed, [*FACTORY, "pipeline_name", "activity_name", "status", "duration_in_ms"])
+    return critical_paths(accepted_in_use(spark, root, "pipelines"), latest, new_run_folder(spark, "workflow_critical_path"))
+
+
+#: Type of a reference inside a definition, and the listing that it points to.
+REFERENCES = {
+    "DatasetReference": "datasets",
+    "LinkedServiceReference": "linked_services",
+    "PipelineReference": "pipelines",
+    "TriggerReference": "triggers",
+}
+
+
+def broken_references(items: DataFrame, folder: str) -> DataFrame:
+    """References to definitions that no accepted item of the same factory has, with their uses.
+
+    References are looked for at any depth of an item's properties, such as in activities
+    that other activities contain. Names are compared as exact text.
+    """
+    target = F.create_map(*[F.lit(x) for pair in REFERENCES.items() for x in pair])
+    named = items.select(*FACTORY, "entity", _name(F.col("item")).alias("name"), F.try_variant_get("item", "$.properties", "variant").alias("value"))
+    named = graph.persisted(named, folder)
+    value, reference = F.col("value"), F.try_variant_get("value", "$.referenceName", "variant")
+    found = nested_objects(named, [*FACTORY, "entity", "name"], folder).where(F.schema_of_variant(reference) == "STRING")
+    links = found.select(
+        *FACTORY, "entity", "name", F.try_element_at(target, member_string(value, "$.type")).alias("target_entity"), member_string(value, "$.referenceName").alias("target_name")
+    )
+    uses = links.where("target_entity is not null").groupBy(*links.columns).agg(F.count(F.lit(1)).alias("uses"))
+    there = named.select(*FACTORY, F.col("entity").alias("target_entity"), F.col("name").alias("target_name")).distinct()
+    return uses.join(there, there.columns, "left_anti").select(*links.columns, "uses")
+
+
+def broken_references_job(spark: SparkSession, root: str) -> DataFrame:
+    """Everything in use that refers to a definition its factory no longer has."""
+    return broken_references(accepted_in_use(spark, root), new_run_folder(spark, "broken_references"))
+
+
 def tumbling_dependency_closure_job(spark: SparkSession, root: str) -> DataFrame:
     """Every tumbling trigger each tumbling trigger waits on, with the fewest hops."""
     trig = accepted_in_use(spark, root, "triggers").where(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -39,11 +41,26 @@ def nearest_rank(values: DataFrame, group, value: str, quantiles: dict[str, int]
     """Exact nearest-rank percentiles per group: the smallest value with at least
     ``q`` percent of the group's values at or below it.
 
+    Percents are integers, so the rank test is exact.
+    """
+    # The rank is ceil(pct * n / 100), in integers.
+    ranks = {name: lambda n, pct=pct: F.floor((n * pct + 99) / 100) for name, pct in quantiles.items()}
+    return values_at_ranks(values, group, value, ranks)
+
+
+def medians(values: DataFrame, group, value: str) -> DataFrame:
+    """Exact median per group, as ``median``: the mean of the middle two for an even count."""
+    middle = values_at_ranks(values, group, value, {"_low": lambda n: F.floor((n + 1) / 2), "_high": lambda n: F.floor(n / 2) + 1})
+    return middle.select(*group, ((F.col("_low") + F.col("_high")) / 2).cast("double").alias("median"))
+
+
+def values_at_ranks(values: DataFrame, group, value: str, ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Per group, the values at some ranks of its sorted values; ranks come from the group's size.
+
     Two levels, so no task sorts all values of a big group: values are counted into
     log-scale buckets (1/16 octave, sign-aware, so bucket order is value order); a small
     window over each group's buckets finds the bucket holding each target rank; only
     the values of those buckets are then sorted, and a bucket spans a bounded range.
-    Percents are integers, so the rank test is exact.
     """
     group = list(group)
     v = F.col(value)
@@ -55,9 +72,8 @@ def nearest_rank(values: DataFrame, group, value: str, quantiles: dict[str, int]
         "_n", F.sum("_bc").over(Window.partitionBy(*group))
     ).withColumn("_before", F.col("_upto") - F.col("_bc"))
     out = None
-    for name, pct in quantiles.items():
-        # Target rank: ceil(pct * n / 100), in integers.
-        rank = F.floor((F.col("_n") * pct + 99) / 100)
+    for name, of in ranks.items():
+        rank = of(F.col("_n"))
         target = per_bucket.where((F.col("_before") < rank) & (F.col("_upto") >= rank)).select(
             *group, "_b", "_before", rank.alias("_r")
         )

@@ -1,8 +1,10 @@
 """Plan checks: no Python in the hot path, filters reach the scan, hot keys split."""
 
+from metafold.operators import incremental as inc
 from metafold.plans import load_planning as lp
 from metafold.plans import record_reports as rr
 from metafold.plans import run_reports as runr
+from metafold.plans.settings import REPORT_TIME
 from metafold.sources.landed import read_landed
 
 
@@ -22,6 +24,14 @@ def test_factory_filter_reaches_scan(spark, sf001):
     assert "PushedFilters" in text and "factory_name" in text.split("PushedFilters")[1].split("]")[0]
 
 
+def test_load_window_reaches_scan(spark, sf001):
+    for feed, stored in (("activity_run_feed", "stored_activity_runs"), ("pipeline_run_feed", "stored_pipeline_runs")):
+        table, records = read_landed(spark, sf001, stored), read_landed(spark, sf001, feed)
+        windows = inc.lookback_windows(inc.watermarks(inc.factories_of(table), table, REPORT_TIME), REPORT_TIME, 1)
+        pushed = _plan(inc.in_window(records, windows)).split("PushedFilters: ")[1].split("ReadSchema")[0]
+        assert "GreaterThanOrEqual(last_updated" in pushed and "LessThanOrEqual(last_updated" in pushed
+
+
 def test_column_pruning(spark, sf001):
     df = read_landed(spark, sf001, "activity_run_feed").select("factory_name", "status")
     text = _plan(df)
