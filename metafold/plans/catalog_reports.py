@@ -219,7 +219,8 @@ def critical_paths(pipelines: DataFrame, latest: DataFrame, folder: str) -> Data
     done = latest.where((F.col("status") == "Succeeded") & (F.col("duration_in_ms") >= 0)).select(
         *FACTORY, F.col("pipeline_name").alias("workflow_name"), F.col("activity_name").alias("node"), "duration_in_ms"
     )
-    typical = medians(done.dropna(subset=activity), activity, "duration_in_ms")
+    # Written once, as the median reads the runs several times.
+    typical = medians(graph.persisted(done.dropna(subset=activity), folder), activity, "duration_in_ms")
     weighed = nodes.join(typical, activity, "left").select(*ITEM, "workflow_name", "node", F.coalesce("median", F.lit(0.0)).alias("weight"))
     weighed = graph.persisted(weighed, folder)
     paths = graph.heaviest_paths(weighed, edges, ITEM, folder)

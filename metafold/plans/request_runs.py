@@ -11,6 +11,7 @@ on how often one factory is loaded, not on the number of factories.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -95,9 +96,11 @@ def run_load_requests(spark: SparkSession, requests: DataFrame, root: str, table
         else:
             runnable.append(r)
     for wave in waves(runnable):
-        for name in sorted({r.load_name for r in wave}):
-            group = [r for r in wave if r.load_name == name]
-            result |= _answers(spark, root, tables, warehouse, workdir, now, group)
+        groups = [[r for r in wave if r.load_name == name] for name in sorted({r.load_name for r in wave})]
+        # The loads of a wave don't affect each other, so their jobs share the cluster.
+        with ThreadPoolExecutor(len(groups)) as pool:
+            for answers_of in pool.map(lambda group: _answers(spark, root, tables, warehouse, workdir, now, group), groups):
+                result |= answers_of
     return spark.createDataFrame([(r.request_id, result[r.request_id][0], r.load_name, *result[r.request_id][1:]) for r in queue], ANSWER)
 
 

@@ -7,11 +7,13 @@ UTC firing time). Schedules are expanded in the trigger's own time zone.
 
 from __future__ import annotations
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from metafold.functions.json_text import member_string
+from metafold.functions.json_text import member_string, parse_strict
 from metafold.functions.times import ntz, utc_timestamp
 from metafold.operators import listing as lst
 from metafold.operators import records as rec
@@ -61,20 +63,22 @@ def trigger_definitions(pages: DataFrame, kind: str) -> DataFrame:
         F.try_variant_get(item, _p("schedule_times.minutes"), "array<int>").alias("minutes"),
         F.try_variant_get(item, _p("schedule_week_days"), "array<string>").alias("week_days"),
         F.try_variant_get(item, _p("schedule_month_days"), "array<int>").alias("month_days"),
+        F.try_variant_get(item, _p("schedule_monthly_occurrences"), "array<struct<day: string, occurrence: int>>").alias("occurrences"),
     ).dropDuplicates(TRIGGER)
 
 
 def landed_firings(feed: DataFrame) -> DataFrame:
-    """Latest record per trigger run id with its UTC firing time."""
+    """Latest record per trigger run id with its UTC firing time and the end of its own window."""
     timed = feed.where(F.col("trigger_run_id").isNotNull()).withColumn(
         "fired_at", utc_timestamp(F.col("trigger_run_timestamp"))
     ).where(F.col("fired_at").isNotNull())
+    window_end = utc_timestamp(member_string(parse_strict(F.col("properties")), "$.windowEndTime"))
     latest = rec.latest_per_key(
-        timed.select("trigger_run_id", "fired_at", "landed_at", *TRIGGER, "status"),
+        timed.select("trigger_run_id", "fired_at", "landed_at", *TRIGGER, "status", window_end.alias("window_end")),
         ["trigger_run_id"],
         ["fired_at", "landed_at"],
     )
-    return latest.select(*TRIGGER, "trigger_run_id", "fired_at", "status")
+    return latest.select(*TRIGGER, "trigger_run_id", "fired_at", "status", "window_end")
 
 
 def _seconds(interval: Column) -> Column:
@@ -114,8 +118,10 @@ def _floor_div(a: Column, b: Column) -> Column:
 def tumbling_window_gaps(triggers: DataFrame, firings: DataFrame) -> DataFrame:
     """Runs of consecutive windows inside the span with no succeeded firing.
 
-    Window ``k`` of a trigger is ``[start + k*size, start + (k+1)*size)``. A firing at
-    ``t`` belongs to the latest window ending at or before ``t - delay``. Gaps are read
+    Window ``k`` of a trigger is ``[start + k*size, start + (k+1)*size)``. A firing belongs
+    to the window whose end is nearest to the ``window_end`` it carries, however late it
+    fired. One at ``t`` that carries none belongs to the latest window ending at or before
+    ``t - delay``. Gaps are read
     off the sorted covered window numbers per trigger, bounded by sentinels at the
     span's ends, so windows themselves are never expanded.
     """
@@ -134,9 +140,10 @@ def tumbling_window_gaps(triggers: DataFrame, firings: DataFrame) -> DataFrame:
         "k_lo", F.greatest(F.lit(0), -_floor_div(-_secs(F.col("start_time"), ntz(lo)), F.col("size_s")))
     ).withColumn("k_hi", _floor_div(_secs(F.col("start_time"), F.col("_stop")), F.col("size_s")) - 1)
     t = t.where(F.col("k_hi") >= F.col("k_lo"))
-    ok = firings.where(F.col("status") == "Succeeded").select(*TRIGGER, "fired_at")
+    ok = firings.where(F.col("status") == "Succeeded").select(*TRIGGER, "fired_at", "window_end")
     hits = ok.join(t.select(*TRIGGER, "start_time", "size_s", "delay_s", "k_lo", "k_hi"), TRIGGER, "inner")
-    k = _floor_div(_secs(F.col("start_time"), F.col("fired_at")) - F.col("delay_s"), F.col("size_s")) - 1
+    carried = F.round(_secs(F.col("start_time"), F.col("window_end")) / F.col("size_s")).cast("bigint")
+    k = F.coalesce(carried, _floor_div(_secs(F.col("start_time"), F.col("fired_at")) - F.col("delay_s"), F.col("size_s"))) - 1
     covered = hits.select(*TRIGGER, k.alias("k"), "k_lo", "k_hi").where(
         F.col("k").between(F.col("k_lo"), F.col("k_hi"))
     ).select(*TRIGGER, "k").distinct()
@@ -173,19 +180,37 @@ def tumbling_window_gaps_job(spark: SparkSession, root: str) -> DataFrame:
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
+def zone_of(triggers: DataFrame) -> Column:
+    """The IANA zone of each trigger's ``time_zone``, UTC for null, null for a name nobody knows."""
+    names = {r.time_zone for r in triggers.select("time_zone").distinct().collect()} - {None}
+    zones = {n: ZONES.get(n, n) for n in names if ZONES.get(n, n) in available_timezones()}
+    known = F.create_map(*[F.lit(x) for pair in zones.items() for x in pair]) if zones else F.create_map().cast("map<string,string>")
+    return F.when(F.col("time_zone").isNull(), "UTC").otherwise(F.try_element_at(known, F.col("time_zone")))
+
+
+def on_occurrence(weekday: Column) -> Column:
+    """Whether day ``d`` is one of the month's listed weekdays, such as the first Monday.
+
+    Negative occurrences count from the month's end: -1 is the last one.
+    """
+    day = F.dayofmonth("d")
+    from_start, from_end = F.ceil(day / 7), -F.ceil((F.dayofmonth(F.last_day("d")) - day + 1) / 7)
+    return F.exists("occurrences", lambda x: (x["day"] == weekday) & x["occurrence"].isin(from_start, from_end))
+
+
 def expected_fires(triggers: DataFrame, lo, hi) -> DataFrame:
     """Every firing time (UTC) a schedule trigger should have produced in ``[lo, hi]``.
 
     Minute and hour schedules step from the start time. Day, week and month schedules
     step over local calendar days of the trigger's zone, keep the days the recurrence
     selects, and fire at each listed hour and minute (the start's time of day when none
-    is listed); local times are converted to UTC with the zone's rules.
+    is listed); local times are converted to UTC with the zone's rules. A trigger whose
+    time zone is unknown has no expected times.
     """
     lo_c, hi_c = ntz(lo), ntz(hi)
-    zmap = F.create_map(*[F.lit(x) for kv in ZONES.items() for x in kv])
     t = triggers.where((F.col("interval") > 0) & F.col("start_time").isNotNull()).withColumn(
-        "zone", F.coalesce(zmap[F.col("time_zone")], F.lit("UTC"))
-    ).withColumn("_stop", F.least(hi_c, F.coalesce("end_time", hi_c)))
+        "zone", zone_of(triggers)
+    ).where("zone is not null").withColumn("_stop", F.least(hi_c, F.coalesce("end_time", hi_c)))
 
     unit = F.create_map(*[F.lit(x) for kv in UNIT_SECONDS.items() for x in kv])
     step = (unit[F.col("frequency")] * F.col("interval")).cast("bigint")
@@ -207,7 +232,10 @@ def expected_fires(triggers: DataFrame, lo, hi) -> DataFrame:
     wd_names = F.array(*[F.lit(x) for x in WEEKDAYS])
     weekday = wd_names[F.dayofweek("d") - 1]
     on_week_day = F.coalesce(F.array_contains("week_days", weekday), weekday == wd_names[F.dayofweek(start_day) - 1])
-    on_month_day = F.coalesce(F.array_contains("month_days", F.dayofmonth("d")), F.dayofmonth("d") == F.dayofmonth(start_day))
+    on_month_day = F.coalesce(
+        F.when(F.col("month_days").isNull() & F.col("occurrences").isNull(), F.dayofmonth("d") == F.dayofmonth(start_day)),
+        F.coalesce(F.array_contains("month_days", F.dayofmonth("d")), F.lit(False)) | F.coalesce(on_occurrence(weekday), F.lit(False)),
+    )
     keep = (
         ((F.col("frequency") == "Day") & (F.datediff("d", start_day) % F.col("interval") == 0))
         | ((F.col("frequency") == "Week") & on_week_day & (weeks % F.col("interval") == 0))
@@ -230,6 +258,8 @@ def expected_fires(triggers: DataFrame, lo, hi) -> DataFrame:
 def compare_fires(expected: DataFrame, firings: DataFrame, triggers: DataFrame, minutes: int = MATCH_MINUTES) -> DataFrame:
     """Per schedule trigger: expected, landed, matched, missed and unexpected firings.
 
+    All but the landed ones are null if the trigger's time zone is unknown.
+
     A landed firing matches an expected one within ``minutes``. The match is an equi
     join on (trigger, time bucket) with each landed firing probing its neighbouring
     buckets, never a cross product of the two lists.
@@ -252,7 +282,7 @@ def compare_fires(expected: DataFrame, firings: DataFrame, triggers: DataFrame,
     )
     n_exp = expected.groupBy(*TRIGGER).agg(F.count(F.lit(1)).alias("expected_fires"))
     n_land = landed.groupBy(*TRIGGER).agg(F.count(F.lit(1)).alias("landed_fires"))
-    out = triggers.select(*TRIGGER, "frequency", "interval", "time_zone")
+    out = triggers.select(*TRIGGER, "frequency", "interval", "time_zone", zone_of(triggers).isNotNull().alias("known"))
     for part in (n_exp, n_land, matched_landed, matched_expected):
         out = out.join(part, TRIGGER, "left")
     def z(c):
@@ -260,11 +290,11 @@ def compare_fires(expected: DataFrame, firings: DataFrame, triggers: DataFrame,
 
     return out.select(
         *TRIGGER, "frequency", "interval", "time_zone",
-        z("expected_fires").alias("expected_fires"),
+        F.when(F.col("known"), z("expected_fires")).alias("expected_fires"),
         z("landed_fires").alias("landed_fires"),
-        z("matched_fires").alias("matched_fires"),
-        (z("expected_fires") - z("_me")).alias("missed_fires"),
-        (z("landed_fires") - z("matched_fires")).alias("unexpected_fires"),
+        F.when(F.col("known"), z("matched_fires")).alias("matched_fires"),
+        F.when(F.col("known"), z("expected_fires") - z("_me")).alias("missed_fires"),
+        F.when(F.col("known"), z("landed_fires") - z("matched_fires")).alias("unexpected_fires"),
     )
 
 

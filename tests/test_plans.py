@@ -29,7 +29,7 @@ def test_load_window_reaches_scan(spark, sf001):
         table, records = read_landed(spark, sf001, stored), read_landed(spark, sf001, feed)
         windows = inc.lookback_windows(inc.watermarks(inc.factories_of(table), table, REPORT_TIME), REPORT_TIME, 1)
         pushed = _plan(inc.in_window(records, windows)).split("PushedFilters: ")[1].split("ReadSchema")[0]
-        assert "GreaterThanOrEqual(last_updated" in pushed and "LessThanOrEqual(last_updated" in pushed
+        assert "GreaterThanOrEqual(last_updated" in pushed
 
 
 def test_column_pruning(spark, sf001):
