@@ -1,8 +1,8 @@
 """Exact duplicates through a persistent index of text digests.
 
 The index is a table bucketed and sorted by digest, with the document that stays for
-each text. New documents are anti-joined to it by sort-merge, which reads the index in
-its stored order without a shuffle, and only digests it lacks are appended. Everything
+each text. New documents are anti-joined to it by sort-merge, which reads the index
+by its buckets without a shuffle, and only digests it lacks are appended. Everything
 here is DataFrame operations.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,15 @@ def text_digest(text: Column) -> Column:
 
 
 class DigestIndex:
-    """A digest table at ``path``. Opening an existing folder continues its index."""
+    """A digest table at ``path``. Opening an existing folder continues its index.
+
+    The number of buckets is kept beside the table, and an existing index keeps its own,
+    whatever ``buckets`` says.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int):
         self.spark = spark
+        buckets = self._kept_number(f"{path.rstrip('/')}-buckets", buckets)
         self.table = f"digest_index_{uuid.uuid4().hex[:12]}"
         spark.sql(
             f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
@@ -37,6 +43,15 @@ class DigestIndex:
         )
         self.buckets = buckets
 
+    def _kept_number(self, path: str, buckets: int) -> int:
+        try:
+            return self.spark.read.schema("buckets int").parquet(path).first().buckets
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(path)
+        return buckets
+
     def entries(self) -> DataFrame:
         return self.spark.table(self.table)
 

@@ -181,17 +181,23 @@ def without_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     """``docs`` without the lines that an earlier line matches; every document stays.
 
     Documents keep their other columns, and n_chars follows the text if it is there.
-    Texts that lose no line, null ones too, stay as they are.
+    Texts that lose no line, null ones too, stay as they are. doc_id must be unique.
     """
-    stay = remaining_lines(docs, threshold).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("position").alias("_stay"))
-    stays = F.coalesce("_stay", F.array().cast("array<int>"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: F.array_contains(stays, i) | ~x.rlike(r"\S")), "\n")
-    out = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").withColumn("_kept", kept)
-    if "n_chars" in docs.columns:
+    stay = remaining_lines(docs, threshold).groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_list("position")).alias("stay"))
+    # One byte a line, 1 if it stays, so that a line finds its own at once in any long text.
+    gap = F.transform("stay", lambda x, i: F.concat(F.repeat(F.lit("0"), x - F.coalesce(F.get("stay", i - 1), F.lit(-1)) - 1), F.lit("1")))
+    stay = stay.select("of", F.array_join(gap, "").cast("binary").alias("flags"))
+    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"))
+    out = packed.join(stay, F.col("id").eqNullSafe(F.col("of")), "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda x, i: (F.substring("flags", i + 1, F.lit(1)) == F.lit(b"1")) | ~x.rlike(r"\S")), "\n")
+    out = out.select("row", kept.alias("kept"))
+    columns = {n: F.col(f"row.`{n}`") for n in docs.columns}
+    if "n_chars" in columns:
         kind = docs.schema["n_chars"].dataType
-        same = F.col("_kept").eqNullSafe(F.col("text"))
-        out = out.withColumn("n_chars", F.when(same, F.col("n_chars")).otherwise(F.char_length("_kept")).cast(kind))
-    return out.withColumn("text", F.col("_kept")).select(*docs.columns)
+        same = F.col("kept").eqNullSafe(F.col("row.text"))
+        columns["n_chars"] = F.when(same, columns["n_chars"]).otherwise(F.char_length("kept")).cast(kind)
+    columns["text"] = F.col("kept")
+    return out.select(*(c.alias(n) for n, c in columns.items()))
 
 
 def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:

@@ -29,16 +29,21 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
       twice (same number, speaker and text) is rendered once.
     - A null text is empty, a null role speaks as "unknown". System turns set the scene
       for all and are nobody's perspective.
-    - Markers inside a text are broken up, so it can't end its own turn.
+    - Turns without a conv_id are one conversation, whose conv_id is null.
+    - Markers inside a text or a speaker's name are broken up and a name has no line
+      breaks, so neither can end its own turn.
     """
-    safe = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >")
+
+    def safe(text):
+        return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
+
     plain = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), safe.alias("said"), F.floor(F.col("turn") / part_turns).alias("range")
+        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), safe(F.coalesce("text", F.lit(""))).alias("said"), F.floor(F.col("turn") / part_turns).alias("range")
     ).distinct()
-    speakers = plain.where("role <> 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
+    speakers = plain.where("role <> 'system'").select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct()
     own = F.col("role") == F.col("speaker")
-    header = F.when(own, "assistant").when(F.col("role") == "system", "system").otherwise(F.concat(F.lit("user name="), F.col("role")))
-    seen = plain.join(speakers, "conv_id").select(
+    header = F.when(own, "assistant").when(F.col("role") == "system", "system").otherwise(F.concat(F.lit("user name="), safe(F.regexp_replace("role", r"\s", " "))))
+    seen = plain.join(speakers, F.col("conv_id").eqNullSafe(F.col("of"))).select(
         "conv_id",
         "speaker",
         "range",

@@ -37,7 +37,7 @@ GIVEN = {
         Denise Diana Diane Donna Doris Dorothy Edith Eileen Elaine Eleanor Elisabeth Elise Eliza Elizabeth
         Ella Ellen Emily Erica Erika Erin Esther Ethel Eugenia Evelyn Fatima Fiona Florence Frances Francesca
         Francoise Françoise Gabriela Gabrielle Gertrude Gina Giulia Gloria Greta Gwendolyn Heather Heidi
-        Helena Helga Ingrid Irene Iris Isabel Isabella Isabelle Jacqueline Janet Janice Jean Jeanne Jennifer
+        Helena Helga Ingrid Irene Iris Isabel Isabella Isabelle Jacqueline Janet Janice Jeanne Jennifer
         Jenny Jessica Jill Joan Joanna Johanna Josephine Joyce Juana Judith Judy Juliana Julie Juliette Karen
         Karin Katarina Kate Katherine Kathleen Kathryn Kathy Katie Katja Kelly Kimberly Kristen Kristina
         Larissa Lauren Leah Leila Lena Leslie Lillian Linda Lisa Lois Lori Louise Lucy Luisa Lydia Madeleine
@@ -61,7 +61,7 @@ GIVEN = {
         Fernando Florian Francesco Francis Francisco François Franz Fred Frederick Friedrich Fritz Gabriel
         Gareth Gary Gavin Geoffrey Georg Georges Gerald Gerard Gerhard Gilbert Giovanni Giuseppe Glenn Gordon
         Graham Greg Gregory Guillaume Günter Gustav Guy Harold Harry Hassan Heinrich Heinz Helmut Henri Henry
-        Herbert Herman Howard Hubert Ian Ibrahim Ignacio Isaac Ivan Jack Jacob Jacques Jaime Jake Jakob Jason
+        Herbert Herman Howard Hubert Ian Ibrahim Ignacio Isaac Ivan Jack Jacob Jacques Jaime Jake Jakob Jason Jean
         Javier Jeff Jeffrey Jeremy Jerome Jerry Jesse Jim Jimmy Joachim Joe Joel Johann Johannes Jonas
         Jonathan Jose José Joseph Joshua Juan Julian Julien Jürgen Justin Karim Keith Ken Kenneth Kevin Klaus
         Kurt Kyle Lars Laurent Lawrence Leo Leon Leonard Leonardo Liam Logan Lorenzo Luc Luca Lucas Luis Luke
@@ -85,6 +85,24 @@ GIVEN = {
         Роман Руслан Станислав Степан Тимур Фёдор Юрий Ярослав
     """.split(),
 }
+#: Common family names by script; others become words of the same sound pattern.
+FAMILIES = {
+    "latin": """
+        Adams Allen Anderson Bailey Baker Becker Bennett Bernard Brown Campbell Carter Clark Collins Cook Cooper
+        Davies Davis Diaz Dubois Dupont Edwards Evans Fernandez Fischer Garcia Gomez Gonzalez Hall Harris Hernandez
+        Hill Hoffmann Hughes Jackson Johnson Jones Kelly King Klein Koch Lambert Laurent Lee Lewis Lopez Martinez
+        Meyer Miller Mitchell Moore Moreau Morgan Morris Müller Murphy Nelson Parker Perez Phillips Ramirez Richter
+        Rivera Roberts Robinson Rodriguez Rossi Russo Sanchez Schmidt Schneider Schulz Schwarz Scott Simon Smith
+        Stewart Taylor Thompson Torres Turner Wagner Walker Weber White Williams Wilson Wood Wright Young Zimmermann
+    """.split(),
+    "cyrillic": """
+        Алексеев Андреев Богданов Васильев Виноградов Волков Воробьёв Зайцев Захаров Иванов Козлов Комаров Кузнецов
+        Лебедев Макаров Михайлов Морозов Никитин Николаев Новиков Орлов Павлов Петров Попов Романов Семёнов Сергеев
+        Смирнов Соколов Соловьёв Степанов Фёдоров Яковлев
+    """.split(),
+}
+#: Family names that are also common first words of a sentence, where they stand for the word.
+WORDS = {"Long", "Young", "Short", "Little", "Small", "White", "Black", "Green", "Brown", "Best", "Rich", "Wise", "Price", "Page", "Hope", "Hall", "Hill", "King", "Wood", "Field", "Day", "May", "Will", "Grant", "Early", "Summer", "Winter"}
 TITLES = {"Mr": "male", "Herr": "male", "Señor": "male", "Monsieur": "male", "Mrs": "female", "Ms": "female", "Frau": "female", "Señora": "female", "Madame": "female", "Dr": "", "Prof": ""}
 
 LETTER = r"[^\W\d_]"
@@ -111,11 +129,12 @@ ENTITIES = re.compile(
     | (?=[A-Z0-9a-f])(?P<secret>AKIA[0-9A-Z]{{16}}\b | [0-9a-f]{{40}}\b | [0-9a-f]{{64}}\b)
     | (?P<iban>[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?\b)
     | (?=[\d+(])(?:
-      (?P<card>(?<![.-])(?:\d[ -]?){{12,18}}\d(?![\w-]))
+      (?P<card>(?<![.-])(?!97[89][ -]?\d)(?:\d[ -]?){{12,18}}\d(?![\w-]))
       | (?P<ip>(?<!\.)(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\w]|\.\d))
       | (?P<ssn>(?<!-)\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
       | (?P<phone>(?<!\.)(?:
-          (?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]?\d{{3,4}}
+          (?:\+\d{{1,3}}[ .-]?)?\(\d{{2,4}}\)[ .-]?\d{{3,4}}[ .-]?\d{{3,4}}
+          | (?:\d[ .-])?\d{{3}}(?P<gap>[ .-])\d{{3}}(?P=gap)\d{{4}}
           | \+\d(?:[ .-]?(?:\(\d{{1,4}}\)|\d)){{7,14}}
           | 0\d(?:[ .-]\d\d){{4}}
         )(?![\w-]))
@@ -131,50 +150,78 @@ ENTITIES = re.compile(
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"]
 
 
+#: Letters of names stay vowels or consonants, so that the result can be said.
+SOUNDS = ["aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", "аеиоуыэюяё", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
+
+
 class Surrogates:
     """The permutations of one secret key."""
 
     def __init__(self, key: str):
         self.key = hashlib.blake2b(key.encode(), digest_size=32).digest()
-        self.next_given = {}
+        self.next_given: dict[str, str] = {}
+        self.next_of_gender: dict[str, dict[str, str]] = {}
+        self.next_family: dict[str, str] = {}
         for (script, gender), names in GIVEN.items():
             order = sorted(names, key=lambda n, kind=script + gender: self._number(kind, n))
-            self.next_given |= zip(order, order[1:] + order[:1], strict=True)
+            own = dict(zip(order, order[1:] + order[:1], strict=True))
+            self.next_given |= own
+            self.next_of_gender[gender] = self.next_of_gender.get(gender, {}) | own
+        for script, names in FAMILIES.items():
+            order = sorted(names, key=lambda n, kind=script: self._number(f"{kind} family", n))
+            self.next_family |= zip(order, order[1:] + order[:1], strict=True)
 
     def _number(self, kind: str, about: str) -> int:
         return int.from_bytes(hashlib.blake2b(f"{kind}\0{about}".encode(), digest_size=16, key=self.key).digest())
 
-    def characters(self, text: str, kind: str, valid: Callable[[str], bool] = lambda _: True) -> str:
+    def characters(self, text: str, kind: str, valid: Callable[[str], bool] = lambda _: True, alphabets: list[str] = ALPHABETS) -> str:
         """Permute texts of one shape: every character stays in its alphabet, others stay.
 
         Alternating halves are shifted by an amount keyed by the other half (a Feistel
         network), which can be undone with the key and so never maps two texts to one.
+        Between doing and undoing it, one character moves on. So no text stays as it is.
         """
-        sets = [next((a for a in ALPHABETS if c in a), c) for c in text]
+        sets = [next((a for a in alphabets if c in a), c) for c in text]
         places = [i for i, a in enumerate(sets) if len(a) > 1]
         shape = f"{kind}:{''.join(a[0] for a in sets)}"
         if len(places) == 1:  # one character: a keyed shift that isn't zero
             i, size = places[0], len(sets[places[0]])
             turned = sets[i][(sets[i].index(text[i]) + 1 + self._number(shape, "") % (size - 1)) % size]
             return text[:i] + turned + text[i + 1 :]
-        out, halves = list(text), (places[::2], places[1::2])
+        if not places:
+            return text
+        out, halves, first = list(text), (places[::2], places[1::2]), places[0]
+        step_on = 1 + self._number(shape, "on") % (len(sets[first]) - 1)
         for _ in range(100):
-            for turn in range(6 if places else 0):
-                moved, fixed = halves[turn % 2], halves[1 - turn % 2]
-                shift = self._number(f"{shape}:{turn}", "".join(out[i] for i in fixed))
-                for i in moved:
-                    shift, step = divmod(shift, len(sets[i])) if shift else (self._number(shape, f"{turn}:{i}"), 0)
-                    out[i] = sets[i][(sets[i].index(out[i]) + step) % len(sets[i])]
-            if valid("".join(out)) and (out != list(text) or not places):
+            for turn in range(4):
+                self._turn(out, sets, halves, shape, turn, 1)
+            out[first] = sets[first][(sets[first].index(out[first]) + step_on) % len(sets[first])]
+            for turn in (3, 2, 1, 0):
+                self._turn(out, sets, halves, shape, turn, -1)
+            if valid("".join(out)) and out != list(text):
                 break
         return "".join(out)
 
-    def given(self, name: str) -> str:
-        """The next name of the same list in a keyed order; unlisted names are permuted by letter."""
-        return self.next_given.get(name) or self.family(name)
+    def _turn(self, out: list[str], sets: list[str], halves: tuple[list[int], list[int]], shape: str, turn: int, sign: int) -> None:
+        """Shift one half of the characters by amounts that the other half sets; ``sign`` -1 undoes it."""
+        moved, fixed = halves[turn % 2], halves[1 - turn % 2]
+        shift = self._number(f"{shape}:{turn}", "".join(out[i] for i in fixed))
+        for i in moved:
+            shift, step = divmod(shift, len(sets[i])) if shift else (self._number(shape, f"{turn}:{i}"), 0)
+            out[i] = sets[i][(sets[i].index(out[i]) + sign * step) % len(sets[i])]
+
+    def given(self, name: str, gender: str = "") -> str:
+        """The next name of the same list in a keyed order; unlisted names are permuted by sound.
+
+        With a title's ``gender``, only that gender's names count as listed.
+        """
+        return (self.next_of_gender[gender] if gender else self.next_given).get(name) or self._by_sound(name)
 
     def family(self, name: str) -> str:
-        return self.characters(name, "family", lambda n: n not in KNOWN)
+        return self.next_family.get(name) or self._by_sound(name)
+
+    def _by_sound(self, name: str) -> str:
+        return self.characters(name, "family", lambda n: n not in KNOWN and n not in self.next_family, SOUNDS)
 
     def replace(self, kind: str, text: str) -> str:
         """The surrogate of an entity found by ENTITIES."""
@@ -218,11 +265,12 @@ class Surrogates:
         if kind in ("titled", "name"):
             words = text.split(" ")
             title = [words.pop(0)] if kind == "titled" else []
-            given = [self.given(words[0])] if len(words) > 1 else []
+            gender = TITLES[title[0].rstrip(".")] if title else ""
+            given = [self.given(words[0], gender)] if len(words) > 1 else []
             initial = [self.characters(w, "initial") for w in words[1:-1]]
             return " ".join([*title, *given, *initial, self.family(words[-1])])
-        if kind in ("given", "family"):
-            return self.given(text) if kind == "given" else self.family(text)
+        if kind == "family":
+            return self.family(text)
         return self.characters(text, kind)
 
     @staticmethod
@@ -238,17 +286,20 @@ class Surrogates:
         found = [(m.lastgroup, m.start(), m.end()) for m in ENTITIES.finditer(text)]
         full = [text[a:b].split(" ")[kind == "titled" :] for kind, a, b in found if kind in ("titled", "name")]
         alone = {words[0]: "given" for words in full} | {words[-1]: "family" for words in full}
+        genders = {text[a:b].split(" ")[1]: TITLES[text[a:b].split(" ")[0].rstrip(".")] for kind, a, b in found if kind == "titled"}
         if alone:
             taken, at = found, 0
             for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(alone, key=len, reverse=True)))})\b", text):
                 while at < len(taken) and taken[at][2] <= m.start():
                     at += 1
+                if m.group() in WORDS and re.search(r"(?:^|[.!?\n])\s*$", text[max(0, m.start() - 20) : m.start()]):
+                    continue
                 if at == len(taken) or taken[at][1] >= m.end():
                     found = [*found, (alone[m.group()], m.start(), m.end())]
             found = sorted(found, key=lambda x: x[1])
         parts, spans, done, size = [], [], 0, 0
         for kind, a, b in found:
-            new = self.replace(kind, text[a:b])
+            new = self.given(text[a:b], genders.get(text[a:b], "")) if kind == "given" else self.replace(kind, text[a:b])
             size += a - done
             parts += [text[done:a], new]
             spans.append((kind, a, b, size, size + len(new)))

@@ -30,6 +30,8 @@ WIDTH = 8
 PASSAGE_WORDS = 6
 #: Most labelled texts of each class that training reads; they are picked by a hash of their id.
 TRAINING_ROWS = 5_000
+#: Characters of text that are scored at a time, which bounds a task's memory.
+SCORED_CHARS = 500_000
 #: Gradient steps of 32 passages each, however many texts are labelled.
 STEPS = 1_500
 #: A passage's average is multiplied by this, so that embeddings stay small.
@@ -141,7 +143,7 @@ def first_weights(counts: np.ndarray) -> ToxicityModel:
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many clean and toxic texts of this task have each piece."""
     counts = np.zeros((2, 1 << BITS), np.int64)
-    for rows, texts in chunks(batches):
+    for rows, texts in chunks(batches, chars=SCORED_CHARS):
         bucket, passage, first = pieces(texts)
         text = np.searchsorted(first, passage, "right") - 1
         keys = np.unique(text << BITS | bucket)
@@ -175,7 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     odds = first_weights(table)
 
     def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in chunks(batches):
+        for batch, texts in chunks(batches, chars=SCORED_CHARS):
             own = pa.array([x.astype(np.int32) for x in odds.worst_passages(texts)], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("label"), own], ["label", "pieces"])
 
@@ -190,7 +192,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score of every document; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in chunks(batches):
+        for rows, texts in chunks(batches, chars=SCORED_CHARS):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(model.score(texts))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
@@ -200,7 +202,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     """The documents that score below ``threshold``, with all their columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in chunks(batches):
+        for rows, texts in chunks(batches, chars=SCORED_CHARS):
             yield rows.filter(pa.array(model.score(texts) < threshold))
 
     return docs.mapInArrow(run, docs.schema)

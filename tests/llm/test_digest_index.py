@@ -25,7 +25,8 @@ def test_later_loads_and_reopened_index(spark, scratch):
 
     index = DigestIndex(spark, f"{scratch}/index", 4)
     index.add(digests([(1, "a"), (2, "a"), (3, "b")]))
-    again = DigestIndex(spark, f"{scratch}/index", 4)
+    again = DigestIndex(spark, f"{scratch}/index", 8)
+    assert again.buckets == 4
     for _ in range(2):
         again.add(digests([(8, "a"), (9, "c")]))
     assert {r.keep_id for r in again.entries().collect()} == {2, 3, 9} and again.entries().count() == 3

@@ -43,6 +43,21 @@ def test_equals_brute_force(spark):
     assert line_dedup.without_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_column_names_don_t_clash(spark):
+    rows = [(1, "a b c\nd e f", 1, 2, 3), (2, "d e f\n\ng", 1, 2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int, row int, flags int")
+    out = line_dedup.without_repeated_lines(docs)
+    assert out.schema == docs.schema
+    assert sorted(map(tuple, out.collect())) == [rows[0], (2, "\ng", 1, 2, 3)]
+
+
+def test_texts_of_very_many_lines(spark):
+    lines = [f"w{i}" for i in range(80_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "w5\nnew")], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert out == {1: "\n".join(lines), 2: "new"}
+
+
 def test_words_with_one_hash_differ(spark):
     word = F.concat(F.lit("key"), F.col("id").cast("string"))
     same = spark.range(400_000).select(word.alias("word")).groupBy(F.hash("word")).agg(F.collect_list("word").alias("words"))
