@@ -7,6 +7,8 @@ by Parquet tables, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metafold.llm import line_dedup, near_duplicates, packing, surrogates, toxicity
@@ -30,8 +32,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Personal data is replaced by surrogates of the same kind."""
-    return surrogates.with_surrogates(docs, spark.conf.get("metafold.surrogates.key", "trial key"))
+    """Personal data is replaced by surrogates of the same kind.
+
+    The session setting ``metafold.surrogates.key`` is their secret key. Without it each run
+    draws its own, so nobody can undo them, but two runs give different surrogates.
+    """
+    key = spark.conf.get("metafold.surrogates.key", None) or secrets.token_hex(32)
+    return surrogates.with_surrogates(docs, key)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
