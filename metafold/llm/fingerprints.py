@@ -17,11 +17,9 @@ read, so only one row per document is shuffled after that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metafold.llm.staging import documents
-
 CHECKS = 4
 CHECK_MASK = (1 << 40) - 1
 #: Lanes are summed in groups, so that a run touches few sums and a text few rows.
@@ -29,8 +27,6 @@ LANE_GROUPS, GROUP_LANES = 16, 8
 LANE_MASK = (1 << 32) - 1
 #: Looks ahead, so that the next run can start at the next word.
 RUN = r"(?<!\S)(?=((?:\S++[^\S\n]*+){1,3}))"
-#: Rows whose successor is looked up in one window, on average.
-BLOCK_ROWS = 4096
 
 
 def paragraph_checks(text: Column) -> Column:
@@ -38,7 +34,8 @@ def paragraph_checks(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda x: x != "")
 
     def total(seed: int) -> Column:
-        return F.aggregate(lines, F.lit(0).cast("long"), lambda t, x: _wrapped(t + _wrapped(F.xxhash64(x, F.lit(seed)))))
+        # With the seed first, paragraphs that collide in one check still differ in the others.
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda t, x: _wrapped(t + _wrapped(F.xxhash64(F.lit(seed), x))))
 
     return F.array(*(total(seed) for seed in range(CHECKS)))
 
@@ -96,69 +93,3 @@ def likeness(a: Column, b: Column) -> Column:
     apart = square(F.zip_with(a["lanes"], b["lanes"], lambda x, y: x - y))
     both = square(a["lanes"]) + square(b["lanes"])
     return F.when(both > 0, F.greatest(F.lit(0.0), 1 - apart / both)).otherwise(1.0)
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with the next document by descending id; the last meets the first.
-
-    The result is partitioned by its column block.
-
-    Ids are cut into blocks of equal span, so that no task orders all documents. Only
-    the first document of each block is looked up from the block before.
-    """
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    span = max(1, (high - low + 1) * BLOCK_ROWS // max(rows, 1)) if rows else 1
-    block = ((F.col("doc_id") - F.lit(low or 0)) / span).cast("long")
-    within = Window.partitionBy("block").orderBy(F.desc("doc_id"))
-    blocked = docs.withColumn("block", block)
-    linked = blocked.select(
-        "*", F.lead("doc_id").over(within).alias("next_id"), F.lead(F.coalesce("text", F.lit(""))).over(within).alias("next_text")
-    )
-    heads = blocked.groupBy("block").agg(F.max("doc_id").alias("head"))
-    order = Window.orderBy(F.desc("block"))
-    after = heads.select("block", F.coalesce(F.lead("head").over(order), F.lit(high)).alias("head"))
-    head_texts = after.join(docs.select(F.col("doc_id").alias("head"), F.coalesce("text", F.lit("")).alias("head_text")), "head")
-    return linked.join(head_texts, (linked.block == head_texts.block) & linked.next_id.isNull(), "left").select(
-        linked.block, "doc_id", "text", F.coalesce("next_id", "head").alias("next_id"), F.coalesce("next_text", "head_text").alias("next_text")
-    )
-
-
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Every document's fingerprint beside those of an edited text and of the next document.
-
-    The edit replaces the text's last third by the start of the next document.
-    """
-    text, size = F.coalesce("text", F.lit("")), F.char_length(F.coalesce("text", F.lit("")))
-    pairs = with_next(docs.select("doc_id", "text")).select("block", "doc_id", "next_id", size.alias("n_chars"), text.alias("text"), "next_text")
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - third), F.substring("next_text", F.lit(1), third))
-    pairs = pairs.withColumn("edited", edited)
-    both = pairs.select(
-        "block",
-        "doc_id",
-        "next_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("version"),
-    ).select("block", "doc_id", "next_id", "n_chars", "edited_sha256", "version.*")
-    keys = ["block", "doc_id", "next_id", "n_chars", "edited_sha256"]
-    prints = fingerprints(both, [*keys, "is_edited"])
-    parts = F.struct("checks", "runs", "lanes")
-    by_doc = prints.groupBy(*keys).agg(
-        F.max(F.when(~F.col("is_edited"), parts)).alias("own"), F.max(F.when(F.col("is_edited"), parts)).alias("changed")
-    )
-    following = by_doc.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
-    return by_doc.join(following, "next_id").select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        as_text(F.col("own")).alias("fingerprint"),
-        as_text(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("following")).alias("near_next"),
-    )
-
-
-def document_fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents, and how they tell edits from other texts."""
-    return edited_fingerprints(documents(spark, root))

@@ -6,7 +6,7 @@ elsewhere. Three steps keep this exact without sorting all suffixes of the corpu
 1. Anchors. In every window of ``length`` bytes the 32-byte piece with the smallest hash
    is its anchor. Equal windows have equal anchors, so windows can only repeat where an
    anchor does. Neighbouring windows with one anchor are a segment.
-2. Equal segments (most of a copied text) are settled by their digests alone.
+2. Equal segments (most of a copied text) are settled by their cryptographic digests.
 3. Segments that share an anchor but differ, at the edges of copied passages, have their
    suffixes sorted: a mergesort whose comparisons find the common extension of two
    suffixes by binary search over prefix hashes. Neighbours in that order with
@@ -153,11 +153,12 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, sorted_segments: int
         for rows, texts in chunks(batches):
             data, offsets = _bytes(texts)
             text, first, count, anchor, piece = segments(data, offsets, length)
-            whole = mix(Hasher(data).spans(first, first + count - 1 + length)) ^ (mix(anchor - first) * np.uint64(3) + count.astype(np.uint64))
-            columns = [pa.array(piece), pa.array(whole.view(np.int64)), rows.column("doc_id").take(pa.array(text))]
+            raw = data.tobytes()
+            whole = [hashlib.blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), (first + count - 1 + length).tolist(), strict=True)]
+            columns = [pa.array(piece), pa.array(whole, pa.binary()), rows.column("doc_id").take(pa.array(text))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array((first - offsets[text]) << 12 | count)], ["anchor", "digest", "doc_id", "place"])
 
-    found = stored(docs.mapInArrow(cut, "anchor long, digest long, doc_id long, place long"), "segments")
+    found = stored(docs.mapInArrow(cut, "anchor long, digest binary, doc_id long, place long"), "segments")
     place = F.struct("doc_id", "place")
     distinct = stored(found.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("at")), "distinct-segments")
     start, count = F.shiftright("place", 12), F.col("place").bitwiseAND(F.lit(4095))
@@ -249,5 +250,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, sorted_segme
 
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and the digest of the rest."""
-    return remove_repeated_passages(documents(spark, root)).drop("kept")
+    """How much of every document repeats elsewhere, and what is left of it.
+
+    The text is for reading: a character that a passage cut through is replaced by a mark.
+    """
+    found = remove_repeated_passages(documents(spark, root))
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

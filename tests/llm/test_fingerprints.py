@@ -1,35 +1,22 @@
-import hashlib
-
 from pyspark.sql import functions as F
 
 from metafold.llm import fingerprints as f
 
 
-def test_edits_and_next_documents(spark, monkeypatch):
-    monkeypatch.setattr(f, "BLOCK_ROWS", 3)
-    base = [" ".join(f"w{i}x{k}" for k in range(90)) for i in range(12)]
-    texts = {5: None, 6: "", -3: "é", 900: base[0], 901: base[0] + "\n\n", **{20 + 7 * i: t for i, t in enumerate(base)}}
-    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, checks string")
-    out = {r.doc_id: r for r in f.edited_fingerprints(docs).collect()}
-    ids = sorted(texts, reverse=True)
-    assert set(out) == set(ids)
-    for i, doc in enumerate(ids):
-        own, after = texts[doc] or "", texts[ids[(i + 1) % len(ids)]] or ""
-        third = len(own) // 3
-        edited = own[: len(own) - third] + after[:third]
-        assert out[doc].n_chars == len(own)
-        assert out[doc].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        if len(own) > 100 and own != after:
-            assert 0.35 < out[doc].near_edited < 0.95
-            assert out[doc].near_next < 0.4 or own.strip() == after.strip()
-    assert out[900].fingerprint == out[20].fingerprint and out[900].fingerprint != out[27].fingerprint
-    assert out[5].near_edited == 1.0
-
-
-def test_inserted_first_word_keeps_texts_alike(spark):
-    text = " ".join(f"w{i}" for i in range(900))
-    docs = spark.createDataFrame([(1, text), (2, f"new {text}")], "doc_id long, text string")
-    assert all(r.near_next > 0.95 for r in f.edited_fingerprints(docs).collect())
+def test_likeness_follows_the_share_of_common_runs(spark):
+    """Against the exact share of runs of three words, counted one by one."""
+    base = [f"w{i}" for i in range(900)]
+    texts = [base, ["new", *base], base[450:] + base[:450], base[:600] + [f"x{i}" for i in range(300)], [f"y{i}" for i in range(900)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    prints = f.fingerprints(docs, ["doc_id"]).select("doc_id", F.struct("checks", "runs", "lanes").alias("p"))
+    pairs = prints.toDF("a", "pa").join(prints.toDF("b", "pb")).select("a", "b", f.likeness(F.col("pa"), F.col("pb")).alias("near"))
+
+    def runs(words):
+        return {tuple(words[i : i + 3]) for i in range(len(words))}
+
+    for r in pairs.collect():
+        one, other = runs(texts[r.a]), runs(texts[r.b])
+        assert abs(r.near - 2 * len(one & other) / (len(one) + len(other))) < 0.2, (r.a, r.b)
 
 
 def test_paragraphs_add_up_in_any_order(spark):
@@ -44,4 +31,4 @@ def test_paragraphs_add_up_in_any_order(spark):
 
 
 def test_no_documents(spark):
-    assert f.edited_fingerprints(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert f.fingerprints(spark.createDataFrame([], "doc_id long, text string"), ["doc_id"]).count() == 0
