@@ -12,8 +12,9 @@ elsewhere. Three steps keep this exact without sorting all suffixes of the corpu
    suffixes by binary search over prefix hashes. Neighbours in that order with
    ``length`` bytes in common are checked byte by byte.
 
-An anchor with very many different segments (a passage that is everywhere) isn't sorted
-in one task; the digests of its windows are counted by Spark instead.
+An anchor with very many different segments (a passage that is everywhere) is sorted in
+parts. Equal windows have their anchor at the same distance, so windows are parted by that
+distance, and where a single distance is still too much, by a hash of the window.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from metafold.llm.text_arrays import Hasher, chunks, mix, ragged
 
 LENGTH = 400
 PIECE = 32
-#: Segments of one anchor that are sorted in one task; more are counted by digest.
+#: Whole segments of one anchor that are sorted in one go; more are sorted in parts of this size.
 SORTED_SEGMENTS = 2_000
 BATCH_BYTES = 1_000_000
 
@@ -156,12 +157,12 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, sorted_segments: int
             raw = data.tobytes()
             whole = [hashlib.blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), (first + count - 1 + length).tolist(), strict=True)]
             columns = [pa.array(piece), pa.array(whole, pa.binary()), rows.column("doc_id").take(pa.array(text))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array((first - offsets[text]) << 12 | count)], ["anchor", "digest", "doc_id", "place"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array((first - offsets[text]) << 24 | (anchor - first) << 12 | count)], ["anchor", "digest", "doc_id", "place"])
 
     found = stored(docs.mapInArrow(cut, "anchor long, digest binary, doc_id long, place long"), "segments")
     place = F.struct("doc_id", "place")
     distinct = stored(found.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("at")), "distinct-segments")
-    start, count = F.shiftright("place", 12), F.col("place").bitwiseAND(F.lit(4095))
+    start, count = F.shiftright("place", 24), F.col("place").bitwiseAND(F.lit(4095))
     copied = found.join(distinct.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"])
     settled = copied.select("doc_id", start.alias("first"), (start + count - 1).alias("last"))
 
@@ -170,21 +171,37 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, sorted_segments: int
     wanted = distinct.join(open_.select("anchor", "segments"), "anchor").select("at.doc_id", F.struct("anchor", "segments", "at.place").alias("segment"))
     by_doc = docs.join(wanted.groupBy("doc_id").agg(F.collect_list("segment").alias("wanted")), "doc_id")
 
+    def parts_of(raw: bytes, segment: dict) -> Iterator[tuple[int, int, bytes]]:
+        """Group, start and bytes of the windows of a segment that are sorted together."""
+        start, lead, count = segment["place"] >> 24, segment["place"] >> 12 & 4095, segment["place"] & 4095
+        if segment["segments"] <= sorted_segments:
+            yield segment["anchor"], start, raw[start : start + count - 1 + length]
+            return
+        width = max(1, length * sorted_segments // segment["segments"])
+        first = 0
+        while first < count:
+            distance = (lead - first) // width
+            last = min(count - 1, lead - distance * width)
+            data = raw[start + first : start + last + length]
+            about = f"{segment['anchor']}:{distance}".encode() + (data if width == 1 else b"")
+            yield int.from_bytes(hashlib.blake2b(about, digest_size=8).digest(), signed=True), start + first, data
+            first = last + 1
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches):
             for doc, text, own in zip(rows.column("doc_id").to_pylist(), texts, rows.column("wanted").to_pylist(), strict=True):
                 raw = text.encode()
-                spans = [(s["place"] >> 12, s["place"] & 4095) for s in own]
-                columns = [[s["anchor"] for s in own], [s["segments"] for s in own], [doc] * len(own), [a for a, _ in spans], [raw[a : a + n - 1 + length] for a, n in spans]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "segments", "doc_id", "start", "data"])
+                found = [part for segment in own for part in parts_of(raw, segment)]
+                columns = [pa.array(c) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays([columns[0], pa.array([doc] * len(found)), *columns[1:]], ["part", "doc_id", "start", "data"])
 
-    parts = stored(by_doc.select("doc_id", "text", "wanted").mapInArrow(read, "anchor long, segments long, doc_id long, start long, data binary"), "segment-bytes")
+    parts = by_doc.select("doc_id", "text", "wanted").mapInArrow(read, "part long, doc_id long, start long, data binary")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         size = 0
         for batch in batches:
-            for row in zip(*(batch.column(n).to_pylist() for n in ("anchor", "doc_id", "start", "data")), strict=True):
+            for row in zip(*(batch.column(n).to_pylist() for n in ("part", "doc_id", "start", "data")), strict=True):
                 if size > BATCH_BYTES and row[0] != rows[-1][0]:
                     yield settle(rows)
                     rows, size = [], 0
@@ -203,19 +220,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, sorted_segments: int
         doc = np.array([r[1] for r in rows], np.int64)[owner[first]]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, starts[first] + shift[owner[first]], starts[last] + shift[owner[last]])], ["doc_id", "first", "last"])
 
-    few = parts.where(F.col("segments") <= sorted_segments)
-    by_sort = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, RANGES)
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, start, data in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "start", "data")), strict=True):
-                own = [hashlib.blake2b(data[i : i + length], digest_size=16).digest() for i in range(len(data) - length + 1)]
-                yield pa.RecordBatch.from_arrays([pa.array([doc] * len(own)), pa.array(range(start, start + len(own))), pa.array(own)], ["doc_id", "first", "digest"])
-
-    many = parts.where(F.col("segments") > sorted_segments).mapInArrow(windows, "doc_id long, first long, digest binary")
-    twice = many.groupBy("digest").count().where("count > 1").select("digest")
-    by_digest = many.join(twice, "digest").select("doc_id", "first", F.col("first").alias("last"))
-    return settled.unionByName(by_sort).unionByName(by_digest)
+    by_sort = parts.repartition("part").sortWithinPartitions("part").mapInArrow(sort, RANGES)
+    return settled.unionByName(by_sort)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, sorted_segments: int = SORTED_SEGMENTS) -> DataFrame:

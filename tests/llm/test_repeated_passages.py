@@ -21,7 +21,7 @@ def brute_force(texts, length):
     return out
 
 
-@pytest.mark.parametrize("sorted_segments", [2_000, 3])
+@pytest.mark.parametrize("sorted_segments", [2_000, 3, 0])
 def test_equals_brute_force(spark, sorted_segments):
     r = random.Random(8)
     def word():
