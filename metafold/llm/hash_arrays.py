@@ -83,14 +83,14 @@ def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
 class Counter:
     """Adds up the tuples of one task and gives them out in large shares."""
 
-    def __init__(self, bits: int):
-        self.bits, self.waiting, self.size = bits, [], 0
+    def __init__(self, bits: int, most: int = SENT_TUPLES):
+        self.bits, self.most, self.waiting, self.size = bits, most, [], 0
 
     def add(self, keys: np.ndarray, ids: list[np.ndarray], values: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         keys, ids, values = added_up(keys, ids, values)
         self.waiting.append((keys, *ids, *values))
         self.size, self.width = self.size + len(keys), len(ids)
-        if self.size >= SENT_TUPLES:
+        if self.size >= self.most:
             yield from self.rest()
 
     def rest(self) -> Iterator[pa.RecordBatch]:

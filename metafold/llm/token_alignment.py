@@ -28,9 +28,11 @@ from metafold.llm.staging import documents, stored
 from metafold.llm.text_arrays import chunks, codes_of, ragged
 
 #: Texts are encoded and tokens aligned in batches of so many, which bounds a task's memory.
-BATCH_BYTES, BATCH_TOKENS = 1_000_000, 400_000
+BATCH_BYTES, BATCH_TOKENS = 500_000, 100_000
 #: A bucket of the pair counts has at most a 64th of all pairs of ids.
 BUCKET_BITS = 6
+#: Different pairs that a task counts before it sends them.
+SENT_PAIRS = 500_000
 
 
 class PieceEncoder:
@@ -167,7 +169,7 @@ def align_documents(docs: DataFrame, ranks: str, pieces: str, keep_tokens: bool
         return align(tuple(ids), tuple(e - s for e, s in zip(ends, sizes, strict=True)), ends)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(BUCKET_BITS)
+        counter = Counter(BUCKET_BITS, SENT_PAIRS)
         for _, ids, _ in _batches(batches):
             found = matched(ids)
             linked = [found.ids[found.link_b], found.ids[found.link_a]]
