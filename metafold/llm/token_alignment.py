@@ -26,6 +26,7 @@ from metafold.llm.byte_pairs import byte_encoder, distinct_words, in_text_order,
 from metafold.llm.hash_arrays import SHARES, Counter, build, hashed
 from metafold.llm.staging import documents, stored
 from metafold.llm.text_arrays import chunks, codes_of, ragged
+from metafold.llm.words import slices
 
 #: Texts are encoded and tokens aligned in batches of so many, which bounds a task's memory.
 BATCH_BYTES, BATCH_TOKENS = 500_000, 100_000
@@ -113,27 +114,41 @@ def align(ids: tuple[np.ndarray, np.ndarray], starts: tuple[np.ndarray, np.ndarr
     )
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray], list[np.ndarray]]]:
+def _id_type(ranks: str, pieces: str) -> np.dtype:
+    """The smallest type that holds the ids of both tokenizers."""
+    return np.min_scalar_type(max(len(byte_encoder(ranks).token_sizes), len(piece_encoder(pieces).sizes)) - 1)
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray, kind: np.dtype) -> pa.Array:
+    """Every text's ids as bytes, which take a fraction of the memory that lists take on their way."""
+    buffers = [None, pa.py_buffer((offsets * kind.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(kind))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and how many each text has."""
+    _, offsets, data = column.buffers()
+    edges = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]].view(kind).astype(np.int64), np.diff(edges) // kind.itemsize
+
+
+def _batches(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple[pa.Array, list[np.ndarray], list[np.ndarray]]]:
     """Document ids, the two tokenizers' ids, and how many each document has, for some rows at a time."""
     for batch in batches:
-        sizes = np.diff(np.asarray(batch.column("a_ids").offsets)) if batch.num_rows else np.zeros(0)
-        parts = np.cumsum(sizes) // BATCH_TOKENS
-        for rows in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(parts)) + 1):
-            if len(rows):
-                own = batch.slice(rows[0], len(rows))
-                columns = [own.column(n) for n in ("a_ids", "b_ids")]
-                yield own.column("doc_id"), [c.flatten().to_numpy() for c in columns], [np.diff(np.asarray(c.offsets)) for c in columns]
+        for own in slices([batch], "a_ids", BATCH_TOKENS * kind.itemsize):
+            ids, sizes = zip(*(_unpacked(own.column(n), kind) for n in ("a_ids", "b_ids")), strict=True)
+            yield own.column("doc_id"), list(ids), list(sizes)
 
 
 def encode_twice(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
-    """doc_id, a_ids and b_ids of every text with a blank before it.
+    """doc_id, a_ids and b_ids (packed) of every text with a blank before it.
 
-    B's model puts that blank there itself. Both lists are empty for a null or empty text
+    B's model puts that blank there itself. Both are empty for a null or empty text
     and for one that B's pieces don't spell byte by byte.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = byte_encoder(ranks), piece_encoder(pieces)
+        a, b, kind = byte_encoder(ranks), piece_encoder(pieces), _id_type(ranks, pieces)
         for rows, texts in chunks(batches, chars=BATCH_BYTES):
             raw = [f" {t}".encode() for t in texts]
             (b_ids, b_at), sizes = b.encode(texts), np.array([len(r) for r in raw])
@@ -145,10 +160,9 @@ def encode_twice(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
             a_ids, a_at = a.encode([f" {t}" if s else "" for t, s in zip(texts, spelt, strict=True)])
             b_sizes = np.diff(b_at)
             b_ids, b_at = b_ids[np.repeat(spelt, b_sizes)], np.concatenate([[0], np.cumsum(b_sizes * spelt)])
-            lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32())) for ids, at in ((a_ids, a_at), (b_ids, b_at))]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *lists], ["doc_id", "a_ids", "b_ids"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), _packed(a_ids, a_at, kind), _packed(b_ids, b_at, kind)], ["doc_id", "a_ids", "b_ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, a_ids array<int>, b_ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, a_ids binary, b_ids binary")
 
 
 def align_documents(docs: DataFrame, ranks: str, pieces: str, keep_tokens: bool = True) -> DataFrame:
@@ -170,7 +184,7 @@ def align_documents(docs: DataFrame, ranks: str, pieces: str, keep_tokens: bool
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = Counter(BUCKET_BITS, SENT_PAIRS)
-        for _, ids, _ in _batches(batches):
+        for _, ids, _ in _batches(batches, _id_type(ranks, pieces)):
             found = matched(ids)
             linked = [found.ids[found.link_b], found.ids[found.link_a]]
             yield from counter.add(hashed(linked), linked, [np.ones(len(linked[0]), np.int64)])
@@ -187,7 +201,7 @@ def align_documents(docs: DataFrame, ranks: str, pieces: str, keep_tokens: bool
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = np.array([f"{i}{sign}" for i in range(max(len(byte_encoder(ranks).token_sizes), len(piece_encoder(pieces).sizes))) for sign in (",", "|", ";")], object)
-        for doc, ids, sizes in _batches(batches):
+        for doc, ids, sizes in _batches(batches, _id_type(ranks, pieces)):
             found = matched(ids)
             text = np.repeat(np.arange(len(doc)), sizes[0] + sizes[1])  # groups keep the texts' order
             last = np.ones(len(text), bool)
