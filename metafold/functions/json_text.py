@@ -108,3 +108,9 @@ def json_member_text(value: Column, path: str) -> Column:
 def member_string(value: Column, path: str) -> Column:
     """Text of a scalar member; SQL null when absent, JSON null or not a scalar."""
     return F.try_variant_get(value, path, "string")
+
+
+def string_member(value: Column, path: str) -> Column:
+    """The member at ``path`` if it is a JSON string; SQL null for anything else."""
+    member = json_member(value, path)
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))

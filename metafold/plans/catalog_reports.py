@@ -331,3 +331,40 @@ def derived_datasets(pipelines: DataFrame, folder: str) -> DataFrame:
 def dataset_impact_job(spark: SparkSession, root: str) -> DataFrame:
     """What a change of each dataset would reach."""
     return derived_datasets(accepted_in_use(spark, root, "pipelines"), new_run_folder(spark, "dataset_impact"))
+
+
+def dataset_freshness(pipelines: DataFrame, latest: DataFrame, folder: str) -> DataFrame:
+    """When each dataset was last written, failed attempts since, and whether newer data lies upstream.
+
+    ``latest`` is the current state of activity runs. Attempts are tied to a dataset by the
+    names of the pipeline and the activity that declare it as an output.
+    """
+    activity, dataset = [*FACTORY, "pipeline_name", "activity_name"], [*FACTORY, "dataset_name"]
+    a = F.col("act")
+    writers = pipeline_activities(pipelines).select(
+        *FACTORY, F.col("workflow_name").alias("pipeline_name"), _name(a).alias("activity_name"), F.explode(_refs(a, "$.outputs")).alias("dataset_name")
+    )
+    writers = graph.persisted(writers.distinct(), folder)
+    ended = latest.where(F.col("activity_run_end").isNotNull() & F.col("status").isin("Succeeded", "Failed"))
+    # Attempts that ended together are one row, so a busy activity is reduced before the joins.
+    attempts = graph.persisted(ended.groupBy(*activity, "status", "activity_run_end").agg(F.count(F.lit(1)).alias("n")), folder)
+    success = attempts.where(F.col("status") == "Succeeded").groupBy(*activity).agg(F.max("activity_run_end").alias("written"))
+    written = writers.join(success, activity, "left").groupBy(*dataset).agg(F.max("written").alias("last_written_at"))
+    written = graph.persisted(written, folder)
+    since = F.col("last_written_at").isNull() | (F.col("activity_run_end") > F.col("last_written_at"))
+    failed = writers.join(written, dataset).join(attempts.where(F.col("status") == "Failed"), activity).where(since)
+    failed = failed.groupBy(*dataset).agg(F.sum("n").alias("failed_since"))
+    sources = derived_datasets(pipelines, folder).where(F.col("dataset_name") != F.col("derived_dataset"))
+    upstream = sources.join(written, dataset).groupBy(*FACTORY, F.col("derived_dataset").alias("dataset_name")).agg(F.max("last_written_at").alias("upstream_written_at"))
+    newer = F.col("last_written_at").isNull() | (F.col("last_written_at") < F.col("upstream_written_at"))
+    return written.join(failed, dataset, "left").join(upstream, dataset, "left").select(
+        *dataset, "last_written_at", F.coalesce("failed_since", F.lit(0)).cast("bigint").alias("failed_since"), "upstream_written_at",
+        (F.col("upstream_written_at").isNotNull() & newer).alias("is_stale"),
+    )
+
+
+def dataset_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which datasets are out of date, and which attempts to write them failed."""
+    feed = read_landed(spark, root, "activity_run_feed")
+    latest = activity_latest_state(feed, [*FACTORY, "pipeline_name", "activity_name", "status", "activity_run_end"])
+    return dataset_freshness(accepted_in_use(spark, root, "pipelines"), latest, new_run_folder(spark, "dataset_freshness"))
