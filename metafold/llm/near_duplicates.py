@@ -11,15 +11,20 @@ compared on their whole bags.
 - Document frequencies are counted by hash in a table of fixed size over all documents.
 - Equal bags are one candidate, however many copies there are.
 - Within a band's group, documents are first compared with the most typical one only.
-  Links between those that match it are implied. After that, every document is compared
-  with all members of its groups that it isn't linked with yet, however they are linked
-  among themselves. So two similar documents that agree on a band always end up together.
+  Links between those that match it are implied. Documents left out take turns: one of
+  each group is compared with the closest member of every part of it, which mostly links
+  the rest of a large group in a few rounds. After that, every document is compared with
+  all members of its groups that it isn't linked with yet, however they are linked among
+  themselves. So two similar documents that agree on a band always end up together.
+- Only texts that agree with others on a band are compared. They are stored by doc_id once,
+  so that a comparison moves one text of a pair to the other.
 - Before whole bags are compared, total weights and all draws must allow a match.
 """
 
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +35,7 @@ from pyspark.sql import functions as F
 from metafold.llm.components import connected_components
 from metafold.llm.staging import documents, stored
 from metafold.llm.text_arrays import Hasher, chunks, codes_of, mix, word_spans
+from metafold.session import new_run_folder
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -213,19 +219,32 @@ def _typical_pairs(members: DataFrame, threshold: float) -> DataFrame:
     return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
 
 
-def _unlinked_pairs(members: DataFrame, compared: DataFrame, threshold: float, nearest: bool) -> DataFrame:
-    """Pairs (a, b) that agree on a band, aren't linked by others and weren't compared yet.
+def _texts_by_id(docs: DataFrame, members: DataFrame) -> str:
+    """Name of a table with the texts of all ``members``, bucketed by doc_id."""
+    spark = docs.sparkSession
+    name = f"near_duplicate_texts_{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.repartition(buckets, "doc_id").join(members.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts.write.bucketBy(buckets, "doc_id").sortBy("doc_id").option("path", f"{new_run_folder(spark, 'texts')}/{name}").saveAsTable(name)
+    return name
 
-    With ``nearest``, a document meets only the closest member of each other component.
-    """
+
+def _unlinked(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """Members of every band whose documents aren't all linked, with their component and the band's largest one."""
     labels = connected_components(compared.where("similar")).withColumnRenamed("node", "a")
     placed = members.join(labels, "a", "left").withColumn("component", F.coalesce("component", "a"))
     parts = placed.groupBy("band", "component").count().groupBy("band")
     mixed = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    placed = stored(placed.join(mixed, "band").select("band", "a", "weight", "sketch", "component", "main"), "unlinked")
-    # Members of a group's largest component are partners for the others only.
+    return stored(placed.join(mixed, "band").select("band", "a", "weight", "sketch", "component", "main"), "unlinked")
+
+
+def _unlinked_pairs(some: DataFrame, placed: DataFrame, compared: DataFrame, threshold: float, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of ``some`` of the ``placed`` with others of their band that aren't linked with them and weren't compared yet.
+
+    With ``nearest``, a document meets only the closest member of each other component.
+    """
     pairs = (
-        placed.where("component <> main").alias("x")
+        some.alias("x")
         .join(placed.alias("y"), F.col("x.band") == F.col("y.band"))
         .where(F.col("x.component") != F.col("y.component"))
         .where(_may_match("x", "y", threshold))
@@ -235,7 +254,16 @@ def _unlinked_pairs(members: DataFrame, compared: DataFrame, threshold: float, n
     else:
         pairs = pairs.select(F.col("x.a").alias("one"), F.col("y.a").alias("other"))
     pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
-    return pairs.join(compared, ["a", "b"], "left_anti")
+    return stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+
+
+def _one_of_each(placed: DataFrame, turn: int) -> DataFrame:
+    """One document of every band outside the band's largest component, another one each turn.
+
+    Bands with the same documents mostly choose the same one.
+    """
+    chosen = F.min_by(F.struct("a", "weight", "sketch", "component"), F.struct(F.xxhash64("a", F.lit(turn)), "a"))
+    return placed.where("component <> main").groupBy("band").agg(chosen.alias("one")).select("band", "one.*")
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -252,12 +280,30 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     members = firsts.select(F.col("first").alias("a"), "weight", "sketch", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "band"), "band-members")
-    compared = stored(_verified(_typical_pairs(members, threshold), docs, idf, threshold), "compared")
-    # The closest pairs link most of what belongs together, so that few are left for the second pass.
-    for nearest in (True, False):
-        pairs = stored(_unlinked_pairs(members, compared, threshold, nearest), "pairs")
+    spark = docs.sparkSession
+    table = _texts_by_id(docs, members)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return stored(_verified(pairs, spark.table(table), idf, threshold), "compared")
+
+    compared = verified(stored(_typical_pairs(members, threshold), "pairs"))
+    placed = _unlinked(members, compared)
+    left, turn = placed.where("component <> main").count(), 0
+    while left:
+        turn += 1
+        compared = compared.union(verified(_unlinked_pairs(_one_of_each(placed, turn), placed, compared, threshold, nearest=True)))
+        placed, before = _unlinked(members, compared), left
+        left = placed.where("component <> main").count()
+        if left > before / 2:  # what is left is mostly unlike the rest of its groups
+            break
+    # Members of a group's largest component are partners for the others only. The closest
+    # pairs link most of what belongs together, so that few are left for the last pass.
+    for nearest in (True, False) if left else ():
+        pairs = _unlinked_pairs(placed.where("component <> main"), placed, compared, threshold, nearest)
         if not pairs.isEmpty():
-            compared = compared.union(stored(_verified(pairs, docs, idf, threshold), "compared"))
+            compared = compared.union(verified(pairs))
+            placed = _unlinked(members, compared) if nearest else placed
+    spark.sql(f"DROP TABLE {table}")
     found = connected_components(compared.where("similar")).withColumnRenamed("node", "first")
     groups = firsts.select("bag", "bag2", "first").join(found, "first", "left").withColumn("first", F.coalesce("component", "first"))
     return signed.select("doc_id", "bag", "bag2").join(groups, ["bag", "bag2"]).select("doc_id", F.col("first").alias("group_id"))
