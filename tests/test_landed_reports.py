@@ -6,7 +6,8 @@ import json
 import pytest
 
 from metafold import schemas
-from metafold.plans import catalog_reports, listing_reports, record_reports, run_loads, run_reports
+from metafold.plans import catalog_reports, dispatch, listing_reports, record_reports, run_loads, run_reports, settings
+from metafold.streaming import run_streams
 
 T0 = dt.datetime(2024, 3, 1)
 NOW = dt.datetime(2024, 4, 1)
@@ -173,3 +174,27 @@ def test_backfill_reads_all_records_of_pending_runs(spark, scratch):
     ])
     got = {(r.pipeline_run_id, r.status) for r in run_loads.backfill_activity_runs_job(spark, scratch).collect()}
     assert got == {("empty", "Succeeded"), ("open", "Succeeded"), ("done", "inprogress")}
+
+
+def test_streamed_runs_end_in_their_latest_state(spark, scratch):
+    stored = {"status": "Queued", "run_start": "2024-03-01 00:00:00", "run_end": "2999-01-01 00:00:00", "duration_hh_mi_ss": "00:00:00", "etl_insert_ts": OLD, "etl_update_ts": OLD, "etl_insert_id": "first", "etl_update_id": "first"}
+    land(spark, scratch, "stored_pipeline_runs", [{**stored, "run_id": "kept"}, {**stored, "run_id": "silent"}])
+    land(spark, scratch, "pipeline_run_feed", [run("kept", last_updated=NEW, landed_at=OLD), run("kept", last_updated=MID, landed_at=NOW, status="InProgress"), run("new", last_updated=OLD, status="Failed"), run("bad", parameters="{"), run(None)])
+    got = {r.run_id: (r.status, r.etl_insert_id) for r in run_streams.stream_workflow_runs_job(spark, scratch).collect()}
+    assert got == {"kept": ("Succeeded", "first"), "silent": ("Queued", "first"), "new": ("Failed", settings.ACTOR)}
+
+    def fired(name, time, status="Succeeded", **more):
+        return {"trigger_run_id": name, "trigger_name": "t", "trigger_type": "s", "status": status, "trigger_run_timestamp": time, **more}
+
+    land(spark, scratch, "trigger_run_feed", [fired("a", "2020-01-01T01:00:00+01:00", landed_at=NOW), fired("b", "2024-03-01T02:00:00Z", landed_at=OLD), fired("b", "2024-03-01T01:00:00Z", "Failed", landed_at=NOW), fired("c", "soon"), fired("d", "2024-03-01T01:00:00Z", properties="{")])
+    got = {r.trigger_run_id: (r.trigger_run_timestamp, r.status) for r in run_streams.stream_trigger_runs_job(spark, scratch).collect()}
+    assert got == {"a": (dt.datetime(2020, 1, 1), "Succeeded"), "b": (T0 + dt.timedelta(hours=2), "Succeeded")}
+
+
+def test_requests_are_checked_and_routed(spark, scratch):
+    asked = [("GetPipelines", {}), ("GetActivityRuns", {"api_limit": 5, "watermark_offset": 3}), ("GetActivityRuns", {}), ("GetTriggerRuns", {"api_limit": 5}), ("getpipelines", {"factory_name": None}), (None, {}), ("GetDatasets", {"resource_group": None})]
+    land(spark, scratch, "load_requests", [{"request_id": i, "api_name": a, "requested_at": NOW, "body": "{}", **more} for i, (a, more) in enumerate(asked)])
+    assert rows(dispatch.dispatch_load_requests_job(spark, scratch)) == [
+        (0, 200, "load_workflows", None, 500, 1), (1, 200, "load_activity_runs", None, 5, 3), (2, 200, "load_activity_runs", None, 999, 1), (3, 200, "load_trigger_runs", None, None, 1),
+        (4, 400, None, "unknown api_name", None, None), (5, 400, None, "unknown api_name", None, None), (6, 400, None, "missing factory", None, None),
+    ]
