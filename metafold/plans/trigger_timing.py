@@ -15,8 +15,10 @@ from pyspark.sql.window import Window
 
 from metafold.functions.json_text import member_string, parse_strict
 from metafold.functions.times import ntz, utc_timestamp
+from metafold.operators import graph
 from metafold.operators import listing as lst
 from metafold.operators import records as rec
+from metafold.session import new_run_folder
 from metafold.sources.landed import read_landed
 
 FACTORY = ["resource_group", "factory_name"]
@@ -163,6 +165,17 @@ def tumbling_window_gaps(triggers: DataFrame, firings: DataFrame) -> DataFrame:
     )
 
 
+def triggers_and_firings(spark: SparkSession, root: str, kind: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The landed definitions of one kind of trigger, and the landed firings.
+
+    Both are written once, as the reports use them many times and would otherwise parse
+    the landed tables in every branch of one very large plan.
+    """
+    triggers = trigger_definitions(read_landed(spark, root, "listing_pages"), kind)
+    firings = landed_firings(read_landed(spark, root, "trigger_run_feed"))
+    return graph.persisted(triggers, folder), graph.persisted(firings, folder)
+
+
 GAPS = (
     "resource_group string, factory_name string, trigger_name string, gap_start timestamp_ntz, "
     "gap_end timestamp_ntz, missing_windows bigint, window_minutes int"
@@ -170,8 +183,7 @@ GAPS = (
 
 
 def tumbling_window_gaps_job(spark: SparkSession, root: str) -> DataFrame:
-    triggers = trigger_definitions(read_landed(spark, root, "listing_pages"), "tumbling")
-    firings = landed_firings(read_landed(spark, root, "trigger_run_feed"))
+    triggers, firings = triggers_and_firings(spark, root, "tumbling", new_run_folder(spark, "tumbling_window_gaps"))
     return tumbling_window_gaps(triggers, firings)
 
 
@@ -299,9 +311,9 @@ def compare_fires(expected: DataFrame, firings: DataFrame, triggers: DataFrame,
 
 
 def expected_schedule_fires_job(spark: SparkSession, root: str) -> DataFrame:
-    triggers = trigger_definitions(read_landed(spark, root, "listing_pages"), "schedule")
-    firings = landed_firings(read_landed(spark, root, "trigger_run_feed"))
+    folder = new_run_folder(spark, "expected_schedule_fires")
+    triggers, firings = triggers_and_firings(spark, root, "schedule", folder)
     lo, hi = span_of(firings)
     if lo is None:
         return compare_fires(spark.createDataFrame([], "resource_group string, factory_name string, trigger_name string, expected_at timestamp_ntz"), firings, triggers)
-    return compare_fires(expected_fires(triggers, lo, hi), firings, triggers)
+    return compare_fires(graph.persisted(expected_fires(triggers, lo, hi), folder), firings, triggers)

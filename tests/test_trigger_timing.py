@@ -1,6 +1,7 @@
 import datetime as dt
 
 from metafold.plans import trigger_timing as tt
+from tests.test_landed_reports import item, land
 
 T = "resource_group string, factory_name string, trigger_name string, frequency string, interval int, start_time timestamp_ntz, end_time timestamp_ntz, time_zone string, delay string, hours array<int>, minutes array<int>, week_days array<string>, month_days array<int>, occurrences array<struct<day: string, occurrence: int>>"
 FIRES = "resource_group string, factory_name string, trigger_name string, trigger_run_id string, fired_at timestamp_ntz, status string, window_end timestamp_ntz"
@@ -80,3 +81,17 @@ def test_unknown_zones_have_no_expected_firings(spark):
     fires = spark.createDataFrame([("rg", "f", "h", "a", D(2024, 1, 1, 1, 5), "Succeeded", None)], FIRES)
     r = tt.compare_fires(tt.expected_fires(trig, D(2024, 1, 1), D(2024, 1, 2)), fires, trig).first()
     assert (r.expected_fires, r.landed_fires, r.matched_fires, r.missed_fires, r.unexpected_fires) == (None, 1, None, None, None)
+
+
+def test_reports_read_the_landed_tables_once(spark, scratch):
+    """The definitions and firings are made up."""
+    steps = {"frequency": "Hour", "interval": 1, "start_time": "2024-01-01T00:00:00Z"}
+    value = [item("s", {"kind": "schedule", **steps}), item("w", {"kind": "tumbling", **steps})]
+    land(spark, scratch, "listing_pages", [{"page_id": 1, "entity": "triggers", "listing_at": D(2024, 1, 1), "page_no": 1, "value": value}])
+    fired = [("s", 1), ("s", 4), ("w", 1), ("w", 4)]
+    land(spark, scratch, "trigger_run_feed", [{"trigger_run_id": f"{n}{h}", "trigger_name": n, "status": "Succeeded", "trigger_run_timestamp": f"2024-01-01T0{h}:00:00Z"} for n, h in fired])
+    fires, gaps = tt.expected_schedule_fires_job(spark, scratch), tt.tumbling_window_gaps_job(spark, scratch)
+    assert [(r.expected_fires, r.landed_fires, r.missed_fires) for r in fires.collect()] == [(4, 2, 2)]
+    assert [(r.gap_start, r.gap_end) for r in gaps.collect()] == [(D(2024, 1, 1, 1), D(2024, 1, 1, 3))]
+    for report in (fires, gaps):
+        assert not [f for f in report.inputFiles() if "listing_pages" in f or "trigger_run_feed" in f]
