@@ -23,8 +23,10 @@ from metafold.functions.times import (
     utc_timestamp,
     with_sentinel,
 )
+from metafold.operators import graph
 from metafold.operators import records as rec
 from metafold.plans import settings
+from metafold.session import new_run_folder
 from metafold.sources.landed import read_landed
 
 PAYLOADS = ("input", "output", "error", "additional_properties")
@@ -293,9 +295,9 @@ def peak_concurrency(intervals: DataFrame) -> DataFrame:
     ok = intervals.where(
         F.col("start").isNotNull() & F.col("end").isNotNull() & (F.col("end") > F.col("start"))
     )
-    events = ok.select("factory_name", F.col("start").alias("t"), F.lit(1).alias("d")).unionByName(
-        ok.select("factory_name", F.col("end").alias("t"), F.lit(-1).alias("d"))
-    )
+    opened = F.struct(F.col("start").alias("t"), F.lit(1).alias("d"))
+    closed = F.struct(F.col("end").alias("t"), F.lit(-1).alias("d"))
+    events = ok.select("factory_name", F.inline(F.array(opened, closed)))
     per_t = events.groupBy("factory_name", "t").agg(F.sum("d").alias("d")).withColumn(
         "hour", F.date_trunc("hour", "t")
     )
@@ -319,13 +321,13 @@ def peak_concurrency(intervals: DataFrame) -> DataFrame:
 def peak_concurrency_job(spark: SparkSession, root: str) -> DataFrame:
     cols = ["factory_name", "activity_run_start", "activity_run_end"]
     latest = rec.activity_latest_state(_feed(spark, root), cols)
-    return peak_concurrency(
-        latest.select(
-            "factory_name",
-            F.col("activity_run_start").alias("start"),
-            F.col("activity_run_end").alias("end"),
-        )
+    intervals = latest.select(
+        "factory_name",
+        F.col("activity_run_start").alias("start"),
+        F.col("activity_run_end").alias("end"),
     )
+    # Written once, as the sums read them twice and the feed's payloads are slow to check.
+    return peak_concurrency(graph.persisted(intervals, new_run_folder(spark, "peak_concurrency")))
 
 
 # ---- reference SQL (DuckDB, over views named as the landed tables) ----------------

@@ -127,6 +127,15 @@ def test_runs_and_what_started_them(spark, scratch):
     ]
 
 
+def test_peak_concurrency_reads_the_feed_once(spark, scratch):
+    spans = [("a", 1, 5), ("b", 2, 3), ("c", 3, 6), ("d", 4, 4), ("e", 4, 7)]
+    feed = [{"pipeline_run_id": "p", "activity_run_id": n, "last_updated": NEW, "activity_run_start": f"2024-03-01T0{a}:30:00Z", "activity_run_end": f"2024-03-01T0{b}:30:00Z"} for n, a, b in spans]
+    land(spark, scratch, "activity_run_feed", feed)
+    report = record_reports.peak_concurrency_job(spark, scratch)
+    assert [tuple(r) for r in report.collect()] == [("f", 3, T0 + dt.timedelta(hours=4, minutes=30))]
+    assert not [f for f in report.inputFiles() if "activity_run_feed" in f]
+
+
 def test_approximate_figures_are_close(spark, scratch):
     feed = [{"pipeline_run_id": "r", "activity_run_id": str(i), "activity_type": "Copy", "status": "Succeeded", "duration_in_ms": i, "last_updated": OLD} for i in range(1, 2001)]
     land(spark, scratch, "activity_run_feed", [*feed, *feed, {**feed[0], "activity_run_id": "none", "duration_in_ms": None}])
