@@ -130,3 +130,12 @@ def test_refresh_to_empty_empties_partition(spark, scratch):
     empty = spark.createDataFrame([], schemas.struct_of(schemas.CATALOG))
     table.replace(empty, scope=[("rg", "f1")])
     assert [r.factory_name for r in table.read().collect()] == ["f2"]
+
+
+def test_files_follow_partitions_not_tasks(spark, scratch):
+    rows = [(*_stored_activity(f"r{i}", f"a{i}", "Succeeded", 7)[:-1], f"f{i % 3}") for i in range(300)]
+    stored = spark.createDataFrame(rows, schemas.struct_of(schemas.ACTIVITY_RUNS)).repartition(8)
+    table = rl.seeded_table(spark, scratch, "activity_runs", schemas.ACTIVITY_RUNS, stored)
+    assert len(table.read().inputFiles()) == 3
+    assert table.read().count() == 300
+    assert {r.factory_name for r in table.read([("rg", "f1")]).collect()} == {"f1"}
