@@ -10,6 +10,7 @@ on how often one factory is loaded, not on the number of factories.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -64,8 +65,11 @@ def waves(requests: Iterable[Row]) -> list[list[Row]]:
 
 def per_factory(requests: list[Row], field: str) -> Column:
     """The value of ``field`` that each row's factory asked for."""
-    pairs = [x for r in requests for x in (F.struct(*(F.lit(r[c]).alias(c) for c in FACTORY)), F.lit(r[field]))]
-    return F.try_element_at(F.create_map(*pairs), F.struct(*FACTORY))
+    values = {"\x1f".join(r[c] for c in FACTORY): r[field] for r in requests}
+    kind = "int" if all(v is None or abs(v) < 1 << 31 for v in values.values()) else "bigint"
+    # One JSON text is one constant of the plan, however many factories there are.
+    table = F.from_json(F.lit(json.dumps(values)), f"map<string,{kind}>")
+    return F.try_element_at(table, F.concat(FACTORY[0], F.lit("\x1f"), FACTORY[1]))
 
 
 def run_load_requests(spark: SparkSession, requests: DataFrame, root: str, tables: RunTables, warehouse: str, workdir: str, now=settings.REPORT_TIME) -> DataFrame:

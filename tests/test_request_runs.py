@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from metafold import schemas
@@ -80,3 +81,12 @@ def test_grouped_requests_equal_single_ones(spark, data_dir, scratch, monkeypatc
 def test_an_empty_queue_has_no_answers(spark, data_dir, scratch):
     tables = request_runs.landed_run_tables(spark, f"{data_dir}/sf0.001", scratch)
     assert request_runs.run_load_requests(spark, queue_of(spark, []), f"{data_dir}/sf0.001", tables, scratch, scratch).count() == 0
+
+
+def test_each_factory_finds_its_own_limit(spark):
+    names = [f'f"{i}\\é' for i in range(2000)]
+    requests = [Row(resource_group="rg", factory_name=n, limit_value=None if i == 7 else i) for i, n in enumerate(names)]
+    rows = spark.createDataFrame([("rg", n, i) for i, n in enumerate([*names, "other"])], "resource_group string, factory_name string, i int")
+    limits = request_runs.per_factory(requests, "limit_value")
+    got = {r.i: r.n for r in rows.select("i", limits.alias("n")).collect()}
+    assert got == {i: None if i in (7, 2000) else i for i in range(2001)}
