@@ -1,8 +1,10 @@
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from metafold.llm import line_dedup
+from metafold.session import work_root
 
 
 def brute_force(docs, threshold=0.8):
@@ -64,3 +66,33 @@ def test_words_with_one_hash_differ(spark):
     a, b = same.where("size(words) > 1").first().words[:2]
     docs = spark.createDataFrame([(1, a), (2, b), (3, f"one two three {a}"), (4, f"one two three {b}")], "doc_id long, text string")
     assert line_dedup.repeated_lines(docs).count() == 0
+
+
+def test_long_lines_and_ids_that_share_a_bit(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MARK_BITS", 4)
+    monkeypatch.setattr(line_dedup, "LONG_LINE", 10)
+    r = random.Random(5)
+    words = [f"w{i}" for i in range(300)]
+    kept = [r.sample(words, r.randrange(8, 40)) for _ in range(25)]
+    docs = [(0, None), (1, "")]
+    for i in range(2, 40):
+        lines = [list(r.choice(kept)) for _ in range(3)]
+        for line in lines:
+            for _ in range(r.randrange(0, 5)):
+                line[r.randrange(len(line))] = r.choice(words)
+        docs.append((i, "\n".join(map(" ".join, lines))))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    gone = brute_force(docs)
+    assert 10 < len(gone) < 110
+    want = {i: t and "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone) for i, t in docs}
+    assert {x.doc_id: x.text for x in line_dedup.without_repeated_lines(frame).collect()} == want
+
+
+def test_texts_are_not_stored_again(spark):
+    r = random.Random(7)
+    docs = [(i, "\n".join(" ".join(f"{r.getrandbits(60):x}" for _ in range(20)) for _ in range(5))) for i in range(1000)]
+    root = Path(work_root(spark).removeprefix("file:"))
+    before = {f for f in root.rglob("*") if f.is_file()}
+    assert line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).count() == 1000
+    stored = sum(f.stat().st_size for f in root.rglob("*") if f.is_file() and f not in before)
+    assert stored < sum(len(t) for _, t in docs) / 4
