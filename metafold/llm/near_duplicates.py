@@ -19,6 +19,8 @@ compared on their whole bags.
 - Only texts that agree with others on a band are compared. They are stored by doc_id once,
   so that a comparison moves one text of a pair to the other.
 - Before whole bags are compared, total weights and all draws must allow a match.
+- In large groups, so must the shingles that each of the two has in common with any other
+  document there. Edited copies have some of their own, so most of them needn't be compared.
 """
 
 from __future__ import annotations
@@ -44,6 +46,10 @@ IDF_SPREAD = 0.25
 #: Standard deviations by which the draws of two documents may disagree more than expected
 #: at the threshold. Less than one similar pair in 100,000 disagrees more.
 DRAW_MARGIN = 5
+#: Shingles are dealt by hash into this many parts to limit what two documents can share.
+SHARED_PARTS = 32
+#: In groups of up to this many documents, pairs are too few for that to pay.
+LARGE_GROUP = 50
 SLOT_BITS = 18
 POOL_BITS = 14
 
@@ -229,13 +235,55 @@ def _texts_by_id(docs: DataFrame, members: DataFrame) -> str:
     return name
 
 
+def _with_shared_weights(members: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``members`` with shared: the weights of the shingles that others have too, added up in parts.
+
+    It is worked out among all members of large groups, and null for the rest.
+    """
+    large = members.groupBy("band").count().where(F.col("count") > LARGE_GROUP)
+    ids = members.join(large, "band", "left_semi").select(F.col("a").alias("doc_id")).distinct()
+    wanted = texts.join(ids, "doc_id", "left_semi")
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, some in chunks(batches):
+            shingles, _, at = bags(some)
+            owner = np.repeat(np.arange(len(some)), np.diff(at))
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), rows.column("doc_id").take(pa.array(owner))], ["shingle", "owner"])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, some in chunks(batches):
+            shingles, counts, at = bags(some)
+            weights, own = counts * idf[slot_of(shingles)], rows.column("own")
+            found = np.zeros((len(some), SHARED_PARTS), np.float32)
+            for i, (low, high) in enumerate(zip(at[:-1], at[1:], strict=True)):
+                bag, weight = shingles[low:high].view(np.int64), weights[low:high]
+                common = ~np.isin(bag, own[i].values.to_numpy(), assume_unique=True) if own[i].is_valid else np.ones(len(bag), bool)
+                found[i] = np.bincount(bag[common] % SHARED_PARTS, weight[common], SHARED_PARTS)
+            shared = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * SHARED_PARTS), pa.array(found.ravel()))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), shared], ["a", "shared"])
+
+    found = wanted.select("doc_id", "text").mapInArrow(list_shingles, "shingle long, owner long")
+    single = found.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("owner").alias("doc_id")).where("docs = 1")
+    own = single.groupBy("doc_id").agg(F.collect_list("shingle").alias("own"))
+    shared = wanted.join(own, "doc_id", "left").select("doc_id", "text", "own").mapInArrow(weigh, "a long, shared array<float>")
+    return members.join(shared, "a", "left")
+
+
+def _may_share(a: str, b: str, threshold: float) -> Column:
+    """Whether two bags can have enough in common: in each part, no more than the smaller shared weight."""
+    least = F.zip_with(f"{a}.shared", f"{b}.shared", lambda x, y: F.least(x, y))
+    most = F.aggregate(least, F.lit(0.0), lambda total, part: total + part)
+    needed = (F.col(f"{a}.weight") + F.col(f"{b}.weight")) * (threshold / (1 + threshold) - 1e-6)
+    return F.coalesce(most >= needed, F.lit(True))
+
+
 def _unlinked(members: DataFrame, compared: DataFrame) -> DataFrame:
     """Members of every band whose documents aren't all linked, with their component and the band's largest one."""
     labels = connected_components(compared.where("similar")).withColumnRenamed("node", "a")
     placed = members.join(labels, "a", "left").withColumn("component", F.coalesce("component", "a"))
     parts = placed.groupBy("band", "component").count().groupBy("band")
     mixed = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    return stored(placed.join(mixed, "band").select("band", "a", "weight", "sketch", "component", "main"), "unlinked")
+    return stored(placed.join(mixed, "band").drop("parts"), "unlinked")
 
 
 def _unlinked_pairs(some: DataFrame, placed: DataFrame, compared: DataFrame, threshold: float, nearest: bool) -> DataFrame:
@@ -247,7 +295,7 @@ def _unlinked_pairs(some: DataFrame, placed: DataFrame, compared: DataFrame, thr
         some.alias("x")
         .join(placed.alias("y"), F.col("x.band") == F.col("y.band"))
         .where(F.col("x.component") != F.col("y.component"))
-        .where(_may_match("x", "y", threshold))
+        .where(_may_match("x", "y", threshold) & _may_share("x", "y", threshold))
     )
     if nearest:
         pairs = pairs.groupBy(F.col("x.a").alias("one"), F.col("y.component")).agg(F.min(F.struct(_distance("x", "y").alias("bits"), F.col("y.a").alias("other"))).alias("best")).select("one", "best.other")
@@ -262,7 +310,7 @@ def _one_of_each(placed: DataFrame, turn: int) -> DataFrame:
 
     Bands with the same documents mostly choose the same one.
     """
-    chosen = F.min_by(F.struct("a", "weight", "sketch", "component"), F.struct(F.xxhash64("a", F.lit(turn)), "a"))
+    chosen = F.min_by(F.struct("a", "weight", "sketch", "shared", "component"), F.struct(F.xxhash64("a", F.lit(turn)), "a"))
     return placed.where("component <> main").groupBy("band").agg(chosen.alias("one")).select("band", "one.*")
 
 
@@ -287,7 +335,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
         return stored(_verified(pairs, spark.table(table), idf, threshold), "compared")
 
     compared = verified(stored(_typical_pairs(members, threshold), "pairs"))
-    placed = _unlinked(members, compared)
+    placed = stored(_with_shared_weights(_unlinked(members, compared), spark.table(table), idf), "unlinked-members")
+    members = placed.drop("component", "main")  # the others are linked with all of their groups
     left, turn = placed.where("component <> main").count(), 0
     while left:
         turn += 1

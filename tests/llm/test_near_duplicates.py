@@ -65,6 +65,30 @@ def test_groups_linked_through_few_members(spark):
     assert got == {i: 1000 if i >= 1000 else 0 for i in texts}
 
 
+def test_unlike_copies_are_not_all_compared(spark, monkeypatch):
+    r = random.Random(3)
+    base = [f"b{i}" for i in range(300)]
+    # Five changed words leave a copy similar to the unchanged text only, eight to none.
+    texts = {0: " ".join(base)}
+    for k in range(1, 301):
+        own = list(base)
+        for place in r.sample(range(5, 295, 10), 5 if k % 3 else 8):
+            own[place] = f"x{k}y{place}"
+        texts[k] = " ".join(own)
+    compared = []
+    verify = n._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(n, "_verified", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {x.doc_id: x.group_id for x in n.near_duplicate_groups(docs).collect()}
+    assert got == {k: k if k and k % 3 == 0 else 0 for k in texts}
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_draws_agree_as_often_as_bags_are_similar():
     random = np.random.default_rng(1)
     a, b, rows = (random.integers(0, 1 << 48, 300, dtype=np.uint64) for _ in range(3))
